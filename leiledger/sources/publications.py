@@ -60,7 +60,7 @@ def delta_files(spark: SparkSession, data_dir: str, feed: str, base: dt.datetime
     return files.where(F.col("published_at") == F.lit(when))
 
 
-DEFAULT_BASE = dt.datetime(2023, 11, 1)
+DEFAULT_BASE = dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc)
 
 
 def delta_scan(spark: SparkSession, data_dir: str, feed: str = "rr",
