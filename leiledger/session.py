@@ -10,8 +10,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app: str = "leiledger") -> SparkSession:
-    """A local session with AQE on, UTC time and no web UI."""
+                  app: str = "leiledger", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with AQE on, UTC time and no web UI.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder below which
+    jobs write their tables; on a cluster it is a shared folder set by the
+    cluster, and a local session gets one only when the caller passes it.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -25,11 +30,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def ensure_shared_dir(spark: SparkSession, folder: str) -> None:
+    """Use ``folder`` as the shared folder when the session has none (local runs and tests)."""
+    if not spark.conf.get(CHECKPOINT_CONF, None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables, from ``spark.checkpoint.dir``.
 

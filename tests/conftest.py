@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from leiledger.session import local_session
+from leiledger.session import ensure_shared_dir, local_session
 
 TABLES = ("register_files", "lei_records", "rr_records", "repex_records", "feed_messages",
           "api_pages", "jurisdictions", "stage_runs", "file_ledger")
@@ -21,10 +21,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="leiledger-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="leiledger-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_shared_dir(session, tempfile.mkdtemp(prefix="leiledger-tests-"))
     yield session
 
 
