@@ -39,6 +39,8 @@ from pyspark.sql import functions as F
 from leiledger.functions import bodies, ids, mapping
 from leiledger.functions.mapping import Publication
 from leiledger.operators.dedup import first_copies
+from leiledger.operators.dedup import with_keys
+from leiledger.operators.validate import with_rule
 from leiledger.plans.ingest import keyed_records
 from leiledger.plans.record_views import jurisdiction_name
 from leiledger.plans.slots import EMISSION_SCHEMA, slot_folder
@@ -122,12 +124,40 @@ def load_state(spark: SparkSession, ledger: Ledger, before: int) -> RunState:
 # ---------------------------------------------------------------- changes
 
 
-def run_changes(spark: SparkSession, data_dir: str, files: DataFrame, state: RunState) -> dict:
-    """New valid versions of the run's files per feed: first copy per key, not processed before."""
+def file_changes(spark: SparkSession, data_dir: str, files: DataFrame) -> dict[str, DataFrame]:
+    """Records of the given landed files per feed, with keys, arrival and validation rule."""
+    return {feed: keyed_records(spark, data_dir, feed, files.where(F.col("feed") == feed))
+            for feed in ("lei", "rr", "repex")}
+
+
+def message_changes(decoded: DataFrame) -> dict[str, DataFrame]:
+    """Records of decoded stream messages per feed; the producer sequence is the arrival order.
+
+    ``decoded`` has ``seq``, ``kind`` and ``record`` (the mixed shape); the
+    arrival struct has the file-based layout with the sequence in ``position``.
+    """
+    arrival = F.struct(F.lit(None).cast("timestamp").alias("published_at"),
+                       F.lit(0).alias("feed_rank"), F.lit(0).alias("kind_rank"),
+                       F.lit(0).cast("long").alias("file_id"), F.col("seq").alias("position"))
+    cols = {"lei": ["LEI", "Entity", "Registration"],
+            "rr": ["Relationship", "Registration", "Extension"],
+            "repex": ["LEI", "ExceptionCategory", "ExceptionReason", "ExceptionReference", "ContentDate",
+                      "Extension"]}
     out = {}
-    for feed in ("lei", "rr", "repex"):
-        keyed = keyed_records(spark, data_dir, feed, files.where(F.col("feed") == feed))
-        valid = keyed.where(F.col("quarantine_rule").isNull() & F.col("dedup_key").isNotNull()) \
+    for feed, names in cols.items():
+        df = decoded.where(F.col("kind") == feed).select(
+            F.lit(0).cast("long").alias("file_id"), F.col("seq").alias("position"),
+            *[F.col("record").getField(n).alias(n) for n in names],
+            F.lit(feed).alias("feed"), arrival.alias("arrival"))
+        out[feed] = with_keys(with_rule(df, feed), feed)
+    return out
+
+
+def run_changes(keyed: dict[str, DataFrame], state: RunState) -> dict[str, DataFrame]:
+    """New valid versions per feed: first copy per key, not processed by an earlier run."""
+    out = {}
+    for feed, df in keyed.items():
+        valid = df.where(F.col("quarantine_rule").isNull() & F.col("dedup_key").isNotNull()) \
             .drop("quarantine_rule")
         firsts = first_copies(valid, ["feed", "dedup_key"])
         if state.records is not None:
@@ -391,16 +421,31 @@ def _party_of_edge() -> Column:
 # ---------------------------------------------------------------- re-issue
 
 
-def reissue_edges(moves: DataFrame, live_heads: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves."""
+def tracked_ends(live_heads: DataFrame) -> DataFrame:
+    """Flat reference index: one row per live edge and tracked endpoint (entity statement ID)."""
     ends = live_heads.select("series_key", "head_id", F.explode(F.array(
         F.struct(F.col("subject_id").alias("entity_id"), F.lit("subject").alias("end")),
         F.when(F.col("party_tracked"), F.struct(F.col("party_id").alias("entity_id"),
-                                               F.lit("party").alias("end"))))).alias("e")) \
-        .where(F.col("e").isNotNull()).select("series_key", "head_id", "e.entity_id", "e.end")
-    hit = ends.join(moves.withColumnRenamed("old_id", "entity_id"), "entity_id")
-    rewrites = hit.groupBy("series_key", "head_id").agg(
+                                               F.lit("party").alias("end"))))).alias("e"))
+    return ends.where(F.col("e").isNotNull() & F.col("e.entity_id").isNotNull()) \
+        .select("series_key", "head_id", "e.entity_id", "e.end")
+
+
+def affected_edges(moves: DataFrame, live_heads: DataFrame) -> DataFrame:
+    """Live edges with a tracked endpoint whose entity head moved in the run, one row per endpoint."""
+    return tracked_ends(live_heads).join(moves.withColumnRenamed("old_id", "entity_id"), "entity_id") \
+        .select("series_key", "head_id", "end", "entity_id", "new_id")
+
+
+def pending_rewrites(affected: DataFrame) -> DataFrame:
+    """Per affected edge, one map of old to new endpoint IDs, so two moved ends give one re-issue."""
+    return affected.groupBy("series_key", "head_id").agg(
         F.map_from_entries(F.collect_set(F.struct("entity_id", "new_id"))).alias("rewrites"))
+
+
+def reissue_edges(moves: DataFrame, live_heads: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves."""
+    rewrites = pending_rewrites(affected_edges(moves, live_heads))
     edges = rewrites.join(live_heads, ["series_key", "head_id"])
     edges = edges.withColumn("new_subject", F.coalesce(F.try_element_at("rewrites", F.col("subject_id")),
                                                        F.col("subject_id")))
@@ -445,10 +490,14 @@ def _lookups(rr: DataFrame, repex: DataFrame) -> DataFrame:
                                       F.col("LEI").alias("lei"), "arrival")))
 
 
-def plan_run(spark: SparkSession, data_dir: str, files: DataFrame, state: RunState,
+def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], state: RunState,
              pub: Publication) -> dict[str, DataFrame]:
-    """The statements, changed heads, changed slots and processed keys of one run (not yet written)."""
-    ch = run_changes(spark, data_dir, files, state)
+    """The statements, changed heads, changed slots and processed keys of one run (not yet written).
+
+    ``keyed`` holds the run's records per feed (from files or from messages);
+    ``data_dir`` supplies the jurisdiction code list.
+    """
+    ch = run_changes(keyed, state)
     ent_stmts, ent_heads, ent_events = version_entities(spark, data_dir, ch["lei"], state, pub)
     resolved = state.keep(resolve_endpoints(_lookups(ch["rr"], ch["repex"]), ent_events, state))
     rr_stmts, rr_heads = version_relationships(ch["rr"], resolved, state, pub)
@@ -479,6 +528,12 @@ def plan_run(spark: SparkSession, data_dir: str, files: DataFrame, state: RunSta
 
 def run_transform(spark: SparkSession, data_dir: str, files: DataFrame, ledger: Ledger, run_id: int,
                   pub: Publication) -> DataFrame:
+    """One run over the records of the landed ``files``; see :func:`commit_run`."""
+    return commit_run(spark, data_dir, file_changes(spark, data_dir, files), ledger, run_id, pub)
+
+
+def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], ledger: Ledger,
+               run_id: int, pub: Publication) -> DataFrame:
     """Plan, write and commit run ``run_id``; returns the run's statements as written.
 
     Each table is written to its ``run_id=N`` partition with overwrite, and the
@@ -486,7 +541,7 @@ def run_transform(spark: SparkSession, data_dir: str, files: DataFrame, ledger:
     later runs never read a half-written one.
     """
     state = load_state(spark, ledger, run_id)
-    parts = plan_run(spark, data_dir, files, state, pub)
+    parts = plan_run(spark, data_dir, keyed, state, pub)
     for name in ("records", "slots", "heads", "statements"):
         parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}")
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \
