@@ -23,3 +23,9 @@ CASES = [
 def test_statement_view_matches_sql(spark, sf_dir, odd_dir, query, sql, which):
     folder = sf_dir if which == "sf" else odd_dir
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+def test_reported_parents_match_sql(spark, sf_dir, odd_dir):
+    from leiledger.plans import parents
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(parents.reported_parents(spark, folder), duck(folder), parents.REPORTED_PARENTS_SQL)
