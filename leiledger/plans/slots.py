@@ -46,6 +46,21 @@ def empty_state() -> dict:
 
 
 def fold_slot(events: pd.DataFrame, run_date: str) -> pd.DataFrame:
+    """One slot's events as a frame → its emissions and final state as a frame."""
+    return _frame(fold_rows(events.to_dict("records"), run_date))
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[c.split(" ")[0] for c in EMISSION_SCHEMA.split(", ")])
+    return frame.astype({"a_feed": "Int32", "a_kind": "Int32", "a_file": "Int64", "a_pos": "Int64",
+                         "ordinal": "Int32", "rule": "Int32"})
+
+
+def _sort_key(ev: dict):
+    return tuple((ev[c] is None, ev[c]) for c in EVENT_ORDER)
+
+
+def fold_rows(events: list[dict], run_date: str) -> list[dict]:
     """Run one slot's events; return its emissions and one final 'state' row.
 
     ``events`` holds at most one ``kind == 'state'`` row (the state left by
@@ -53,9 +68,9 @@ def fold_slot(events: pd.DataFrame, run_date: str) -> pd.DataFrame:
     or, with ``deleted_at``, a deletion) and ``rr`` rows (a consolidation
     relationship of the slot's entity and category).
     """
-    slot_key = events["slot_key"].iloc[0]
-    prior = events[events["kind"] == "state"]
-    state = json.loads(prior["state"].iloc[0]) if len(prior) else empty_state()
+    slot_key = events[0]["slot_key"]
+    prior = [e for e in events if e["kind"] == "state"]
+    state = json.loads(prior[0]["state"]) if prior else empty_state()
     slot = state["slot"]
     reasons: dict = state["reasons"]
     superseded = set(state["superseded"])
@@ -70,8 +85,8 @@ def fold_slot(events: pd.DataFrame, run_date: str) -> pd.DataFrame:
     def usable(target):
         return target is not None and target not in superseded
 
-    run = events[events["kind"] != "state"].sort_values(EVENT_ORDER, kind="stable")
-    for ev in run.to_dict("records"):
+    run = sorted((e for e in events if e["kind"] != "state"), key=_sort_key)
+    for ev in run:
         if ev["kind"] == "rr":
             if slot is not None and slot["ooc_id"] is not None:
                 if usable(slot["other_id"]):
@@ -129,20 +144,36 @@ def fold_slot(events: pd.DataFrame, run_date: str) -> pd.DataFrame:
                 "action": "state", "statement_id": None, "target_id": None, "record_key": None,
                 "reason": None, "rule": None, "void_date": None, "statement_type": None,
                 "state": json.dumps(final, sort_keys=True)})
-    frame = pd.DataFrame(out)
-    return frame.astype({"a_feed": "Int32", "a_kind": "Int32", "a_file": "Int64", "a_pos": "Int64",
-                         "ordinal": "Int32", "rule": "Int32"})
+    return out
 
 
-def slot_folder(run_date: str):
-    """The grouped-map function for one run, shipped to executors by value.
+def slot_folder(run_date: str, flush_rows: int = 8192):
+    """The ``mapInPandas`` function of one run, shipped to executors by value.
 
-    The fold is pickled together with this module's code, so executors need
-    only pandas, not this package installed.
+    Its input partitions are sorted by slot, so a slot's events are
+    consecutive (possibly across Arrow batches); each slot is folded when the
+    next one starts.  Only one slot's events are held at a time.  The fold is
+    pickled together with this module's code, so executors need only pandas.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    def fold(events: pd.DataFrame) -> pd.DataFrame:
-        return fold_slot(events, run_date)
+    def fold(batches):
+        current, group, out = None, [], []
+        for batch in batches:
+            for ev in batch.to_dict("records"):
+                ev = {k: (None if v is pd.NA or v is pd.NaT or (isinstance(v, float) and v != v) else v)
+                      for k, v in ev.items()}
+                if ev["slot_key"] != current and group:
+                    out.extend(fold_rows(group, run_date))
+                    group = []
+                current = ev["slot_key"]
+                group.append(ev)
+                if len(out) >= flush_rows:
+                    yield _frame(out)
+                    out = []
+        if group:
+            out.extend(fold_rows(group, run_date))
+        if out:
+            yield _frame(out)
 
     return fold

@@ -49,7 +49,7 @@ from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
 from leiledger.sources.tables import publications, read_table
 
 HEAD_COLUMNS = ["kind", "series_key", "head_id", "base_id", "voids", "is_void", "subject_id",
-                "party_id", "party_tracked", "subject_lei", "parent_lei"]
+                "party_id", "party_tracked", "subject_lei", "parent_lei", "statement"]
 LOG_COLUMNS = ["run_id", "phase", "arrival", "ordinal", "kind", "rule", "record_key", "series_key",
                "statement_id", "statement_type", "is_void", "replaces", "subject_id", "party_id",
                "party_tracked", "statement"]
@@ -234,7 +234,8 @@ def version_entities(spark: SparkSession, data_dir: str, changes: DataFrame, sta
         F.lit("lei").alias("kind"), F.col("LEI").alias("series_key"), F.col("head_after").alias("head_id"),
         "base_id", "voids", "is_void", *[F.lit(None).cast(t).alias(c) for c, t in (
             ("subject_id", "string"), ("party_id", "string"), ("party_tracked", "boolean"),
-            ("subject_lei", "string"), ("parent_lei", "string"))])
+            ("subject_lei", "string"), ("parent_lei", "string"))],
+        F.lit(None).cast(bodies.statement_schema()).alias("statement"))
     events = df.select("LEI", "arrival", "head_before", "head_after")
     return stmts, heads, events
 
@@ -322,7 +323,8 @@ def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunSta
         F.when(~F.col("is_void"), F.col("party_id")).alias("party_id"),
         (~F.col("is_void") & tracked).alias("party_tracked"),
         F.col("Relationship.StartNode.NodeID").alias("subject_lei"),
-        F.col("Relationship.EndNode.NodeID").alias("parent_lei"))
+        F.col("Relationship.EndNode.NodeID").alias("parent_lei"),
+        F.when(~F.col("is_void"), live).alias("statement"))
     return stmts, heads
 
 
@@ -368,8 +370,8 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
                 ("a_pos", "long"), ("record_key", "string"), ("version_key", "string"), ("reason", "string"),
                 ("reference", "string"), ("deleted_at", "string"), ("party_statement_type", "string"))],
             "state"))
-    emitted = state.keep(events.groupBy("slot_key").applyInPandas(
-        slot_folder(pub.run_date), EMISSION_SCHEMA))
+    sorted_events = events.repartition("slot_key").sortWithinPartitions("slot_key")
+    emitted = state.keep(sorted_events.mapInPandas(slot_folder(pub.run_date), EMISSION_SCHEMA))
     new_slots = emitted.where(F.col("action") == "state").select("slot_key", "state")
     em = emitted.where(F.col("action") != "state").withColumn(
         "arrival", F.struct(F.col("a_pub").alias("published_at"), F.col("a_feed").alias("feed_rank"),
@@ -443,8 +445,12 @@ def pending_rewrites(affected: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_set(F.struct("entity_id", "new_id"))).alias("rewrites"))
 
 
-def reissue_edges(moves: DataFrame, live_heads: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves."""
+def reissue_edges(moves: DataFrame, live_heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves.
+
+    The re-issued edge copies the head edge's statement, which the heads
+    table keeps, so the log itself is never scanned for it.
+    """
     rewrites = pending_rewrites(affected_edges(moves, live_heads))
     edges = rewrites.join(live_heads, ["series_key", "head_id"])
     edges = edges.withColumn("new_subject", F.coalesce(F.try_element_at("rewrites", F.col("subject_id")),
@@ -452,8 +458,6 @@ def reissue_edges(moves: DataFrame, live_heads: DataFrame, log: DataFrame) -> tu
     edges = edges.withColumn("new_party", F.when(F.col("party_tracked"), F.coalesce(
         F.try_element_at("rewrites", F.col("party_id")), F.col("party_id"))).otherwise(F.col("party_id")))
     edges = edges.withColumn("new_id", ids.reissued_edge_id("series_key", "new_subject", "new_party"))
-    bodies_of = log.select(F.col("statement_id").alias("head_id"), "statement").dropDuplicates(["head_id"])
-    edges = edges.join(bodies_of, "head_id")
     stmt = (F.col("statement")
             .withField("statementID", F.col("new_id"))
             .withField("subject", F.struct(F.col("new_subject").alias("describedByEntityStatement")))
@@ -470,7 +474,7 @@ def reissue_edges(moves: DataFrame, live_heads: DataFrame, log: DataFrame) -> tu
         F.lit("rr").alias("kind"), "series_key", F.col("new_id").alias("head_id"),
         F.col("new_id").alias("base_id"), F.lit(0).alias("voids"), F.lit(False).alias("is_void"),
         F.col("new_subject").alias("subject_id"), F.col("new_party").alias("party_id"),
-        F.lit(True).alias("party_tracked"), "subject_lei", "parent_lei")
+        F.lit(True).alias("party_tracked"), "subject_lei", "parent_lei", stmt.alias("statement"))
     return stmts, heads
 
 
@@ -504,15 +508,12 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     ex_stmts, new_slots = version_exceptions(spark, ch["repex"], ch["rr"], resolved, state, pub)
     moves = head_moves(ent_events)
     live = rr_heads
-    edge_bodies = rr_stmts.select("statement_id", "statement")
     prior_rr = None if state.heads is None else state.heads.where(F.col("kind") == "rr")
     if prior_rr is not None:
         untouched = prior_rr.join(rr_heads.select("series_key"), "series_key", "left_anti")
         live = untouched.select(*HEAD_COLUMNS).unionByName(rr_heads.select(*HEAD_COLUMNS))
-        edge_bodies = edge_bodies.unionByName(state.statements.where(F.col("kind") == "rr")
-                                              .select("statement_id", "statement"))
     live = live.where(~F.col("is_void") & F.col("head_id").isNotNull())
-    re_stmts, re_heads = reissue_edges(moves, live, edge_bodies)
+    re_stmts, re_heads = reissue_edges(moves, live)
     heads = (ent_heads.select(*HEAD_COLUMNS)
              .unionByName(rr_heads.join(re_heads.select("series_key"), "series_key", "left_anti")
                           .select(*HEAD_COLUMNS))
