@@ -10,7 +10,7 @@ thing's own versions, so no window partition grows with a hot parent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leiledger.functions import dates, ids
@@ -18,9 +18,43 @@ from leiledger.plans.ingest import keyed_records, new_versions
 from leiledger.plans.sql_parts import ARRIVALS, FIRSTS, ORDER
 
 
-def first_versions(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Distinct valid versions of ``feed`` at their first arrival over all files."""
-    return new_versions(keyed_records(spark, data_dir, feed), None)
+def pruned(paths: list[str]) -> list[Column]:
+    """Columns holding only the given dotted paths, nested structs rebuilt with just those leaves.
+
+    Selecting them before a first-copy aggregate keeps the shuffled rows to
+    the fields a view reads instead of whole records.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for part in path.split("."):
+            node = node.setdefault(part, {})
+
+    def build(prefix: str, node: dict) -> Column:
+        if not node:
+            return F.col(prefix)
+        return F.struct(*[build(f"{prefix}.{k}", v).alias(k) for k, v in node.items()])
+
+    return [build(k, v).alias(k) for k, v in tree.items()]
+
+
+KEPT = ["feed", "dedup_key", "version_key", "deleted_at", "arrival", "quarantine_rule", "file_id", "position"]
+
+RR_FIELDS = ["Relationship.StartNode.NodeID", "Relationship.EndNode.NodeID", "Relationship.RelationshipType",
+             "Registration.RegistrationStatus", "Registration.LastUpdateDate"]
+LEI_FIELDS = ["LEI", "Registration.RegistrationStatus", "Registration.LastUpdateDate"]
+REPEX_FIELDS = ["LEI", "ExceptionCategory", "ExceptionReason", "ExceptionReference"]
+
+
+def first_versions(spark: SparkSession, data_dir: str, feed: str, fields: list[str] | None = None) -> DataFrame:
+    """Distinct valid versions of ``feed`` at their first arrival over all files.
+
+    With ``fields`` (dotted paths), only those fields are carried.
+    """
+    keyed = keyed_records(spark, data_dir, feed)
+    if fields:
+        keyed = keyed.select(*KEPT, *pruned(fields))
+    return new_versions(keyed, None)
 
 
 def _series_window(key: str) -> Window:
@@ -36,7 +70,7 @@ BASE_SQL = f"WITH {ARRIVALS}, {FIRSTS.format(src='arrivals')}"
 
 def entity_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity versions that replace an earlier version of the same LEI (arrival order decides)."""
-    df = first_versions(spark, data_dir, "lei").select(
+    df = first_versions(spark, data_dir, "lei", LEI_FIELDS).select(
         "LEI", "arrival", "version_key", F.col("Registration.RegistrationStatus").alias("status"))
     w = _series_window("LEI")
     df = df.select("*", F.lag("version_key").over(w).alias("previous_key"),
@@ -56,7 +90,7 @@ SELECT version_key, lei, previous_key, previous_status FROM s WHERE n > 1 AND st
 
 def entity_retire(spark: SparkSession, data_dir: str) -> DataFrame:
     """RETIRED versions of a known LEI, with the length of the run of retirements they end."""
-    df = first_versions(spark, data_dir, "lei").select(
+    df = first_versions(spark, data_dir, "lei", LEI_FIELDS).select(
         "LEI", "arrival", "version_key", F.col("Registration.RegistrationStatus").alias("status"),
         F.col("Registration.LastUpdateDate").alias("last_update"))
     w = _series_window("LEI")
@@ -82,7 +116,7 @@ FROM t WHERE status = 'RETIRED' AND n > 1
 
 
 def _relationship_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = first_versions(spark, data_dir, "rr").select(
+    df = first_versions(spark, data_dir, "rr", RR_FIELDS).select(
         "arrival", "version_key", "dedup_key", "deleted_at",
         ids.relationship_series_key().alias("series_key"),
         F.col("Registration.RegistrationStatus").alias("status"),
@@ -138,7 +172,7 @@ WHERE n > 1 AND deleted_at IS NULL AND status = 'RETIRED'
 
 
 def _exception_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = first_versions(spark, data_dir, "repex").select(
+    df = first_versions(spark, data_dir, "repex", REPEX_FIELDS).select(
         "arrival", "version_key", "deleted_at", "LEI",
         F.col("ExceptionCategory").alias("category"), F.col("ExceptionReason").alias("reason"),
         F.col("ExceptionReference").alias("reference"),
@@ -189,7 +223,7 @@ WHERE n > 1 AND deleted_at IS NULL AND old_reason = reason AND old_reference IS
 
 def exception_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exception deletions whose (LEI, category, reason) had an earlier live record."""
-    df = first_versions(spark, data_dir, "repex").select(
+    df = first_versions(spark, data_dir, "repex", REPEX_FIELDS).select(
         "arrival", "version_key", "deleted_at", ids.exception_party_series().alias("series_key"))
     earlier_live = F.count(F.when(F.col("deleted_at").isNull(), 1)).over(_preceding("series_key"))
     return df.withColumn("earlier_live", earlier_live) \
@@ -214,7 +248,7 @@ def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``newest_key`` is the earlier arrival with the latest instant (ties: the
     earliest arrival), which is the last strict new maximum before the row.
     """
-    df = first_versions(spark, data_dir, "lei").select(
+    df = first_versions(spark, data_dir, "lei", LEI_FIELDS).select(
         "LEI", "arrival", "version_key", dates.instant("Registration.LastUpdateDate").alias("ts"))
     before = _preceding("LEI")
     df = df.withColumn("prev_max", F.max("ts").over(before))
@@ -232,7 +266,7 @@ def parent_child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per-parent counts from a second aggregate; both combine map-side, so a
     parent holding a large share of all relationships never sits in one task.
     """
-    df = first_versions(spark, data_dir, "rr").select(
+    df = first_versions(spark, data_dir, "rr", RR_FIELDS).select(
         "arrival", ids.relationship_series_key().alias("series_key"),
         F.col("Relationship.StartNode.NodeID").alias("child"),
         F.col("Relationship.EndNode.NodeID").alias("parent_lei"),

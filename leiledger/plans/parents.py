@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.functions import ids, mapping
-from leiledger.plans.change_views import first_versions
+from leiledger.plans.change_views import REPEX_FIELDS, RR_FIELDS, first_versions
 from leiledger.plans.sql_parts import ARRIVALS, FIRSTS
 from leiledger.schemas import CONSOLIDATION_TYPES, EXCEPTION_CATEGORIES
 
 
 def current_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    ents = first_versions(spark, data_dir, "lei")
+    ents = first_versions(spark, data_dir, "lei", ["LEI", "Entity.LegalName", "Registration.RegistrationStatus"])
     latest = F.max_by(F.struct(F.col("Entity.LegalName").alias("name"),
                                F.col("Registration.RegistrationStatus").alias("status")), "arrival")
     return ents.groupBy("LEI").agg(latest.alias("v")).select(
@@ -34,7 +34,7 @@ def current_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    rels = first_versions(spark, data_dir, "rr").where(
+    rels = first_versions(spark, data_dir, "rr", RR_FIELDS).where(
         F.col("Relationship.RelationshipType").isin(*CONSOLIDATION_TYPES))
     head = F.max_by(F.struct(
         (F.col("deleted_at").isNull() & (F.col("Registration.RegistrationStatus") != "RETIRED")).alias("live"),
@@ -46,7 +46,7 @@ def live_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_exception_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    rx = first_versions(spark, data_dir, "repex")
+    rx = first_versions(spark, data_dir, "repex", REPEX_FIELDS)
     last = F.max_by(F.struct(F.col("deleted_at").isNotNull().alias("deleted"),
                              F.col("ExceptionReason").alias("reason")), "arrival")
     slots = rx.groupBy(F.col("LEI").alias("lei"), F.col("ExceptionCategory").alias("category")).agg(last.alias("x"))
