@@ -81,28 +81,39 @@ WHERE f.feed = 'rr' AND f.file_kind = 'IntraDay' AND f.published_at > TIMESTAMPT
 """
 
 
-def catchup_files(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+def last_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the publication time (epoch seconds) of the newest file in the load ledger."""
+    ledger = read_table(spark, data_dir, "file_ledger").select("file_path")
+    files = read_table(spark, data_dir, "register_files")
+    return files.join(ledger, "file_path", "left_semi").groupBy("feed") \
+        .agg(F.max(F.unix_seconds("published_at")).alias("since_s"))
+
+
+def catchup_files(spark: SparkSession, data_dir: str, since: dt.datetime | None = None) -> DataFrame:
     """The mix of deltas that covers the gap since the last load, oldest first.
 
-    The gap runs from the last finished ingest (or ``since``) to each feed's
-    latest IntraDay publication.  It is cut into 8-hour steps and covered,
-    walking back from the latest publication, by as many monthly (31 days),
-    weekly (7 days) and daily deltas as fit, and IntraDay deltas for the rest.
-    A wanted publication absent from the catalogue appears with a null
+    The last load of a feed is the newest of its files in the load ledger
+    (else the end of the last finished ingest run, else ``since`` when given).
+    The gap up to the feed's latest IntraDay publication is cut into 8-hour
+    steps and covered, walking back from the latest publication, by as many
+    monthly (31 days), weekly (7 days) and daily deltas as fit, and IntraDay
+    deltas for the rest, so the whole gap is covered however long it is.  A
+    wanted publication absent from the catalogue appears with a null
     ``file_id`` so that the caller can refuse to run on an incomplete set.
     """
     files = publications(spark, data_dir)
-    if since is None:
-        runs = read_table(spark, data_dir, "stage_runs")
-        since = runs.where((F.col("stage_name") == "ingest") & F.col("ended_at").isNotNull()) \
-            .select(F.max("ended_at")).scalar()
-    else:
-        since = F.lit(since)
     latest = files.where(F.col("file_kind") == "IntraDay").groupBy("feed") \
         .agg(F.max("published_at").alias("latest"))
-    steps = F.floor((F.unix_seconds("latest") - F.unix_seconds(F.lit(since).cast("timestamp")))
-                    / F.lit(8 * 3600)).cast("int")
-    plan = latest.select("feed", "latest", F.greatest(steps, F.lit(0)).alias("steps"))
+    if since is not None:
+        plan = latest.withColumn("since_s", F.lit(int(since.timestamp())).cast("long"))
+    else:
+        runs = read_table(spark, data_dir, "stage_runs")
+        last_run_s = runs.where((F.col("stage_name") == "ingest") & F.col("ended_at").isNotNull()) \
+            .select(F.max(F.unix_seconds("ended_at"))).scalar()
+        plan = latest.join(last_loaded(spark, data_dir), "feed", "left") \
+            .withColumn("since_s", F.coalesce(F.col("since_s"), F.lit(last_run_s).cast("long")))
+    steps = F.floor((F.unix_seconds("latest") - F.col("since_s")) / F.lit(8 * 3600)).cast("int")
+    plan = plan.select("feed", "latest", F.greatest(steps, F.lit(0)).alias("steps"))
     plan = plan.select("*", (F.col("steps") / 93).cast("int").alias("months"))
     plan = plan.withColumn("rest", F.col("steps") - F.col("months") * 93)
     plan = plan.withColumn("weeks", (F.col("rest") / 21).cast("int")) \

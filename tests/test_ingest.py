@@ -35,3 +35,17 @@ def test_replayed_feed_yields_nothing(spark, sf_dir):
     assert quarantined.where(F.col("rule").isNull()).count() == 0
     assert spark.read.json(f"{run.published}/feed=lei").count() == \
         first.where(F.col("feed") == "lei").count()
+
+
+def test_catchup_deltas_tile_the_gap(spark, sf_dir):
+    import datetime as dt
+
+    from leiledger.sources import publications as pubs
+    spans = {"LastMonth": dt.timedelta(days=31), "LastWeek": dt.timedelta(days=7),
+             "LastDay": dt.timedelta(days=1), "IntraDay": dt.timedelta(hours=8)}
+    wanted = pubs.catchup_files(spark, sf_dir).collect()
+    assert wanted
+    for feed in {r.feed for r in wanted}:
+        rows = sorted((r for r in wanted if r.feed == feed), key=lambda r: r.published_at)
+        for before, after in zip(rows, rows[1:]):
+            assert after.published_at - spans[after.file_kind] == before.published_at

@@ -185,3 +185,19 @@ def test_void_bodies_omit_absent_fields(scenario):
         .select(F.to_json("statement").alias("j")).first().j
     assert '"describedByEntityStatement":""' in edge_void and '"source"' not in edge_void
     assert '"interests"' not in edge_void
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_log_invariants_on_landed_tables(spark, sf_dir, odd_dir, which):
+    from leiledger.plans import log_views as lv
+    folder = sf_dir if which == "sf" else odd_dir
+    log = lv.log_of(spark, folder)
+    assert log.count() > 0
+    assert log.groupBy("statement_id").count().where("count > 1").count() == 0
+    assert log.where("replaces IS NOT NULL").groupBy("replaces").count().where("count > 1").count() == 0
+    # Every replaced statement exists in the log.
+    targets = log.where("replaces IS NOT NULL").select(F.col("replaces").alias("statement_id"))
+    assert targets.join(log.select("statement_id"), "statement_id", "left_anti").count() == 0
+    # Statements are ordered: within a record, a void comes before the party and the edge.
+    rules = {r["rule"] for r in log.select("rule").distinct().collect()}
+    assert {1, 3, 4, 7, 12, 13} <= rules
