@@ -103,24 +103,54 @@ def _committed(spark: SparkSession, ledger: Ledger, before: int) -> DataFrame |
     return runs.where(F.col("run_id") < before).select("run_id").distinct()
 
 
+def _latest_snapshot(spark: SparkSession, ledger: Ledger, before: int) -> int | None:
+    """The newest state snapshot taken at a run before ``before`` (a one-row-per-snapshot table)."""
+    try:
+        snaps = spark.read.parquet(ledger.table("snapshots"))
+    except Exception:
+        return None
+    return snaps.where(F.col("run_id") < before).select(F.max("run_id")).first()[0]
+
+
 def load_state(spark: SparkSession, ledger: Ledger, before: int) -> RunState:
-    """State of the runs committed before ``before``; heads and slots are the latest per key."""
+    """State of the runs committed before ``before``; heads and slots are the latest per key.
+
+    Heads and slots are read from the newest snapshot plus the changes of the
+    runs after it, so a run reads the current state and a bounded tail rather
+    than every change ever written.  Processed record keys are the whole
+    history by nature: they are what deduplication checks against.
+    """
     done = _committed(spark, ledger, before)
     if done is None or done.isEmpty():
         return RunState()
-
-    def part(name: str) -> DataFrame:
-        return spark.read.parquet(ledger.table(name)).join(F.broadcast(done), "run_id", "left_semi")
-
-    heads = part("heads")
+    snap = _latest_snapshot(spark, ledger, before)
+
+    def part(name: str, after: int | None = None) -> DataFrame:
+        df = spark.read.parquet(ledger.table(name)).join(F.broadcast(done), "run_id", "left_semi")
+        return df if after is None else df.where(F.col("run_id") > after)
+
+    heads, slots = part("heads", snap), part("slots", snap)
+    if snap is not None:
+        heads = spark.read.parquet(f"{ledger.table('heads_snapshot')}/run_id={snap}") \
+            .withColumn("run_id", F.lit(snap)).unionByName(heads)
+        slots = spark.read.parquet(f"{ledger.table('slots_snapshot')}/run_id={snap}") \
+            .withColumn("run_id", F.lit(snap)).unionByName(slots)
     heads = heads.groupBy("kind", "series_key").agg(
         F.max_by(F.struct(*[c for c in HEAD_COLUMNS if c not in ("kind", "series_key")]),
                  "run_id").alias("h")).select("kind", "series_key", "h.*")
-    slots = part("slots").groupBy("slot_key").agg(F.max_by("state", "run_id").alias("state"))
+    slots = slots.groupBy("slot_key").agg(F.max_by("state", "run_id").alias("state"))
     return RunState(statements=part("statements"), heads=heads, slots=slots,
                     records=part("records"))
 
 
+def compact_state(spark: SparkSession, ledger: Ledger, run_id: int) -> None:
+    """Write the state after ``run_id`` as a snapshot; later runs read it instead of older changes."""
+    state = load_state(spark, ledger, run_id + 1)
+    state.heads.write.mode("overwrite").parquet(f"{ledger.table('heads_snapshot')}/run_id={run_id}")
+    state.slots.write.mode("overwrite").parquet(f"{ledger.table('slots_snapshot')}/run_id={run_id}")
+    spark.createDataFrame([(run_id,)], "run_id int").write.mode("append").parquet(ledger.table("snapshots"))
+
+
 # ---------------------------------------------------------------- changes
 
 
@@ -528,18 +558,20 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
 
 
 def run_transform(spark: SparkSession, data_dir: str, files: DataFrame, ledger: Ledger, run_id: int,
-                  pub: Publication) -> DataFrame:
+                  pub: Publication, compact_every: int = 8) -> DataFrame:
     """One run over the records of the landed ``files``; see :func:`commit_run`."""
-    return commit_run(spark, data_dir, file_changes(spark, data_dir, files), ledger, run_id, pub)
+    return commit_run(spark, data_dir, file_changes(spark, data_dir, files), ledger, run_id, pub,
+                      compact_every)
 
 
 def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], ledger: Ledger,
-               run_id: int, pub: Publication) -> DataFrame:
+               run_id: int, pub: Publication, compact_every: int = 8) -> DataFrame:
     """Plan, write and commit run ``run_id``; returns the run's statements as written.
 
     Each table is written to its ``run_id=N`` partition with overwrite, and the
     run is recorded last, so a retry after a failure rewrites the same run and
-    later runs never read a half-written one.
+    later runs never read a half-written one.  Every ``compact_every`` runs the
+    state is snapshotted after the commit.
     """
     state = load_state(spark, ledger, run_id)
     parts = plan_run(spark, data_dir, keyed, state, pub)
@@ -548,6 +580,8 @@ def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame],
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \
         .write.mode("append").parquet(ledger.runs)
     state.release()
+    if compact_every and run_id % compact_every == 0:
+        compact_state(spark, ledger, run_id)
     return spark.read.parquet(ledger.table("statements")).where(F.col("run_id") == run_id)
 
 

@@ -201,3 +201,17 @@ def test_log_invariants_on_landed_tables(spark, sf_dir, odd_dir, which):
     # Statements are ordered: within a record, a void comes before the party and the edge.
     rules = {r["rule"] for r in log.select("rule").distinct().collect()}
     assert {1, 3, 4, 7, 12, 13} <= rules
+
+
+def test_snapshots_do_not_change_the_log(spark, scenario):
+    folder = scenario["folder"]
+    ledger = tr.Ledger(f"{folder}/ledger_compacted")
+    for run_id, files in enumerate(tr.run_files(spark, folder), start=1):
+        tr.run_transform(spark, folder, files, ledger, run_id, scenario["pub"], compact_every=1)
+    assert spark.read.parquet(ledger.table("snapshots")).count() == 2
+    again = tr.run_transform(spark, folder, tr.run_files(spark, folder)[1], ledger, 3, scenario["pub"],
+                             compact_every=1)
+    assert again.count() == 0
+    got = spark.read.parquet(ledger.table("statements")).drop("statement")
+    want = scenario["log"].drop("statement")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
