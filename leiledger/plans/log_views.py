@@ -75,12 +75,22 @@ def reference_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_key", "end")
 
 
+_PLANS: dict[tuple[str, str], tuple[tr.RunState, dict]] = {}
+
+
+def _second_run(spark: SparkSession, data_dir: str) -> tuple[tr.RunState, dict]:
+    """The second run planned again on the committed state of the first (not written), once per session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PLANS:
+        state = tr.load_state(spark, ledger_for(spark, data_dir), 2)
+        files = tr.run_files(spark, data_dir)[1]
+        parts = tr.plan_run(spark, data_dir, tr.file_changes(spark, data_dir, files), state, Publication())
+        _PLANS[key] = (state, parts)
+    return _PLANS[key]
+
+
 def _second_run_parts(spark: SparkSession, data_dir: str) -> dict:
-    """The second run planned again on the committed state of the first (not written)."""
-    ledger = ledger_for(spark, data_dir)
-    state = tr.load_state(spark, ledger, 2)
-    files = tr.run_files(spark, data_dir)[1]
-    return tr.plan_run(spark, data_dir, tr.file_changes(spark, data_dir, files), state, Publication())
+    return _second_run(spark, data_dir)[1]
 
 
 def affected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +114,7 @@ def cancel_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     Their pending re-issue is dropped: the edge's series has a newer head from
     the run's own records, which already resolved the endpoints as of arrival.
     """
-    ledger = ledger_for(spark, data_dir)
-    state = tr.load_state(spark, ledger, 2)
-    files = tr.run_files(spark, data_dir)[1]
-    parts = tr.plan_run(spark, data_dir, tr.file_changes(spark, data_dir, files), state, Publication())
+    state, parts = _second_run(spark, data_dir)
     prior_live = state.heads.where((F.col("kind") == "rr") & ~F.col("is_void"))
     hit = tr.affected_edges(parts["moves"], prior_live)
     touched = parts["statements"].where((F.col("kind") == "rr") & (F.col("phase") == 0)).select("series_key")
