@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leiledger.functions import dates, ids, mapping
 from leiledger.operators.dedup import first_copies
 from leiledger.operators.validate import quarantine_rule
+from leiledger.plans.change_views import pruned
 from leiledger.plans.record_views import jurisdiction_name, sid_sql
 from leiledger.plans.sql_parts import rule_sql
 from leiledger.schemas import (EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES, REASON_FAMILY)
@@ -37,16 +38,25 @@ def party_type(family: Column) -> Column:
         .when(family.isNotNull(), F.lit("unknownEntity"))
 
 
-def _valid_first(spark: SparkSession, data_dir: str, feed: str, key: Column) -> DataFrame:
+ENTITY_FIELDS = ["LEI", "Entity.LegalName", "Entity.LegalJurisdiction", "Entity.EntityCreationDate",
+                 "Entity.RegistrationAuthority.RegistrationAuthorityID",
+                 "Entity.RegistrationAuthority.RegistrationAuthorityEntityID", "Registration.LastUpdateDate"]
+RELATIONSHIP_FIELDS = ["Relationship.StartNode.NodeID", "Relationship.EndNode.NodeID",
+                       "Relationship.RelationshipType", "Relationship.RelationshipPeriods",
+                       "Registration.LastUpdateDate", "Registration.ValidationSources"]
+
+
+def _valid_first(spark: SparkSession, data_dir: str, feed: str, key: Column, fields: list[str]) -> DataFrame:
+    """First copy in arrival order of each valid version, carrying only ``fields``."""
     recs = feed_records(spark, data_dir, feed)
-    recs = recs.where(quarantine_rule(feed).isNull()).withColumn("version_key", key) \
-        .where(F.col("version_key").isNotNull())
+    recs = recs.where(quarantine_rule(feed).isNull()).select(
+        key.alias("version_key"), "arrival", *pruned(fields)).where(F.col("version_key").isNotNull())
     return first_copies(recs, ["version_key"])
 
 
 def entity_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered-entity statement fields of each valid entity version."""
-    firsts = _valid_first(spark, data_dir, "lei", ids.entity_version_key())
+    firsts = _valid_first(spark, data_dir, "lei", ids.entity_version_key(), ENTITY_FIELDS)
     ra = F.col("Entity.RegistrationAuthority")
     df = firsts.select(
         ids.statement_id("version_key", "entityStatement").alias("statement_id"),
@@ -97,7 +107,7 @@ LEFT JOIN jurisdictions c ON c.code = split_part(v.Entity.LegalJurisdiction, '-'
 
 def relationship_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership-or-control edge fields of each valid relationship version."""
-    firsts = _valid_first(spark, data_dir, "rr", ids.relationship_version_key())
+    firsts = _valid_first(spark, data_dir, "rr", ids.relationship_version_key(), RELATIONSHIP_FIELDS)
     return firsts.select(
         ids.statement_id("version_key", OOC).alias("statement_id"),
         "version_key",
