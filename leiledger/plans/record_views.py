@@ -302,11 +302,12 @@ def jurisdiction_name(df: DataFrame, jurisdictions: DataFrame, code_col: str = "
     """Add ``jurisdiction_name`` for the jurisdiction code in ``code_col``.
 
     A subdivision code ``CC-XX`` reads ``'{subdivision}, {country}'``; a country
-    code its name; an unknown code stays as it is.  The code list is ISO 3166
-    sized (a few thousand rows at most), so it is broadcast.
+    code its name; an unknown code stays as it is.  The code list is a small,
+    fixed table; the planner broadcasts it after checking its size against
+    the broadcast threshold, and falls back to a shuffle join otherwise.
     """
-    names = F.broadcast(jurisdictions.select(F.col("code").alias("_jc"), F.col("name").alias("_jn")))
-    country = F.broadcast(jurisdictions.select(F.col("code").alias("_cc"), F.col("name").alias("_cn")))
+    names = jurisdictions.select(F.col("code").alias("_jc"), F.col("name").alias("_jn"))
+    country = jurisdictions.select(F.col("code").alias("_cc"), F.col("name").alias("_cn"))
     code = F.col(code_col)
     is_sub = F.coalesce(code.contains("-"), F.lit(False))
     with_country = df.withColumn("_country_code", F.when(is_sub, F.substring_index(code, "-", 1)).otherwise(code))

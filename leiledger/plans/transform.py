@@ -126,7 +126,7 @@ def load_state(spark: SparkSession, ledger: Ledger, before: int) -> RunState:
     snap = _latest_snapshot(spark, ledger, before)
 
     def part(name: str, after: int | None = None) -> DataFrame:
-        df = spark.read.parquet(ledger.table(name)).join(F.broadcast(done), "run_id", "left_semi")
+        df = spark.read.parquet(ledger.table(name)).join(done, "run_id", "left_semi")
         return df if after is None else df.where(F.col("run_id") > after)
 
     heads, slots = part("heads", snap), part("slots", snap)
