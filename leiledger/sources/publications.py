@@ -95,9 +95,10 @@ def catchup_files(spark: SparkSession, data_dir: str, since: dt.datetime | None
     The last load of a feed is the newest of its files in the load ledger
     (else the end of the last finished ingest run, else ``since`` when given).
     The gap up to the feed's latest IntraDay publication is cut into 8-hour
-    steps and covered, walking back from the latest publication, by as many
-    monthly (31 days), weekly (7 days) and daily deltas as fit, and IntraDay
-    deltas for the rest, so the whole gap is covered however long it is.  A
+    steps and covered walking back from the latest publication: under a month
+    by weekly (7 days), daily and IntraDay deltas; from a month on by as many
+    monthly (31 days) deltas as fit and IntraDay deltas for the rest, so the
+    whole gap is covered however long it is.  A
     wanted publication absent from the catalogue appears with a null
     ``file_id`` so that the caller can refuse to run on an incomplete set.
     """
@@ -116,9 +117,12 @@ def catchup_files(spark: SparkSession, data_dir: str, since: dt.datetime | None
     plan = plan.select("feed", "latest", F.greatest(steps, F.lit(0)).alias("steps"))
     plan = plan.select("*", (F.col("steps") / 93).cast("int").alias("months"))
     plan = plan.withColumn("rest", F.col("steps") - F.col("months") * 93)
-    plan = plan.withColumn("weeks", (F.col("rest") / 21).cast("int")) \
+    # Under a month: weekly, daily, then intraday deltas.  From a month on: monthly deltas, then the
+    # rest of the gap in intraday deltas.
+    short = F.col("months") == 0
+    plan = plan.withColumn("weeks", F.when(short, (F.col("rest") / 21).cast("int")).otherwise(F.lit(0))) \
         .withColumn("rest", F.col("rest") - F.col("weeks") * 21)
-    plan = plan.withColumn("days", (F.col("rest") / 3).cast("int")) \
+    plan = plan.withColumn("days", F.when(short, (F.col("rest") / 3).cast("int")).otherwise(F.lit(0))) \
         .withColumn("hours8", F.col("rest") - F.col("days") * 3)
 
     def block(kind: str, count: str, step_hours: int, before_hours):

@@ -49,3 +49,21 @@ def test_catchup_deltas_tile_the_gap(spark, sf_dir):
         rows = sorted((r for r in wanted if r.feed == feed), key=lambda r: r.published_at)
         for before, after in zip(rows, rows[1:]):
             assert after.published_at - spans[after.file_kind] == before.published_at
+
+
+@pytest.mark.parametrize("days,hours,want", [
+    (19, 0, {"LastWeek": 2, "LastDay": 5}),
+    (36, 0, {"LastMonth": 1, "IntraDay": 15}),
+    (2, 16, {"LastDay": 2, "IntraDay": 2}),
+])
+def test_catchup_mix(spark, sf_dir, days, hours, want):
+    import datetime as dt
+
+    from leiledger.sources import publications as pubs
+    latest = dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc)
+    since = latest - dt.timedelta(days=days, hours=hours)
+    rows = pubs.catchup_files(spark, sf_dir, since).where("feed = 'lei'").collect()
+    got = {}
+    for r in rows:
+        got[r.file_kind] = got.get(r.file_kind, 0) + 1
+    assert got == want
