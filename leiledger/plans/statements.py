@@ -20,6 +20,7 @@ from leiledger.plans.change_views import pruned
 from leiledger.plans.record_views import jurisdiction_name, sid_sql
 from leiledger.plans.sql_parts import rule_sql
 from leiledger.schemas import (EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES, REASON_FAMILY)
+from leiledger.session import new_output_dir
 from leiledger.sources.tables import feed_records, read_table
 
 
@@ -236,9 +237,16 @@ FROM v
 def exception_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party (ordinal 0) then edge (ordinal 1) of each exception version of a known family.
 
-    Versions with a reason or category outside the code lists emit nothing;
-    they are the ``unknown_code`` rows of the quarantine report.
+    Records with a reason or category outside the code lists emit nothing and
+    are written, with their file and position, to a quarantine table below
+    the shared folder.
     """
+    recs = read_table(spark, data_dir, "repex_records")
+    unknown = ~F.coalesce(F.col("ExceptionCategory").isin(*EXCEPTION_CATEGORIES), F.lit(False)) \
+        | reason_family().isNull()
+    recs.where(unknown).select("file_id", "position", "LEI", "ExceptionCategory", "ExceptionReason",
+                               F.lit("unknown_code").alias("rule")) \
+        .write.parquet(f"{new_output_dir(spark, 'exception_statements')}/quarantine")
     df = exception_versions(spark, data_dir)
     person = reason_family().isin(*PERSON_FAMILIES)
     pair = F.array(
