@@ -215,3 +215,18 @@ def test_snapshots_do_not_change_the_log(spark, scenario):
     got = spark.read.parquet(ledger.table("statements")).drop("statement")
     want = scenario["log"].drop("statement")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_log_does_not_depend_on_partition_count(spark, scenario):
+    folder = scenario["folder"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        ledger = tr.Ledger(f"{folder}/ledger_three")
+        for run_id, files in enumerate(tr.run_files(spark, folder), start=1):
+            tr.run_transform(spark, folder, files, ledger, run_id, scenario["pub"])
+        got = spark.read.parquet(ledger.table("statements")).drop("statement")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = scenario["log"].drop("statement")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
