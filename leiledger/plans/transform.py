@@ -139,8 +139,10 @@ def load_state(spark: SparkSession, ledger: Ledger, before: int) -> RunState:
         F.max_by(F.struct(*[c for c in HEAD_COLUMNS if c not in ("kind", "series_key")]),
                  "run_id").alias("h")).select("kind", "series_key", "h.*")
     slots = slots.groupBy("slot_key").agg(F.max_by("state", "run_id").alias("state"))
-    return RunState(statements=part("statements"), heads=heads, slots=slots,
-                    records=part("records"))
+    state = RunState(statements=part("statements"), records=part("records"))
+    # Several steps of a run read the current heads and slots; aggregate them once.
+    state.heads, state.slots = state.keep(heads), state.keep(slots)
+    return state
 
 
 def compact_state(spark: SparkSession, ledger: Ledger, run_id: int) -> None:
