@@ -204,3 +204,11 @@ def statement_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("position", "run_id", "phase", F.col("arrival.file_id").alias("file_id"),
                          F.col("arrival.position").alias("record_position"), "ordinal", "kind", "rule",
                          "statement_id")
+
+
+def statement_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per statement table (entity, person, ownership) of the log, and a grand total (null table)."""
+    log = log_of(spark, data_dir)
+    table = F.try_element_at(F.create_map(*[F.lit(x) for kv in TABLE_OF_TYPE.items() for x in kv]),
+                             F.col("statement_type"))
+    return log.select(table.alias("table_name")).rollup("table_name").agg(F.count(F.lit(1)).alias("row_count"))
