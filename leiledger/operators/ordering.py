@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add a 1-based rank in ascending ``order_cols`` order (ties broken arbitrarily)."""
+    """Add a 1-based rank in ascending ``order_cols`` order (ties broken arbitrarily).
+
+    The input is evaluated more than once (for the partition counts and for
+    the numbering), so it must be deterministic: no ``rand`` or
+    ``monotonically_increasing_id`` upstream unless it was written out first.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
