@@ -95,3 +95,49 @@ def api_entity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get_json_object(attr, "$.entity.legalName.name").alias("name"),
         F.get_json_object(attr, "$.entity.jurisdiction").alias("jurisdiction"),
         F.get_json_object(attr, "$.registration.status").alias("status"))
+
+
+FETCHED_SCHEMA = ("request_url string, page long, page_size long, http_status int, fetched_at timestamp, "
+                  "body string")
+
+
+def fetch_pages(requests: DataFrame, fetch, page_size: int = 100) -> DataFrame:
+    """Fetch the pages of every request on executors with ``fetch(request_url, page) -> (status, body)``.
+
+    Each request is read from page 1 until the first page without records or
+    the first failed page; requests are spread over tasks, and the pages of
+    one request are fetched in order inside one task, as paging requires.
+    The result has the layout of a table of fetched pages, which
+    :func:`paged_records` reads.
+    """
+    def has_records(body: str) -> bool:
+        """Whether a page body holds records (a body that is not JSON holds none)."""
+        import json
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            return False
+        if isinstance(obj, list):
+            return len(obj) > 0
+        if isinstance(obj, dict):
+            data = obj.get("data")
+            return bool(data) if isinstance(data, (list, dict)) else False
+        return False
+
+    def run(batches):
+        import datetime as dt
+
+        import pandas as pd
+        for batch in batches:
+            rows = []
+            for url in batch["request_url"]:
+                page = 1
+                while True:
+                    status, body = fetch(url, page)
+                    rows.append((url, page, page_size, status, dt.datetime.now(dt.timezone.utc), body))
+                    if status != 200 or not has_records(body):
+                        break
+                    page += 1
+            yield pd.DataFrame(rows, columns=["request_url", "page", "page_size", "http_status",
+                                              "fetched_at", "body"])
+    return requests.select("request_url").distinct().mapInPandas(run, FETCHED_SCHEMA)

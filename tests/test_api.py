@@ -93,3 +93,18 @@ def test_made_up_pages(spark):
     df = spark.createDataFrame(rows, "request_url string, page long, http_status int, fetched_at timestamp, body string")
     got = _check(spark, df)
     assert {g[0] for g in got} == {"u2", "u3"}
+
+
+def test_fetched_pages_read_like_landed_ones(spark):
+    # Made-up API for the test: u1 has two pages then an empty one, u2 fails on page 2.
+    pages = {("u1", 1): (200, arr(1, 2)), ("u1", 2): (200, json.dumps({"data": [rec(3)]})),
+             ("u1", 3): (200, '{"data":[]}'), ("u2", 1): (200, arr(4)), ("u2", 2): (503, '{"errors":[]}')}
+
+    def fetch(url, page):
+        return pages.get((url, page), (404, "{}"))
+
+    requests = spark.createDataFrame([("u1",), ("u2",), ("u1",)], "request_url string")
+    fetched = api.fetch_pages(requests, fetch)
+    assert fetched.count() == 5
+    got = {(r.request_url, r.page, r.ordinal) for r in api.paged_records(spark, fetched).collect()}
+    assert got == {("u1", 1, 0), ("u1", 1, 1), ("u1", 2, 0)}
