@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.operators.dedup import first_arrival_keys, first_copies, not_stored, with_keys
@@ -47,6 +47,10 @@ class IngestRun:
     def run_log(self) -> str:
         return f"{self.root}/run_log"
 
+    @property
+    def counts(self) -> str:
+        return f"{self.root}/counts"
+
 
 def keyed_records(spark: SparkSession, data_dir: str, feed: str,
                   files: DataFrame | None = None) -> DataFrame:
@@ -69,13 +73,20 @@ def run_ingest(spark: SparkSession, data_dir: str, files: DataFrame,
     """Ingest every record of ``files``; returns the new versions and the run's folders."""
     run = run or IngestRun(new_output_dir(spark, "ingest"))
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    counts = []
     for feed in FEEDS:
         keyed = keyed_records(spark, data_dir, feed, files.where(F.col("feed") == feed))
-        (keyed.where(F.col("quarantine_rule").isNotNull())
+        # Counts are observed while the writes run, with no extra pass over the records.
+        seen = Observation(f"seen_{feed}")
+        new = Observation(f"new_{feed}")
+        (keyed.observe(seen, F.count(F.lit(1)).alias("seen"),
+                       F.count_if(F.col("quarantine_rule").isNotNull()).alias("quarantined"))
+              .where(F.col("quarantine_rule").isNotNull())
               .select("feed", "file_id", "position", F.col("quarantine_rule").alias("rule"))
               .write.mode("append").parquet(run.quarantine))
         fresh = new_versions(keyed, None if stored is None else stored.get(feed))
-        fresh.write.mode("overwrite").parquet(run.stored(feed))
+        fresh.observe(new, F.count(F.lit(1)).alias("new")).write.mode("overwrite").parquet(run.stored(feed))
+        counts.append((feed, seen.get["seen"], seen.get["quarantined"], new.get["new"]))
     results = []
     for feed in FEEDS:
         written = spark.read.parquet(run.stored(feed))
@@ -87,6 +98,8 @@ def run_ingest(spark: SparkSession, data_dir: str, files: DataFrame,
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(stage, started, ended)], "stage_name string, started_at timestamp, ended_at timestamp") \
         .write.mode("append").parquet(run.run_log)
+    spark.createDataFrame(counts, "feed string, seen long, quarantined long, new long") \
+        .write.mode("append").parquet(run.counts)
     out = results[0].unionByName(results[1]).unionByName(results[2])
     return out, run
 

@@ -18,6 +18,7 @@ from leiledger.operators.dedup import first_copies
 from leiledger.plans.ingest import keyed_records
 from leiledger.plans import transform as tr
 from leiledger.schemas import FEED_RANK, FILE_KIND_RANK, FEEDS
+from leiledger.sinks.outputs import fan_out
 from leiledger.sources.messages import decode_records
 from leiledger.sources.tables import rank_of
 
@@ -120,13 +121,15 @@ def stored_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def transform_stream(spark: SparkSession, message_dir: str, data_dir: str, ledger: tr.Ledger,
                      checkpoint_dir: str, pub: Publication,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None, sinks_root: str | None = None) -> None:
     """The transform on the record stream: each micro-batch of messages is one run of the log.
 
     Messages are decoded (those that are not JSON objects or of no record kind
     carry nothing to transform) and ordered by their producer sequence.  The
     run ID is the batch ID plus one, so a replayed batch rewrites the same run
-    and reads only runs committed before it.
+    and reads only runs committed before it.  With ``sinks_root``, each run's
+    statements are also fanned out (stored copy, JSON lines, message rows)
+    below ``sinks_root/run_id=N``, overwritten on a replay.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
@@ -136,7 +139,9 @@ def transform_stream(spark: SparkSession, message_dir: str, data_dir: str, ledge
     def each(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(batch.dropDuplicates(["seq"])).where(F.col("kind").isNotNull()).persist()
         try:
-            tr.commit_run(spark, data_dir, tr.message_changes(decoded), ledger, batch_id + 1, pub)
+            written = tr.commit_run(spark, data_dir, tr.message_changes(decoded), ledger, batch_id + 1, pub)
+            if sinks_root is not None:
+                fan_out(written, f"{sinks_root}/run_id={batch_id + 1}")
         finally:
             decoded.unpersist()
 

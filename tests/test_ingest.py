@@ -67,3 +67,12 @@ def test_catchup_mix(spark, sf_dir, days, hours, want):
     for r in rows:
         got[r.file_kind] = got.get(r.file_kind, 0) + 1
     assert got == want
+
+
+def test_ingest_counts_are_observed(spark, sf_dir):
+    out, run = ingest.run_ingest(spark, sf_dir, ingest.full_files(spark, sf_dir))
+    counts = {r.feed: r for r in spark.read.parquet(run.counts).collect()}
+    assert set(counts) == {"lei", "rr", "repex"}
+    for feed in counts:
+        assert counts[feed].new == out.where(F.col("feed") == feed).count()
+        assert counts[feed].seen >= counts[feed].new + counts[feed].quarantined
