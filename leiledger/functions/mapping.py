@@ -29,6 +29,13 @@ class Publication:
     author_name: str | None = None
     author_uri: str | None = None
 
+    @classmethod
+    def today(cls, **fields) -> "Publication":
+        """A run dated today in Europe/London, fixed when the run starts so a retry keeps it."""
+        import datetime as dt
+        from zoneinfo import ZoneInfo
+        return cls(run_date=dt.datetime.now(ZoneInfo("Europe/London")).date().isoformat(), **fields)
+
 
 def address(addr) -> Column:
     """``'{FirstAddressLine}, {City}'`` verbatim; null if either part is null."""
