@@ -167,6 +167,13 @@ RETIRED_NOTE = "GLEIF RegistrationStatus set to RETIRED on this statementDate."
 DELETED_NOTE = "GLEIF relationship deleted on this statementDate."
 
 
+def _name_uri(name: str | None, other: str | None, other_field: str) -> Column:
+    """A ``{name, <other_field>}`` struct, or null when neither is configured."""
+    if name is None and other is None:
+        return F.lit(None).cast(f"struct<name:string,{other_field}:string>")
+    return F.struct(F.lit(name).cast("string").alias("name"), F.lit(other).cast("string").alias(other_field))
+
+
 def annotation(description, pub: Publication, pointer: str = "/") -> Column:
     return F.struct(
         F.lit("commenting").alias("motivation"),
@@ -174,8 +181,7 @@ def annotation(description, pub: Publication, pointer: str = "/") -> Column:
         else F.lit(description).alias("description"),
         F.lit(pointer).alias("statementPointerTarget"),
         F.lit(pub.run_date).alias("creationDate"),
-        F.struct(F.lit(pub.author_name).cast("string").alias("name"),
-                 F.lit(pub.author_uri).cast("string").alias("uri")).alias("createdBy"),
+        _name_uri(pub.author_name, pub.author_uri, "uri").alias("createdBy"),
     )
 
 
@@ -184,8 +190,7 @@ def publication_details(pub: Publication) -> Column:
         F.lit(pub.run_date).alias("publicationDate"),
         F.lit(BODS_VERSION).alias("bodsVersion"),
         F.lit(CC0_LICENSE).alias("license"),
-        F.struct(F.lit(pub.publisher_name).cast("string").alias("name"),
-                 F.lit(pub.publisher_url).cast("string").alias("url")).alias("publisher"),
+        _name_uri(pub.publisher_name, pub.publisher_url, "url").alias("publisher"),
     )
 
 
@@ -195,6 +200,5 @@ def void_publication_details(pub: Publication) -> Column:
         F.lit(pub.run_date).alias("publicationDate"),
         F.lit(BODS_VERSION).alias("bodsVersion"),
         F.lit(None).cast("string").alias("license"),
-        F.struct(F.lit(pub.publisher_name).cast("string").alias("name"),
-                 F.lit(None).cast("string").alias("url")).alias("publisher"),
+        _name_uri(pub.publisher_name, None, "url").alias("publisher"),
     )
