@@ -25,18 +25,25 @@ def records_of(spark: SparkSession, data_dir: str, feed: str, files: DataFrame)
     return recs.join(files.select("file_id"), "file_id", "left_semi")
 
 
+def as_instant(at: dt.date | dt.datetime) -> dt.datetime:
+    """A publication time: a date means 00:00:00 that day, and a time without offset is UTC."""
+    if not isinstance(at, dt.datetime):
+        at = dt.datetime(at.year, at.month, at.day)
+    return at if at.tzinfo is not None else at.replace(tzinfo=dt.timezone.utc)
+
+
 def snapshot_files(spark: SparkSession, data_dir: str, feed: str,
-                   at: dt.datetime | None = None) -> DataFrame:
-    """The full file of ``feed`` published at ``at`` (UTC), or the latest full file."""
+                   at: dt.date | dt.datetime | None = None) -> DataFrame:
+    """The full file of ``feed`` published at ``at`` (UTC, a date meaning midnight), or the latest full file."""
     full = publications(spark, data_dir).where((F.col("feed") == feed) & (F.col("file_kind") == "full"))
     if at is not None:
-        return full.where(F.col("published_at") == F.lit(at))
+        return full.where(F.col("published_at") == F.lit(as_instant(at)))
     latest = full.select(F.max("published_at")).scalar()
     return full.where(F.col("published_at") == latest)
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, feed: str = "lei",
-                  at: dt.datetime | None = None) -> DataFrame:
+                  at: dt.date | dt.datetime | None = None) -> DataFrame:
     """Record rows (file_id, position) of a full publication; not deduplicated or validated."""
     return records_of(spark, data_dir, feed, snapshot_files(spark, data_dir, feed, at)) \
         .select("file_id", "position")
@@ -54,6 +61,7 @@ def delta_files(spark: SparkSession, data_dir: str, feed: str, base: dt.datetime
                 kind: str) -> DataFrame:
     """LastMonth/LastWeek/LastDay published 31/7/1 days after ``base``; or IntraDay after it."""
     files = publications(spark, data_dir).where((F.col("feed") == feed) & (F.col("file_kind") == kind))
+    base = as_instant(base)
     if kind == "IntraDay":
         return files.where(F.col("published_at") > F.lit(base))
     when = base + dt.timedelta(days=DELTA_OFFSET_DAYS[kind])

@@ -76,3 +76,15 @@ def test_ingest_counts_are_observed(spark, sf_dir):
     for feed in counts:
         assert counts[feed].new == out.where(F.col("feed") == feed).count()
         assert counts[feed].seen >= counts[feed].new + counts[feed].quarantined
+
+
+def test_snapshot_and_delta_selection(spark, sf_dir):
+    import datetime as dt
+
+    from leiledger.sources import publications as pubs
+    by_date = pubs.snapshot_scan(spark, sf_dir, "rr", dt.date(2023, 9, 1)).count()
+    latest = pubs.snapshot_scan(spark, sf_dir, "rr").count()
+    assert by_date == latest > 0
+    assert pubs.snapshot_scan(spark, sf_dir, "rr", dt.date(2023, 9, 2)).count() == 0
+    week = pubs.delta_files(spark, sf_dir, "lei", dt.date(2023, 9, 29), "LastWeek").collect()
+    assert [r.published_at.date() for r in week] == [dt.date(2023, 10, 6)]
