@@ -136,8 +136,11 @@ def _chain_of(out, final):
     return ids
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_transform_matches_sequential_model(spark, sf_dir, seed):
+@pytest.mark.parametrize("seed,hot_rows", [(1, None), (2, None), (3, None), (3, 0), (4, 2)])
+def test_transform_matches_sequential_model(spark, sf_dir, seed, hot_rows, monkeypatch):
+    # hot_rows 0 sends every series through the segmented scan, 2 splits the series between both ways.
+    if hot_rows is not None:
+        monkeypatch.setattr(tr, "HOT_SERIES_ROWS", hot_rows)
     files, events = _events(seed)
     folder = tempfile.mkdtemp(prefix="model-")
     try:
@@ -167,3 +170,20 @@ def test_transform_matches_sequential_model(spark, sf_dir, seed):
         assert got == model(files, events)
     finally:
         shutil.rmtree(folder, ignore_errors=True)
+
+
+def test_segmented_chain_equals_window_chain(spark):
+    rnd = random.Random(7)
+    rows = []
+    for series, prior in (("S1", None), ("S2", ("h0", "b0", 2)), ("S3", None)):
+        for i in range(300 if series == "S1" else 40):
+            ends = rnd.random() < 0.4
+            arrival = (dt.datetime(2023, 9, 1) + dt.timedelta(minutes=i), 0, 0, 0, i)
+            rows.append((series, arrival, ends, f"{series}-{i}", *(prior or (None, None, None))))
+    df = spark.createDataFrame(rows, "s string, arrival struct<published_at:timestamp,feed_rank:int,"
+                                     "kind_rank:int,file_id:bigint,position:bigint>, ends boolean, own string, "
+                                     "p_head string, p_base string, p_voids int")
+    cols = ["s", "arrival", "is_void", "base_id", "voids", "head_after", "head_before", "is_last"]
+    window = tr._chain_window(df, "s", F.col("ends"), F.col("own"), "voided").select(*cols)
+    segmented = tr._chain_segmented(df, "s", F.col("ends"), F.col("own"), "voided").select(*cols)
+    assert segmented.exceptAll(window).count() == 0 and window.exceptAll(segmented).count() == 0
