@@ -53,22 +53,49 @@ def _catalogue_ranks(files: DataFrame) -> DataFrame:
                         rank_of(F.col("file_kind"), FILE_KIND_RANK).alias("kind_rank"))
 
 
-def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int) -> None:
+def _latest_marker(spark: SparkSession, path: str, before: int) -> int | None:
+    try:
+        marks = spark.read.parquet(path)
+    except Exception:
+        return None
+    return marks.where(F.col("batch_id") < before).select(F.max("batch_id")).first()[0]
+
+
+def stored_keys(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """Earliest stored arrival per (feed, key) over the batches before ``before``.
+
+    Read from the newest snapshot of the keys plus the batches stored after
+    it, so a batch reads a compacted table and a short tail, not every batch.
+    """
+    snap = _latest_marker(spark, f"{root}/stored_snapshots", before)
+    try:
+        tail = spark.read.parquet(f"{root}/stored").where(F.col("batch_id") < before)
+    except Exception:
+        return None
+    if snap is not None:
+        tail = tail.where(F.col("batch_id") > snap)
+    keys = tail.select("feed", "dedup_key", F.col("arrival").alias("stored_arrival"))
+    if snap is not None:
+        keys = spark.read.parquet(f"{root}/stored_snapshot/batch_id={snap}").unionByName(keys)
+    return keys.groupBy("feed", "dedup_key").agg(F.min("stored_arrival").alias("stored_arrival"))
+
+
+def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int,
+                 compact_every: int = 8) -> None:
     """One micro-batch of the ingest stream: the records of the batch's files.
 
     Invalid rows go to ``quarantine``; the first copy of each valid version in
     the batch is compared with what earlier batches stored.  Versions never
     seen are stored and published; a version seen before but now found in a
     file earlier in arrival order (a file that landed late) is stored again
-    with its earlier location, and not published again.
+    with its earlier location, and not published again.  Every
+    ``compact_every`` batches the stored keys are snapshotted.
     """
     files = _catalogue_ranks(files)
     stored_path = f"{root}/stored"
-    try:
-        stored = spark.read.parquet(stored_path).where(F.col("batch_id") < batch_id)
-        stored = stored.groupBy("feed", "dedup_key").agg(F.min("arrival").alias("stored_arrival"))
-    except Exception:
-        stored = None
+    stored = stored_keys(spark, root, batch_id)
+    if stored is not None:
+        stored = stored.checkpoint(eager=True)
     for feed in FEEDS:
         keyed = keyed_records(spark, data_dir, feed, files.where(F.col("feed") == feed))
         keyed.where(F.col("quarantine_rule").isNotNull()) \
@@ -92,10 +119,15 @@ def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame
             "feed_rank", "kind_rank", "quarantine_rule")]
         published.select(*record_cols).write.mode("overwrite") \
             .json(f"{root}/published/feed={feed}/batch_id={batch_id}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        stored_keys(spark, root, batch_id + 1).write.mode("overwrite") \
+            .parquet(f"{root}/stored_snapshot/batch_id={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
+            .parquet(f"{root}/stored_snapshots")
 
 
 def ingest_stream(spark: SparkSession, catalogue_dir: str, data_dir: str, root: str,
-                  checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+                  checkpoint_dir: str, max_files_per_trigger: int | None = None, compact_every: int = 8) -> None:
     """Ingest every file listed in ``catalogue_dir`` as it appears, until caught up."""
     reader = spark.readStream.schema(CATALOGUE_SCHEMA)
     if max_files_per_trigger:
@@ -103,7 +135,7 @@ def ingest_stream(spark: SparkSession, catalogue_dir: str, data_dir: str, root:
     catalogue = reader.parquet(catalogue_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, data_dir, root, batch, batch_id)
+        ingest_batch(spark, data_dir, root, batch, batch_id, compact_every)
 
     query = (catalogue.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
