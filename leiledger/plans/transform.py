@@ -599,8 +599,14 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     live = rr_heads
     prior_rr = None if state.heads is None else state.heads.where(F.col("kind") == "rr")
     if prior_rr is not None:
-        untouched = prior_rr.join(rr_heads.select("series_key"), "series_key", "left_anti")
-        live = untouched.select(*HEAD_COLUMNS).unionByName(rr_heads.select(*HEAD_COLUMNS))
+        # Only stored edges with a tracked endpoint among the moved heads can be re-issued: find
+        # their series first (the moves are the small side), then drop series this run replaced.
+        prior_live = prior_rr.where(~F.col("is_void") & F.col("head_id").isNotNull())
+        hit = tracked_ends(prior_live).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id",
+                                            "left_semi").select("series_key").distinct()
+        candidates = prior_live.join(hit, "series_key", "left_semi") \
+            .join(rr_heads.select("series_key"), "series_key", "left_anti")
+        live = candidates.select(*HEAD_COLUMNS).unionByName(rr_heads.select(*HEAD_COLUMNS))
     live = live.where(~F.col("is_void") & F.col("head_id").isNotNull())
     re_stmts, re_heads = reissue_edges(moves, live)
     heads = (ent_heads.select(*HEAD_COLUMNS)
