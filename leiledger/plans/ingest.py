@@ -168,14 +168,6 @@ WHERE NOT EXISTS (SELECT 1 FROM firsts s WHERE s.feed = d.feed AND s.dedup_key =
 """
 
 
-def all_files_first_arrivals(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """First copy of every valid version over all files, per feed, in full record shape."""
-    out = {}
-    for feed in FEEDS:
-        out[feed] = new_versions(keyed_records(spark, data_dir, feed), None)
-    return out
-
-
 def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of the non-full files not stored by the full load, at their first arrival.
 

@@ -6,10 +6,11 @@ child update it one after another, and what an event emits depends on what
 the earlier events left (a reason change voids the old party, a deletion
 voids the heads of its reason, a consolidation relationship voids the
 placeholder party and empties the slot).  That is a small sequential state
-machine per slot, so it runs as a grouped-map over Arrow batches: Spark
-shuffles the events by slot, and each group is one entity's history in one
-category, bounded by that entity's own filings.  Everything else in the
-transform is plain DataFrame operations.
+machine per slot, so it runs in ``mapInPandas`` over Arrow batches: Spark
+shuffles the events by slot and sorts each partition by slot, and the
+function folds one slot at a time — one entity's history in one category,
+bounded by that entity's own filings.  Everything else in the transform is
+plain DataFrame operations.
 """
 
 from __future__ import annotations
@@ -45,11 +46,6 @@ def empty_state() -> dict:
     return {"slot": None, "reasons": {}, "superseded": []}
 
 
-def fold_slot(events: pd.DataFrame, run_date: str) -> pd.DataFrame:
-    """One slot's events as a frame → its emissions and final state as a frame."""
-    return _frame(fold_rows(events.to_dict("records"), run_date))
-
-
 def _frame(rows: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=[c.split(" ")[0] for c in EMISSION_SCHEMA.split(", ")])
     return frame.astype({"a_feed": "Int32", "a_kind": "Int32", "a_file": "Int64", "a_pos": "Int64",
