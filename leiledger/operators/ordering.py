@@ -17,16 +17,17 @@ def global_rank(df: DataFrame, order_cols: list[str], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank in ascending ``order_cols`` order (ties broken arbitrarily).
 
-    The input is evaluated more than once (for the partition counts and for
-    the numbering), so it must be deterministic: no ``rand`` or
-    ``monotonically_increasing_id`` upstream unless it was written out first.
+    The range-partitioned, locally numbered rows are checkpointed to the
+    shared folder before the partition counts are taken, so the counts and
+    the numbering read the very same partitions (a second evaluation could
+    place boundary rows differently) and an executor loss recomputes nothing.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
                 .withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))).checkpoint(eager=True)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(

@@ -108,3 +108,18 @@ def test_fetched_pages_read_like_landed_ones(spark):
     assert fetched.count() == 5
     got = {(r.request_url, r.page, r.ordinal) for r in api.paged_records(spark, fetched).collect()}
     assert got == {("u1", 1, 0), ("u1", 1, 1), ("u1", 2, 0)}
+
+
+def test_entity_pages_flatten_like_a_plain_reader(spark, sf_dir):
+    pages = spark.read.parquet(f"{sf_dir}/api_pages.parquet")
+    got = {(r.request_url, r.page, r.ordinal): (r.lei, r.name, r.jurisdiction, r.status)
+           for r in api.api_entity_pages(spark, sf_dir).collect()}
+    want = {}
+    records = api.paged_records(spark, pages).collect()
+    for r in records:
+        attrs = json.loads(r.record).get("attributes") or {}
+        entity = attrs.get("entity") or {}
+        want[(r.request_url, r.page, r.ordinal)] = (
+            attrs.get("lei"), (entity.get("legalName") or {}).get("name"), entity.get("jurisdiction"),
+            (attrs.get("registration") or {}).get("status"))
+    assert got and got == want
