@@ -35,3 +35,21 @@ def test_reference_index_lists_tracked_ends_of_live_edges(spark, sf_dir):
         assert r.end == "subject" or head.party_tracked
     live = [h for h in heads.values() if not h.is_void]
     assert len([r for r in idx if r.end == "subject"]) == len(live)
+
+
+def test_each_target_superseded_once_and_filters(spark, sf_dir):
+    once = lv.supersede_once(spark, sf_dir)
+    assert once.where("times <> 1").count() == 0
+    assert lv.all_statements(spark, sf_dir).where("is_void OR phase <> 0").count() == 0
+    assert lv.void_parties(spark, sf_dir).where("statement_type = 'ownershipOrControlStatement'").count() == 0
+    assert lv.void_edges(spark, sf_dir).where("statement_type <> 'ownershipOrControlStatement'").count() == 0
+    reissued = lv.reissue_edges(spark, sf_dir)
+    assert reissued.count() > 0 and reissued.where("replaces IS NULL").count() == 0
+
+
+def test_current_exceptions_hold_live_or_voided_slots(spark, sf_dir):
+    rows = lv.current_exceptions(spark, sf_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.reason is not None and "_" in r.slot_key
+        assert r.party_type in ("entityStatement", "personStatement")
