@@ -53,3 +53,15 @@ def test_current_exceptions_hold_live_or_voided_slots(spark, sf_dir):
     for r in rows:
         assert r.reason is not None and "_" in r.slot_key
         assert r.party_type in ("entityStatement", "personStatement")
+
+
+def test_routing_and_fan_out_keep_every_statement(spark, sf_dir):
+    from leiledger.sinks import outputs
+    total = lv.log_of(spark, sf_dir).count()
+    routed = lv.route_statements(spark, sf_dir)
+    assert routed.count() == total
+    assert {r.table for r in routed.select("table").distinct().collect()} == {"entity", "person", "ownership"}
+    fanned = {r.output: (r.rows, r.statements) for r in outputs.fanout_sink(spark, sf_dir).collect()}
+    assert fanned == {"stored": (total, total), "jsonl": (total, total), "messages": (total, total)}
+    counts = {r.table_name: r.row_count for r in lv.statement_table_counts(spark, sf_dir).collect()}
+    assert counts[None] == total and sum(v for k, v in counts.items() if k) == total
