@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bitmap import hash_bitmap, may_hold
 from .textbytes import ALNUM, LOWER, mixed, running_hash, span_hashes, text_pieces, word_spans
 
 #: Words that a seed reads (1) and ignores (0).
 MASKS = ("1111011", "11101100101", "1101001110011")
 MIN_WORDS = 20
 AGREEMENT = 0.8
-BITMAP_BITS = 26
 
 
 def _seeds(hashes: np.ndarray, first: np.ndarray, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,20 +71,9 @@ def item_seeds(items: DataFrame) -> DataFrame:
         run, "item_id long, words array<long>, seed long, item_word long")
 
 
-def seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """One bit per value of a seed's leading bits; the driver gets at most 2^(BITMAP_BITS - 6) rows."""
-    words = (seeds.select(F.shiftrightunsigned("seed", 64 - BITMAP_BITS).alias("spot"))
-             .groupBy(F.expr("spot >> 6").alias("at"))
-             .agg(F.expr("bit_or(1L << cast(spot & 63 as int))").alias("bits"))).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bitmap.view(np.uint8)
-
-
 def candidate_regions(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """(doc_id, start, words, hits): parts of documents around seeds that an item may have."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    shift = np.uint64(64 - BITMAP_BITS)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
@@ -93,8 +82,7 @@ def candidate_regions(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
             ats, seeds = [], []
             for k, mask in enumerate(MASKS):
                 at, seed = _seeds(hashes, first, mask, k)
-                spot = seed >> shift
-                hit = np.flatnonzero((bitmap[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1)
+                hit = may_hold(bitmap, seed)
                 ats.append(at[hit])
                 seeds.append(seed[hit])
             at, seed = np.concatenate(ats), np.concatenate(seeds)
@@ -141,7 +129,7 @@ def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
 def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, n_same): passages that documents share with benchmark items."""
     seeds = item_seeds(items).checkpoint()
-    regions = (candidate_regions(docs, seed_bitmap(seeds))
+    regions = (candidate_regions(docs, hash_bitmap(seeds, "seed"))
                .withColumn("region", F.monotonically_increasing_id()).checkpoint())
     hits = regions.select("region", F.inline("hits"))
     aligned = (hits.join(seeds.select("seed", "item_id", "item_word"), "seed")

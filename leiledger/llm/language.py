@@ -170,15 +170,15 @@ def _spaced(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np
     return out, bounds
 
 
-def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every document."""
+def identify(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every document, with lang_pred and score."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one row per piece of the vocabulary
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.langs, UNDETERMINED], object)
         words = WordScores(model)
-        for rows, data, bounds in text_pieces(batches):
+        for rows, data, bounds in text_pieces(batches, "_text"):
             starts, stops, first = word_spans(data, bounds, SOLID)
             sums = np.zeros((len(starts) + 1, len(model.langs)))
             np.cumsum(words.scores(data, starts, stops), axis=0, out=sums[1:])
@@ -190,11 +190,12 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
             else:
                 best, score = np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(names[best], pa.string()), pa.array(score)],
-                ["doc_id", "lang_pred", "score"])
+                [*rows.columns[1:], pa.array(names[best], pa.string()), pa.array(score)],
+                [*keep, "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col("text").cast("string").alias("_text"), *keep).mapInArrow(
+        run, f"{fields}, lang_pred string, score double")
 
 
 def _letters(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -203,7 +204,7 @@ def _letters(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> np.n
     seen = np.concatenate([[0], np.cumsum((lower >= 97) & (lower <= 122))])
     out = seen[bounds[1:]] > seen[bounds[:-1]]
     for i in np.flatnonzero(~out).tolist():
-        out[i] = any(map(str.isalpha, rows.column(1)[i].as_py() or ""))
+        out[i] = any(map(str.isalpha, rows.column(0)[i].as_py() or ""))
     return out
 
 
