@@ -29,7 +29,7 @@ from .textbytes import SOLID, running_hash, span_hashes, text_pieces, word_spans
 SAMPLE_DOCS = 6000
 SMOOTHING = 0.1
 UNDETERMINED = "und"
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
 _RESCALE = 8
 
 
@@ -117,9 +117,9 @@ class PieceModel:
                 hit, slot = hit[same], slot[same]
                 here[hit] += ring[(at - size) % len(ring)][hit] * self.chance[slot]
             ended = int(np.searchsorted(-lengths, -at, "left"))
-            done[ended:n] = np.log(here[ended:n]) + logs[ended:n]
+            done[ended:n] = np.log(np.maximum(here[ended:n], 1e-300)) + logs[ended:n]
             if at % _RESCALE == 0:
-                scale = np.maximum(here[:n].max(axis=1, keepdims=True), 1e-280)
+                scale = np.maximum(here[:n], 1e-280)
                 ring[:, :n] /= scale
                 logs[:n] += np.log(scale)
         out = np.empty_like(done)
@@ -179,16 +179,15 @@ def identify(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("doc_i
         names = np.array([*model.langs, UNDETERMINED], object)
         words = WordScores(model)
         for rows, data, bounds in text_pieces(batches, "_text"):
-            starts, stops, first = word_spans(data, bounds, SOLID)
-            sums = np.zeros((len(starts) + 1, len(model.langs)))
-            np.cumsum(words.scores(data, starts, stops), axis=0, out=sums[1:])
-            total = sums[first[1:]] - sums[first[:-1]]
-            letter = _letters(rows, data, bounds)
+            best, score = np.full(rows.num_rows, len(model.langs)), np.zeros(rows.num_rows)
             if model.langs:
-                best = np.where(letter, total.argmax(axis=1), len(model.langs))
-                score = np.where(letter, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
-            else:
-                best, score = np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows)
+                starts, stops, first = word_spans(data, bounds, SOLID)
+                sums = np.zeros((len(starts) + 1, len(model.langs)))
+                np.cumsum(words.scores(data, starts, stops), axis=0, out=sums[1:])
+                total = sums[first[1:]] - sums[first[:-1]]
+                letter = _letters(rows, data, bounds)
+                best = np.where(letter, total.argmax(axis=1), best)
+                score = np.where(letter, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1), score)
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[1:], pa.array(names[best], pa.string()), pa.array(score)],
                 [*keep, "lang_pred", "score"])
