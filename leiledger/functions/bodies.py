@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from leiledger.functions import mapping
 from leiledger.functions.mapping import Publication
-from leiledger.schemas import FAMILY_DESCRIPTION, OOC, STATEMENT_DDL, UNSPECIFIED_REASON, ddl_schema
+from leiledger.schemas import OOC, STATEMENT_DDL, UNSPECIFIED_REASON, ddl_schema
 
 
 @cache
@@ -97,15 +97,17 @@ def edge_body(pub: Publication, statement_id: Column, subject_id: Column, party_
         replacesStatements=_replaces(replaces))
 
 
-def _family_description(family: Column) -> Column:
-    return F.try_element_at(F.create_map(*[F.lit(x) for kv in FAMILY_DESCRIPTION.items() for x in kv]),
-                            family)
+def _family_description(pub: Publication, family: Column) -> Column:
+    """The run's own text for a family of reasons, else one that names the reason."""
+    plain = F.concat(F.lit("No parent is reported. Exception reason: "), family, F.lit("."))
+    own = [F.lit(x) for pair in pub.reason_descriptions for x in pair]
+    return F.coalesce(F.try_element_at(F.create_map(*own), family), plain) if own else plain
 
 
 def exception_party_body(pub: Publication, statement_id: Column, family: Column, is_person: Column,
                          reason: Column, reference: Column, lei: Column, content_date: Column) -> Column:
     """Placeholder unknown entity or unknown person standing for an exception's missing parent."""
-    description = F.concat(_family_description(family),
+    description = F.concat(_family_description(pub, family),
                            F.when(reference.isNotNull(),
                                   F.concat(F.lit(" ExemptionReference provided: "), reference))
                            .otherwise(F.lit("")))

@@ -28,6 +28,7 @@ class Publication:
     publisher_url: str | None = None
     author_name: str | None = None
     author_uri: str | None = None
+    reason_descriptions: tuple[tuple[str, str], ...] = ()  # (family of exception reasons, text)
 
     @classmethod
     def today(cls, **fields) -> "Publication":

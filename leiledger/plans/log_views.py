@@ -36,7 +36,9 @@ def ledger_for(spark: SparkSession, data_dir: str, pub: Publication = Publicatio
 
 
 def log_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(ledger_for(spark, data_dir).table("statements"))
+    """The statements of recorded runs; a run that did not finish is not part of the log."""
+    ledger = ledger_for(spark, data_dir)
+    return tr.recorded_statements(spark, ledger)
 
 
 def state_of(spark: SparkSession, data_dir: str, before: int = 1 << 30) -> tr.RunState:

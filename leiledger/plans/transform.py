@@ -45,6 +45,7 @@ from leiledger.plans.record_views import jurisdiction_name
 from leiledger.plans.slots import EMISSION_SCHEMA, slot_folder
 from leiledger.plans.statements import reason_family
 from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
+from leiledger.session import is_written
 from leiledger.sources.tables import publications, read_table
 
 HEAD_COLUMNS = ["kind", "series_key", "head_id", "base_id", "voids", "is_void", "subject_id",
@@ -94,19 +95,23 @@ class RunState:
 
 
 def _committed(spark: SparkSession, ledger: Ledger, before: int) -> DataFrame | None:
-    try:
-        runs = spark.read.parquet(ledger.runs)
-    except Exception:
+    if not is_written(spark, ledger.runs):
         return None
+    runs = spark.read.parquet(ledger.runs)
     return runs.where(F.col("run_id") < before).select("run_id").distinct()
 
 
+def recorded_statements(spark: SparkSession, ledger: Ledger) -> DataFrame:
+    """Statements of the runs that were recorded as finished."""
+    runs = spark.read.parquet(ledger.runs).select("run_id").distinct()
+    return spark.read.parquet(ledger.table("statements")).join(runs, "run_id", "left_semi")
+
+
 def _latest_snapshot(spark: SparkSession, ledger: Ledger, before: int) -> int | None:
     """The newest state snapshot taken at a run before ``before`` (a one-row-per-snapshot table)."""
-    try:
-        snaps = spark.read.parquet(ledger.table("snapshots"))
-    except Exception:
+    if not is_written(spark, ledger.table("snapshots")):
         return None
+    snaps = spark.read.parquet(ledger.table("snapshots"))
     return snaps.where(F.col("run_id") < before).select(F.max("run_id")).first()[0]
 
 
@@ -205,33 +210,15 @@ def _prior_heads(state: RunState, kind: str) -> DataFrame | None:
         F.col("voids").alias("p_voids"))
 
 
-# A series with more rows than this in one run is versioned by the segmented scan instead of one window.
-HOT_SERIES_ROWS = 1_000_000
-
-
-def _chain(df: DataFrame, series: str, ends: Column, own_id: Column, role: str,
-           hot_rows: int | None = None) -> DataFrame:
+def _chain(df: DataFrame, series: str, ends: Column, own_id: Column, role: str) -> DataFrame:
     """Head before and after each row of a replace/void chain, ordered by arrival within ``series``.
 
     A row voids the head (``is_void``) when ``ends`` holds and the series has
     a head before it; otherwise it is a statement with ID ``own_id``.
     ``p_head``, ``p_base`` and ``p_voids`` carry the stored head, the last
     non-void statement behind it and the number of voids since, or nulls.
-
-    Ordinary series are a window each.  Series with more than ``hot_rows``
-    rows (at most rows / hot_rows of them, so their keys are broadcast) are
-    cut into range partitions and computed by a segmented scan, so that no
-    task holds a whole hot series.
+    A series is one window: the versions of one entity or one relationship.
     """
-    hot_rows = HOT_SERIES_ROWS if hot_rows is None else hot_rows
-    sizes = df.groupBy(series).agg(F.count(F.lit(1)).alias("_size"))
-    hot = F.broadcast(sizes.where(F.col("_size") > hot_rows).select(series))
-    normal = _chain_window(df.join(hot, series, "left_anti"), series, ends, own_id, role)
-    segmented = _chain_segmented(df.join(hot, series, "left_semi"), series, ends, own_id, role)
-    return normal.unionByName(segmented)
-
-
-def _chain_window(df: DataFrame, series: str, ends: Column, own_id: Column, role: str) -> DataFrame:
     w = Window.partitionBy(series).orderBy("arrival")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_idx", F.row_number().over(w))
@@ -248,51 +235,6 @@ def _chain_window(df: DataFrame, series: str, ends: Column, own_id: Column, role
     return df.withColumn("is_last", F.col("_idx") == F.col("_n")).drop("_idx", "_own", "_last_live", "_n")
 
 
-def _chain_segmented(df: DataFrame, series: str, ends: Column, own_id: Column, role: str) -> DataFrame:
-    """The chain of :func:`_chain_window` for hot series, without a window over a whole series.
-
-    Rows are range-partitioned on (series, arrival), so a hot series is cut
-    into consecutive chunks, one per partition.  Each chunk is numbered and
-    scanned locally; what a chunk needs from the chunks before it (rows
-    before, the last statement ID, the index of the last non-void row) comes
-    from one summary row per chunk, scanned per series over those few rows.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    x = df.repartitionByRange(n, series, "arrival").withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", series).orderBy("arrival")
-    upto = local.rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(series).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_lidx", F.row_number().over(local))
-    chunks = x.groupBy(series, "_pid").agg(F.count(F.lit(1)).alias("_n")).select(
-        series, "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry_n"),
-        F.sum("_n").over(Window.partitionBy(series)).alias("_total"))
-    x = x.join(chunks, [series, "_pid"]).withColumn("_idx", F.col("_carry_n") + F.col("_lidx"))
-    x = x.withColumn("is_void", ends & ((F.col("_idx") > 1) | F.col("p_head").isNotNull()))
-    x = x.withColumn("_own", F.when(~F.col("is_void"), own_id))
-    live = x.groupBy(series, "_pid").agg(
-        F.max(F.when(~F.col("is_void"), F.col("_idx"))).alias("_c_last_live"),
-        F.max_by("_own", F.when(F.col("_own").isNotNull(), F.col("arrival"))).alias("_c_base")).select(
-        series, "_pid", F.max("_c_last_live").over(earlier).alias("_carry_last_live"),
-        F.last("_c_base", ignorenulls=True).over(earlier).alias("_carry_base"))
-    x = x.join(live, [series, "_pid"])
-    last_live = F.coalesce(F.max(F.when(~F.col("is_void"), F.col("_idx"))).over(upto), F.col("_carry_last_live"))
-    x = x.withColumn("_last_live", last_live)
-    x = x.withColumn("base_id", F.coalesce(F.last("_own", ignorenulls=True).over(upto), F.col("_carry_base"),
-                                           F.col("p_base")))
-    prior_voids = F.coalesce(F.col("p_voids"), F.lit(0))
-    x = x.withColumn("voids", F.when(F.col("_last_live").isNull(), prior_voids + F.col("_idx"))
-                     .otherwise(F.col("_idx") - F.col("_last_live")).cast("int"))
-    x = x.withColumn("head_after", ids.repeated_void_id("base_id", "voids", role))
-    prev_voids = F.when(F.col("_carry_last_live").isNull(), prior_voids + F.col("_carry_n")) \
-        .otherwise(F.col("_carry_n") - F.col("_carry_last_live")).cast("int")
-    prev_head = F.when(F.col("_carry_n") > 0, ids.repeated_void_id(
-        F.coalesce(F.col("_carry_base"), F.col("p_base")), prev_voids, role)).otherwise(F.col("p_head"))
-    x = x.withColumn("head_before", F.coalesce(F.lag("head_after").over(local), prev_head))
-    x = x.withColumn("is_last", F.col("_idx") == F.col("_total"))
-    return x.drop("_pid", "_lidx", "_carry_n", "_total", "_idx", "_own", "_carry_last_live", "_carry_base",
-                  "_last_live")
-
-
 def _with_prior(df: DataFrame, prior: DataFrame | None, on: str) -> DataFrame:
     if prior is None:
         null = F.lit(None).cast("string")

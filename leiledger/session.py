@@ -61,3 +61,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/leiledger/{job}/{uuid.uuid4().hex}"
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to a table folder that matches ``path`` has ever finished; storage errors are raised."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker))

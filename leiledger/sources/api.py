@@ -17,19 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.session import new_output_dir
+from leiledger.sources.messages import json_value_kind
 from leiledger.sources.tables import read_table
 
 
 def page_records(body="body") -> Column:
     """The record objects of a page body as JSON texts; null when the body is not JSON."""
     b = F.col(body) if isinstance(body, str) else body
-    is_obj = F.json_object_keys(b).isNotNull() & F.rtrim(b).endswith("}")
+    kind = json_value_kind(b)
     as_array = F.from_json(b, "array<string>")
     data = F.get_json_object(b, "$.data")
     data_array = F.from_json(data, "array<string>")
     data_object = F.when(F.json_object_keys(data).isNotNull(), F.array(data))
-    return (F.when(is_obj, F.coalesce(data_array, data_object, F.array().cast("array<string>")))
-            .when(F.rtrim(b).endswith("]"), as_array))
+    return (F.when(kind == "OBJECT", F.coalesce(data_array, data_object, F.array().cast("array<string>")))
+            .when(kind == "ARRAY", as_array))
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

@@ -41,10 +41,21 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def json_value_kind(text: Column) -> Column:
+    """``OBJECT`` or ``ARRAY`` for a text that is one such JSON value, ``OTHER`` for anything else.
+
+    The text is parsed as the only element of a list, so that what follows a
+    complete value makes it invalid or a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    shape = F.regexp_extract(F.schema_of_variant(parsed), "^ARRAY<(OBJECT|ARRAY)<", 1)
+    return F.when(alone & (shape != ""), shape).otherwise(F.lit("OTHER"))
+
+
 def is_json_object(payload="payload") -> Column:
-    """True when the text is one complete JSON object (nothing after its closing brace)."""
-    p = _c(payload)
-    return F.coalesce(F.json_object_keys(p).isNotNull() & F.rtrim(p).endswith("}"), F.lit(False))
+    """True when the text is one complete JSON object, white space around it aside."""
+    return json_value_kind(_c(payload)) == "OBJECT"
 
 
 def _present(payload: Column, key: str) -> Column:

@@ -121,7 +121,8 @@ def catchup_files(spark: SparkSession, data_dir: str, since: dt.datetime | None
             .select(F.max(F.unix_seconds("ended_at"))).scalar()
         plan = latest.join(last_loaded(spark, data_dir), "feed", "left") \
             .withColumn("since_s", F.coalesce(F.col("since_s"), F.lit(last_run_s).cast("long")))
-    steps = F.floor((F.unix_seconds("latest") - F.col("since_s")) / F.lit(8 * 3600)).cast("int")
+    # A begun step counts: its publication came after the last load.
+    steps = F.ceil((F.unix_seconds("latest") - F.col("since_s")) / F.lit(8 * 3600)).cast("int")
     plan = plan.select("feed", "latest", F.greatest(steps, F.lit(0)).alias("steps"))
     plan = plan.select("*", (F.col("steps") / 93).cast("int").alias("months"))
     plan = plan.withColumn("rest", F.col("steps") - F.col("months") * 93)
@@ -153,9 +154,20 @@ def catchup_files(spark: SparkSession, data_dir: str, since: dt.datetime | None
                        ["feed", "file_kind", "published_at"], "left")
 
 
+def complete_catchup(wanted: DataFrame) -> DataFrame:
+    """``wanted`` itself if every publication is in the catalogue; it has a row per publication in the gap."""
+    missing = wanted.where(F.col("file_id").isNull()).orderBy("feed", "published_at").collect()
+    if missing:
+        raise LookupError("catch-up lacks " + ", ".join(f"{r.feed} {r.file_kind} {r.published_at}" for r in missing))
+    return wanted
+
+
 def catchup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record rows of the catch-up deltas of all three feeds, with their file's kind and time."""
-    chosen = catchup_files(spark, data_dir).where(F.col("file_id").isNotNull())
+    """Record rows of the catch-up deltas of all three feeds, with their file's kind and time.
+
+    Fails with the list of wanted publications that the catalogue lacks.
+    """
+    chosen = complete_catchup(catchup_files(spark, data_dir))
     parts = []
     for feed in RECORD_TABLES:
         recs = read_table(spark, data_dir, RECORD_TABLES[feed]).select("file_id", "position")

@@ -19,6 +19,7 @@ from leiledger.plans.ingest import keyed_records
 from leiledger.plans import transform as tr
 from leiledger.schemas import FEED_RANK, FILE_KIND_RANK, FEEDS
 from leiledger.sinks.outputs import fan_out
+from leiledger.session import is_written
 from leiledger.sources.messages import decode_records
 from leiledger.sources.tables import rank_of
 
@@ -54,10 +55,9 @@ def _catalogue_ranks(files: DataFrame) -> DataFrame:
 
 
 def _latest_marker(spark: SparkSession, path: str, before: int) -> int | None:
-    try:
-        marks = spark.read.parquet(path)
-    except Exception:
+    if not is_written(spark, path):
         return None
+    marks = spark.read.parquet(path)
     return marks.where(F.col("batch_id") < before).select(F.max("batch_id")).first()[0]
 
 
@@ -68,10 +68,9 @@ def stored_keys(spark: SparkSession, root: str, before: int) -> DataFrame | None
     it, so a batch reads a compacted table and a short tail, not every batch.
     """
     snap = _latest_marker(spark, f"{root}/stored_snapshots", before)
-    try:
-        tail = spark.read.parquet(f"{root}/stored").where(F.col("batch_id") < before)
-    except Exception:
+    if not is_written(spark, f"{root}/stored/batch_id=*/feed=*"):
         return None
+    tail = spark.read.parquet(f"{root}/stored").where(F.col("batch_id") < before)
     if snap is not None:
         tail = tail.where(F.col("batch_id") > snap)
     keys = tail.select("feed", "dedup_key", F.col("arrival").alias("stored_arrival"))

@@ -69,6 +69,24 @@ def test_catchup_mix(spark, sf_dir, days, hours, want):
     assert got == want
 
 
+def test_catchup_takes_the_publication_after_an_odd_load_time(spark, sf_dir):
+    import datetime as dt
+
+    from leiledger.sources import publications as pubs
+    since = dt.datetime(2023, 11, 30, 3, tzinfo=dt.timezone.utc)
+    rows = pubs.catchup_files(spark, sf_dir, since).where("feed = 'lei'").collect()
+    hours = sum({"LastDay": 24, "IntraDay": 8}[r.file_kind] for r in rows)
+    assert hours == 24  # the publications of 30 November 08:00 and 16:00, and of 1 December 00:00
+
+
+def test_catchup_names_missing_publications(spark, sf_dir):
+    from leiledger.sources import publications as pubs
+    wanted = pubs.catchup_files(spark, sf_dir)
+    assert pubs.complete_catchup(wanted) is wanted
+    with pytest.raises(LookupError, match="lei"):
+        pubs.complete_catchup(wanted.withColumn("file_id", F.when(F.col("feed") != "lei", F.col("file_id"))))
+
+
 def test_ingest_counts_are_observed(spark, sf_dir):
     out, run = ingest.run_ingest(spark, sf_dir, ingest.full_files(spark, sf_dir))
     counts = {r.feed: r for r in spark.read.parquet(run.counts).collect()}

@@ -111,3 +111,12 @@ def test_strict_schema_filter_quarantines(spark, sf_dir):
     counts = {r.verdict: r["count"] for r in out.groupBy("verdict").count().collect()}
     assert counts.get("ok", 0) > 0 and sum(counts.values()) == out.select("seq").distinct().count()
     assert out.where(F.col("verdict").isNull()).count() == 0
+
+
+def test_only_one_whole_object_counts_as_json(spark):
+    from leiledger.sources.messages import is_json_object
+    texts = {'{"a": 1}': True, '{"a": 1}\n': True, ' {"a": {}} ': True, "{}": True, '{"a": 1} {"b": 2}': False,
+             '{"a": 1} }': False, '{"a": 1}, {"b": 2}': False, '{"a": 1}, null': False, "[{}]": False, '{"a": 1': False, "": False}
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "payload string")
+    got = {r.payload: r.ok for r in df.select("payload", is_json_object("payload").alias("ok")).collect()}
+    assert got == {**texts, None: False}

@@ -136,11 +136,8 @@ def _chain_of(out, final):
     return ids
 
 
-@pytest.mark.parametrize("seed,hot_rows", [(1, None), (2, None), (3, None), (3, 0), (4, 2)])
-def test_transform_matches_sequential_model(spark, sf_dir, seed, hot_rows, monkeypatch):
-    # hot_rows 0 sends every series through the segmented scan, 2 splits the series between both ways.
-    if hot_rows is not None:
-        monkeypatch.setattr(tr, "HOT_SERIES_ROWS", hot_rows)
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_transform_matches_sequential_model(spark, sf_dir, seed):
     files, events = _events(seed)
     folder = tempfile.mkdtemp(prefix="model-")
     try:
@@ -172,18 +169,24 @@ def test_transform_matches_sequential_model(spark, sf_dir, seed, hot_rows, monke
         shutil.rmtree(folder, ignore_errors=True)
 
 
-def test_segmented_chain_equals_window_chain(spark):
+def test_long_series_equals_sequential_chain(spark):
+    """A long series, many voids in a row and stored heads, against one pass in order."""
     rnd = random.Random(7)
-    rows = []
-    for series, prior in (("S1", None), ("S2", ("h0", "b0", 2)), ("S3", None)):
-        for i in range(300 if series == "S1" else 40):
-            ends = rnd.random() < 0.4
+    rows, want = [], {}
+    for series, prior, size in (("S1", None, 3_000), ("S2", (sid(sid("b0", "voided"), "voided"), "b0", 2), 40), ("S3", None, 40)):
+        head = prior and prior[0]
+        for i in range(size):
+            ends = rnd.random() < 0.4 or 1_000 <= i < 1_040
             arrival = (dt.datetime(2023, 9, 1) + dt.timedelta(minutes=i), 0, 0, 0, i)
-            rows.append((series, arrival, ends, f"{series}-{i}", *(prior or (None, None, None))))
+            own = f"{series}-{i}"
+            rows.append((series, arrival, ends, own, *(prior or (None, None, None))))
+            after = sid(head, "voided") if ends and head else own
+            want[series, i] = (bool(ends and head), head, after, i == size - 1)
+            head = after
+    rnd.shuffle(rows)
     df = spark.createDataFrame(rows, "s string, arrival struct<published_at:timestamp,feed_rank:int,"
                                      "kind_rank:int,file_id:bigint,position:bigint>, ends boolean, own string, "
                                      "p_head string, p_base string, p_voids int")
-    cols = ["s", "arrival", "is_void", "base_id", "voids", "head_after", "head_before", "is_last"]
-    window = tr._chain_window(df, "s", F.col("ends"), F.col("own"), "voided").select(*cols)
-    segmented = tr._chain_segmented(df, "s", F.col("ends"), F.col("own"), "voided").select(*cols)
-    assert segmented.exceptAll(window).count() == 0 and window.exceptAll(segmented).count() == 0
+    got = tr._chain(df, "s", F.col("ends"), F.col("own"), "voided").select(
+        "s", "arrival.position", "is_void", "head_before", "head_after", "is_last").collect()
+    assert {(r.s, r.position): tuple(r)[2:] for r in got} == want and len(got) == len(want)
