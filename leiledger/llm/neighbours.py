@@ -143,7 +143,10 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
 
     def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values("code", kind="stable")
-        code, ids, vectors = found["code"].to_numpy(), found["vec_id"].to_numpy(), found["vector"].to_numpy()
+        code, ids = found["code"].to_numpy(), found["vec_id"].to_numpy()
+        # Shorter vectors are filled up; a query's codes only lead to vectors of its own length.
+        width = found["vector"].map(len).max()
+        vectors = np.stack([v if len(v) == width else np.pad(v, (0, width - len(v))) for v in found["vector"]])
         out = []
         for query, vector, codes in zip(asked["query_id"], asked["vector"], asked["codes"]):
             low, high = np.searchsorted(code, codes, "left"), np.searchsorted(code, codes, "right")
@@ -151,7 +154,7 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
             at = at[np.unique(ids[at], return_index=True)[1]]
             at = at[ids[at] != query]
             if len(at):
-                apart = np.sqrt(((np.stack(vectors[at]) - vector) ** 2).sum(axis=1))
+                apart = np.sqrt(((vectors[at, :len(vector)] - vector) ** 2).sum(axis=1))
                 best = np.lexsort((ids[at], apart))[:count]
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": apart[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
