@@ -185,6 +185,36 @@ def all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.log_view(log.where(~F.col("is_void") & (F.col("phase") == 0)))
 
 
+def dangling_ends(log: DataFrame) -> DataFrame:
+    """(edge_id, endpoint, named_id, problem) for each end of a live edge that names no current statement.
+
+    An edge is live if it is no void and nothing replaces or voids it.  One row per
+    statement ID says whether the log holds it and what became of it; edges meet those
+    rows by ID, so the many edges of one parent are split like any skewed join.
+    """
+    known = log.select("statement_id", F.lit(True).alias("written"), F.col("is_void").alias("voided"),
+                       F.lit(False).alias("replaced"))
+    superseded = log.where(F.col("replaces").isNotNull()).select(
+        F.col("replaces").alias("statement_id"), F.lit(False).alias("written"), F.col("is_void").alias("voided"),
+        F.lit(True).alias("replaced"))
+    fate = known.unionByName(superseded).groupBy("statement_id").agg(
+        *[F.max(c).alias(c) for c in ("written", "voided", "replaced")])
+    edges = log.where((F.col("statement_type") == OOC) & ~F.col("is_void")) \
+        .join(fate.where("replaced").select("statement_id"), "statement_id", "left_anti")
+    ends = edges.select(F.col("statement_id").alias("edge_id"), F.inline(F.array(
+        F.struct(F.lit("subject").alias("endpoint"), F.col("subject_id").alias("named_id")),
+        F.struct(F.lit("party").alias("endpoint"), F.col("party_id").alias("named_id")))))
+    named = ends.join(fate.withColumnRenamed("statement_id", "named_id"), "named_id", "left")
+    problem = (F.when(~F.coalesce("written", F.lit(False)), F.lit("missing"))
+               .when(F.col("voided"), F.lit("voided")).when(F.col("replaced"), F.lit("replaced")))
+    return named.select("edge_id", "endpoint", "named_id", problem.alias("problem")).where("problem IS NOT NULL")
+
+
+def endpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ends of live ownership edges that name a missing, voided or replaced statement."""
+    return dangling_ends(log_of(spark, data_dir))
+
+
 TABLE_OF_TYPE = {"entityStatement": "entity", "personStatement": "person", OOC: "ownership"}
 
 

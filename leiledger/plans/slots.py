@@ -112,7 +112,7 @@ def fold_rows(events: list[dict], run_date: str) -> list[dict]:
                 slot = {"ooc_id": edge_void, "other_id": party_void, "reason": reason,
                         "reference": ev["reference"], "entity_type": ev["party_statement_type"]}
             continue
-        party = sid(ev["version_key"], "entityStatement")
+        party = sid(ev["version_key"], ev["party_statement_type"])
         edge = sid(ev["version_key"], OOC)
         rule, link = 12, None
         if slot is not None and slot["reason"] is not None and slot["reason"] != reason:

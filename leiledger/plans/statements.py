@@ -39,6 +39,11 @@ def party_type(family: Column) -> Column:
         .when(family.isNotNull(), F.lit("unknownEntity"))
 
 
+def party_statement_type(family: Column) -> Column:
+    """Statement type of an exception's placeholder party, which its ID hashes too."""
+    return F.when(family.isin(*PERSON_FAMILIES), F.lit("personStatement")).otherwise(F.lit("entityStatement"))
+
+
 ENTITY_FIELDS = ["LEI", "Entity.LegalName", "Entity.LegalJurisdiction", "Entity.EntityCreationDate",
                  "Entity.RegistrationAuthority.RegistrationAuthorityID",
                  "Entity.RegistrationAuthority.RegistrationAuthorityEntityID", "Registration.LastUpdateDate"]
@@ -173,7 +178,7 @@ def exception_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     df = exception_versions(spark, data_dir)
     family = reason_family()
     return df.select(
-        ids.statement_id("version_key", "entityStatement").alias("statement_id"), "version_key",
+        ids.statement_id("version_key", party_statement_type(family)).alias("statement_id"), "version_key",
         party_type(family).alias("party_type"), family.alias("family"),
         dates.first10("ContentDate").alias("statement_date"), "has_reference")
 
@@ -195,12 +200,14 @@ WITH x AS (
          r.ExceptionReference IS NOT NULL AS has_reference,
          {_family_case('r.ExceptionReason')} AS family
   FROM repex_records r LEFT JOIN register_files f USING (file_id)),
-v AS (SELECT * FROM x WHERE version_key IS NOT NULL AND family IS NOT NULL
+v AS (SELECT *, CASE WHEN family IN ('NATURAL_PERSONS', 'NO_KNOWN_PERSON') THEN 'personStatement'
+                     ELSE 'entityStatement' END AS party_statement
+      FROM x WHERE version_key IS NOT NULL AND family IS NOT NULL
       AND ExceptionCategory IN ({_categories()}))
 """
 
 EXCEPTION_PARTIES_SQL = EXCEPTION_VERSIONS_SQL + f"""
-SELECT {sid_sql("version_key || '-entityStatement'")} AS statement_id, version_key,
+SELECT {sid_sql("version_key || '-' || party_statement")} AS statement_id, version_key,
        CASE WHEN family IN ('NATURAL_PERSONS', 'NO_KNOWN_PERSON') THEN 'unknownPerson'
             ELSE 'unknownEntity' END AS party_type,
        family, substr(ContentDate, 1, 10) AS statement_date, has_reference
@@ -214,7 +221,7 @@ def exception_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     person = reason_family().isin(*PERSON_FAMILIES)
     return df.select(
         ids.statement_id("version_key", OOC).alias("statement_id"), "version_key",
-        ids.statement_id("version_key", "entityStatement").alias("party_id"),
+        ids.statement_id("version_key", party_statement_type(reason_family())).alias("party_id"),
         F.when(person, F.lit("describedByPersonStatement"))
         .otherwise(F.lit("describedByEntityStatement")).alias("party_field"),
         mapping.exception_interest_level().alias("interest_level"),
@@ -224,7 +231,7 @@ def exception_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXCEPTION_EDGES_SQL = EXCEPTION_VERSIONS_SQL + f"""
 SELECT {sid_sql("version_key || '-ownershipOrControlStatement'")} AS statement_id, version_key,
-       {sid_sql("version_key || '-entityStatement'")} AS party_id,
+       {sid_sql("version_key || '-' || party_statement")} AS party_id,
        CASE WHEN family IN ('NATURAL_PERSONS', 'NO_KNOWN_PERSON') THEN 'describedByPersonStatement'
             ELSE 'describedByEntityStatement' END AS party_field,
        CASE ExceptionCategory WHEN 'ULTIMATE_ACCOUNTING_CONSOLIDATION_PARENT' THEN 'indirect'
@@ -248,21 +255,18 @@ def exception_statements(spark: SparkSession, data_dir: str) -> DataFrame:
                                F.lit("unknown_code").alias("rule")) \
         .write.parquet(f"{new_output_dir(spark, 'exception_statements')}/quarantine")
     df = exception_versions(spark, data_dir)
-    person = reason_family().isin(*PERSON_FAMILIES)
+    party = party_statement_type(reason_family())
     pair = F.array(
-        F.struct(F.lit(0).alias("ordinal"),
-                 ids.statement_id("version_key", "entityStatement").alias("statement_id"),
-                 F.when(person, F.lit("personStatement")).otherwise(F.lit("entityStatement"))
-                 .alias("statement_type")),
+        F.struct(F.lit(0).alias("ordinal"), ids.statement_id("version_key", party).alias("statement_id"),
+                 party.alias("statement_type")),
         F.struct(F.lit(1).alias("ordinal"), ids.statement_id("version_key", OOC).alias("statement_id"),
                  F.lit(OOC).alias("statement_type")))
     return df.select("version_key", F.inline(pair))
 
 
 EXCEPTION_STATEMENTS_SQL = EXCEPTION_VERSIONS_SQL + f"""
-SELECT version_key, 0 AS ordinal, {sid_sql("version_key || '-entityStatement'")} AS statement_id,
-       CASE WHEN family IN ('NATURAL_PERSONS', 'NO_KNOWN_PERSON') THEN 'personStatement'
-            ELSE 'entityStatement' END AS statement_type
+SELECT version_key, 0 AS ordinal, {sid_sql("version_key || '-' || party_statement")} AS statement_id,
+       party_statement AS statement_type
 FROM v
 UNION ALL
 SELECT version_key, 1, {sid_sql("version_key || '-ownershipOrControlStatement'")},

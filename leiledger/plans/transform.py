@@ -43,7 +43,7 @@ from leiledger.operators.validate import with_rule
 from leiledger.plans.ingest import keyed_records
 from leiledger.plans.record_views import jurisdiction_name
 from leiledger.plans.slots import EMISSION_SCHEMA, slot_folder
-from leiledger.plans.statements import reason_family
+from leiledger.plans.statements import party_statement_type, reason_family
 from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
 from leiledger.session import is_written
 from leiledger.sources.tables import publications, read_table
@@ -377,8 +377,7 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
         ids.exception_slot().alias("slot_key"), F.lit("repex").alias("kind"), *_arrival_flat(),
         F.col("dedup_key").alias("record_key"), "version_key", F.col("ExceptionReason").alias("reason"),
         F.col("ExceptionReference").alias("reference"), "deleted_at",
-        F.when(family.isin(*PERSON_FAMILIES), F.lit("personStatement")).otherwise(F.lit("entityStatement"))
-        .alias("party_statement_type"), F.lit(None).cast("string").alias("state"))
+        party_statement_type(family).alias("party_statement_type"), F.lit(None).cast("string").alias("state"))
     r = rr.select(F.concat(F.col("Relationship.StartNode.NodeID"), F.lit("_"),
                            mapping.parent_category()).alias("slot_key"),
                   F.lit("rr").alias("kind"), *_arrival_flat(), F.col("dedup_key").alias("record_key")) \
@@ -448,7 +447,7 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
 
 def _party_of_edge() -> Column:
     """The placeholder party of an exception edge: the party statement of the same version."""
-    return ids.statement_id(F.col("_version_key"), "entityStatement")
+    return ids.statement_id(F.col("_version_key"), party_statement_type(F.col("family")))
 
 
 # ---------------------------------------------------------------- re-issue
