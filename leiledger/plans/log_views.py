@@ -37,8 +37,7 @@ def ledger_for(spark: SparkSession, data_dir: str, pub: Publication = Publicatio
 
 def log_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements of recorded runs; a run that did not finish is not part of the log."""
-    ledger = ledger_for(spark, data_dir)
-    return tr.recorded_statements(spark, ledger)
+    return tr.recorded(spark, ledger_for(spark, data_dir))
 
 
 def state_of(spark: SparkSession, data_dir: str, before: int = 1 << 30) -> tr.RunState:
@@ -172,9 +171,8 @@ def exception_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_entity_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Endpoint LEIs of the second run's records with the entity statement ID they resolve to."""
-    parts = _second_run_parts(spark, data_dir)
-    r = parts["resolved"]
+    """Endpoint LEIs of every run's records with the entity statement ID they resolve to at their arrival."""
+    r = tr.recorded(spark, ledger_for(spark, data_dir), "resolved")
     return r.select(F.substring("lookup_id", 1, 1).alias("end"), F.expr("substring(lookup_id, 3)").alias("record_key"),
                     "lei", "resolved_id")
 

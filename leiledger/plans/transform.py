@@ -10,16 +10,15 @@ state that earlier committed runs left:
    after each row is the last statement ID hashed once per void since
    (``repeated_void_id``), which needs only running window aggregates.
 3. Endpoints: each relationship and exception resolves its LEIs to the entity
-   head at its arrival (an as-of join written as an equi-join on the LEI with
-   an arrival filter, then ``max_by``), else to the stored head, else to the
-   ID of the bare LEI.
+   head at its arrival (an as-of join written as an equi-join with the LEI's
+   heads of the run), else to the stored head, else to the ID of the bare LEI.
 4. Relationships: per (start, end, type) series, the same replace/void chain.
 5. Exceptions: per (LEI, category) slot, the sequential slot timeline with the
    child's consolidation relationships (module ``slots``).
 6. Re-issue: live edges whose tracked endpoint was an entity head replaced or
    voided in this run get new endpoints, a new ID and a link to the old edge.
-7. Commit: statements, changed heads, changed slots and processed record keys
-   are written below ``{root}/<table>/run_id=N`` and the run is recorded in
+7. Commit: statements, changed heads, changed slots, processed record keys,
+   resolved endpoints and rejected records are written below ``{root}/<table>/run_id=N`` and the run is recorded in
    ``{root}/runs`` last.  Readers take only recorded runs, so a run that
    failed before its record is invisible and a retry rewrites it whole.
 
@@ -31,6 +30,7 @@ execution can split, not by a window over the parent.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,10 +101,10 @@ def _committed(spark: SparkSession, ledger: Ledger, before: int) -> DataFrame |
     return runs.where(F.col("run_id") < before).select("run_id").distinct()
 
 
-def recorded_statements(spark: SparkSession, ledger: Ledger) -> DataFrame:
-    """Statements of the runs that were recorded as finished."""
+def recorded(spark: SparkSession, ledger: Ledger, name: str = "statements") -> DataFrame:
+    """Rows of one table that runs recorded as finished have written."""
     runs = spark.read.parquet(ledger.runs).select("run_id").distinct()
-    return spark.read.parquet(ledger.table("statements")).join(runs, "run_id", "left_semi")
+    return spark.read.parquet(ledger.table(name)).join(runs, "run_id", "left_semi")
 
 
 def _latest_snapshot(spark: SparkSession, ledger: Ledger, before: int) -> int | None:
@@ -296,15 +296,15 @@ def head_moves(entity_events: DataFrame) -> DataFrame:
 def resolve_endpoints(lookups: DataFrame, entity_events: DataFrame, state: RunState) -> DataFrame:
     """As-of join: ``lookup_id, lei, arrival`` → the entity head at that arrival.
 
-    In-run heads come from an equi-join on the LEI filtered to earlier
-    arrivals and reduced with ``max_by``; a LEI unchanged in the run takes its
+    An LEI's heads of the run are gathered into one array (an entity's own
+    versions), so each lookup stays one row through the joins, also for a parent
+    with many versions and many children.  An LEI unchanged in the run takes its
     stored head; an unknown LEI the ID of the bare LEI.
     """
-    ev = entity_events.select(F.col("LEI").alias("lei"), F.col("arrival").alias("e_arrival"),
-                              F.col("head_after").alias("e_head"))
-    in_run = lookups.join(ev, "lei").where(F.col("e_arrival") < F.col("arrival")) \
-        .groupBy("lookup_id").agg(F.max_by("e_head", "e_arrival").alias("run_head"))
-    out = lookups.join(in_run, "lookup_id", "left")
+    heads = entity_events.groupBy(F.col("LEI").alias("lei")).agg(
+        F.collect_list(F.struct("arrival", "head_after")).alias("heads"))
+    before = F.array_max(F.filter("heads", lambda h: h["arrival"] < F.col("arrival")))
+    out = lookups.join(heads, "lei", "left").select("lookup_id", "lei", before["head_after"].alias("run_head"))
     prior = _prior_heads(state, "lei")
     if prior is not None:
         out = out.join(prior.select(F.col("series_key").alias("lei"), "p_head"), "lei", "left")
@@ -557,10 +557,17 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     stmt_cols = [c for c in LOG_COLUMNS if c != "run_id"]
     statements = (ent_stmts.select(*stmt_cols).unionByName(rr_stmts.select(*stmt_cols))
                   .unionByName(ex_stmts.select(*stmt_cols)).unionByName(re_stmts.select(*stmt_cols)))
-    records = ch["lei"].select("feed", "dedup_key").unionByName(ch["rr"].select("feed", "dedup_key")) \
-        .unionByName(ch["repex"].select("feed", "dedup_key"))
+    records = reduce(DataFrame.unionByName, [df.select("feed", "dedup_key", "version_key") for df in ch.values()])
     return {"statements": statements, "heads": heads, "slots": new_slots, "records": records,
-            "resolved": resolved, "moves": moves, "live_edges": live}
+            "resolved": resolved, "moves": moves, "live_edges": live, "quarantine": rejected(keyed)}
+
+
+def rejected(keyed: dict[str, DataFrame]) -> DataFrame:
+    """Records that take no part in a run, with the validation rule that they break."""
+    return reduce(DataFrame.unionByName, [
+        df.where(F.col("quarantine_rule").isNotNull() | F.col("dedup_key").isNull()).select(
+            "feed", "file_id", "position", F.coalesce("quarantine_rule", F.lit("no_key")).alias("rule"))
+        for df in keyed.values()])
 
 
 def run_transform(spark: SparkSession, data_dir: str, files: DataFrame, ledger: Ledger, run_id: int,
@@ -581,7 +588,7 @@ def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame],
     """
     state = load_state(spark, ledger, run_id)
     parts = plan_run(spark, data_dir, keyed, state, pub)
-    for name in ("records", "slots", "heads", "statements"):
+    for name in ("quarantine", "resolved", "records", "slots", "heads", "statements"):
         parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}")
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \
         .write.mode("append").parquet(ledger.runs)
