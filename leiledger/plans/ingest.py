@@ -96,7 +96,9 @@ def run_ingest(spark: SparkSession, data_dir: str, files: DataFrame,
         written.select(*record_cols).write.mode("append").json(f"{run.published}/feed={feed}")
         results.append(written.select(*RESULT_COLUMNS))
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(stage, started, ended)], "stage_name string, started_at timestamp, ended_at timestamp") \
+    run_id = int(started.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    spark.createDataFrame([(run_id, stage, started, ended)],
+                          "run_id long, stage_name string, started_at timestamp, ended_at timestamp") \
         .write.mode("append").parquet(run.run_log)
     spark.createDataFrame(counts, "feed string, seen long, quarantined long, new long") \
         .write.mode("append").parquet(run.counts)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leiledger.functions import dates, ids, mapping
 from leiledger.functions.mapping import Publication
 from leiledger.schemas import OOC
+from leiledger.session import new_output_dir
 from leiledger.sources.tables import read_table
 
 # Shared SQL fragment: sid() over a column ``h`` holding md5 hex.
@@ -120,10 +121,18 @@ SELECT 'repex', file_id, position,
 
 
 def statement_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar date written in each entity version's LastUpdateDate, in its own offset."""
-    return read_table(spark, data_dir, "lei_records").select(
-        "file_id", "position",
+    """Calendar date written in each entity version's LastUpdateDate, in its own offset.
+
+    Versions without a valid date keep a null one and are also written to a
+    quarantine table, with the text found and the rule they break.
+    """
+    dated = read_table(spark, data_dir, "lei_records").select(
+        "file_id", "position", F.col("Registration.LastUpdateDate").alias("found"),
         dates.calendar_date("Registration.LastUpdateDate").alias("statement_date"))
+    dated.where(F.col("statement_date").isNull()) \
+        .select(F.lit("lei").alias("feed"), "file_id", "position", "found", F.lit("bad_timestamp").alias("rule")) \
+        .write.parquet(f"{new_output_dir(spark, 'statement_dates')}/quarantine")
+    return dated.select("file_id", "position", "statement_date")
 
 
 STATEMENT_DATES_SQL = """

@@ -61,7 +61,7 @@ def refresh(spark: SparkSession, data_dir: str, ledger: tr.Ledger, run_id: int,
     new.select("file_path", F.current_timestamp().alias("loaded_at")) \
         .write.mode("overwrite").parquet(f"{ledger.table('loaded_files')}/run_id={run_id}")
     spark.createDataFrame([(run_id, "refresh", started, dt.datetime.now(dt.timezone.utc))],
-                          "run_id int, stage_name string, started_at timestamp, ended_at timestamp") \
+                          "run_id long, stage_name string, started_at timestamp, ended_at timestamp") \
         .write.mode("append").parquet(ledger.table("run_log"))
     return statements
 

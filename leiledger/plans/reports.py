@@ -17,6 +17,7 @@ from leiledger.functions import ids
 from leiledger.operators.validate import quarantine_rule
 from leiledger.plans.sql_parts import ARRIVALS, rule_sql
 from leiledger.schemas import FEEDS
+from leiledger.session import is_written, new_output_dir
 from leiledger.sources.tables import RECORD_TABLES, feed_records, read_table
 
 
@@ -123,13 +124,24 @@ FROM arrivals a LEFT JOIN n USING (file_id) GROUP BY a.file_id, a.feed
 """
 
 
-def last_run(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+def log_finished(spark: SparkSession, runs: DataFrame, run_log: str) -> DataFrame:
+    """Append to the run log the finished runs of ``runs`` that it lacks; returns the whole log."""
+    done = runs.where(F.col("ended_at").isNotNull()).select("run_id", "stage_name", "started_at", "ended_at")
+    if is_written(spark, run_log):
+        known = spark.read.parquet(run_log).select(F.col("run_id").alias("_run"), F.col("stage_name").alias("_stage"))
+        done = done.join(known, (F.col("run_id") == F.col("_run")) & F.col("stage_name").eqNullSafe(F.col("_stage")),
+                         "left_anti")
+    done.write.mode("append").parquet(run_log)
+    return spark.read.parquet(run_log)
+
+
+def last_run(spark: SparkSession, data_dir: str, run_log: str | None = None) -> DataFrame:
     """The finished run with the greatest end time per stage, and over all stages (null stage).
 
-    Ties on the end time go to the greater run_id.
+    Finished runs are first appended to the run log, by default a new one, which
+    is then read.  Ties on the end time go to the greater run_id.
     """
-    runs = read_table(spark, data_dir, "stage_runs") if runs is None else runs
-    done = runs.where(F.col("ended_at").isNotNull())
+    done = log_finished(spark, read_table(spark, data_dir, "stage_runs"), run_log or new_output_dir(spark, "run_log"))
     best = F.max_by(F.struct("run_id", "started_at", "ended_at"), F.struct("ended_at", "run_id"))
     return done.rollup("stage_name").agg(best.alias("r")) \
         .select("stage_name", "r.run_id", "r.started_at", "r.ended_at")

@@ -177,10 +177,12 @@ def catchup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published files missing from the load ledger; they are then recorded as loaded.
+    """Published files missing from the load ledger; their records are read, then the files recorded as loaded.
 
-    The ledger update is written to a fresh folder below the shared folder, the
-    listing is read back from it, so a retry sees exactly the files recorded.
+    The listing is written first and read back, so that reading and recording
+    see the same files.  Records go to ``records/<table>`` and the ledger with
+    its new rows to ``file_ledger``, both in a fresh folder below the shared
+    one.  If reading fails, no file counts as loaded.
     """
     files = read_table(spark, data_dir, "register_files")
     ledger = read_table(spark, data_dir, "file_ledger")
@@ -189,8 +191,10 @@ def new_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "file_ledger")
     unread.write.parquet(f"{out}/listed")
     listed = spark.read.parquet(f"{out}/listed")
-    listed.select("file_path", F.current_timestamp().alias("loaded_at")) \
-        .write.parquet(f"{out}/ledger_added")
+    for feed, table in RECORD_TABLES.items():
+        records_of(spark, data_dir, feed, listed).write.parquet(f"{out}/records/{table}")
+    ledger.unionByName(listed.select("file_path", F.current_timestamp().alias("loaded_at"))) \
+        .write.parquet(f"{out}/file_ledger")
     return listed
 
 
