@@ -5,9 +5,11 @@ distinct words (containment).  Template words are put in one global order, rares
 in the corpus first.  A block can only match if it holds one of the template's
 few rarest words (prefix filter), enough template words (length filter) and, from
 the first shared word on, enough words left on both sides (positional filter);
-what remains is counted exactly.  Blocks are lines, long ones as overlapping runs
-of words, so that every notice lies whole in one block.  Short fixed phrases are
-found wherever their words stand next to each other.
+what remains is counted exactly.  Blocks are all runs of twice as many words as
+the longest template has, wherever lines break, so that a wrapped notice lies whole
+in one block.  Of the overlapping blocks that hold one notice, the last of the
+fullest is given.  Short fixed phrases are found wherever their words stand next to
+each other.
 
 Null and empty texts have no words and no matches; an empty corpus gives an
 empty result.
@@ -99,7 +101,7 @@ def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
         words = sorted({rank[w] for w in text.split()})
         need = int(np.ceil(containment * len(words) - 1e-9))
         templates.append((label, words, need, len(words) - need + 1))
-    step = max(len(t.split()) for _, t in notices)
+    size = 2 * max(len(t.split()) for _, t in notices)
     by_prefix: dict[int, list[int]] = {}
     for t, (_, words, _, prefix) in enumerate(templates):
         for w in words[:prefix]:
@@ -137,19 +139,24 @@ def license_matches(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
                     if (d := doc_of(w)) == doc_of(w + len(words) - 1):
                         named[d].append({"label": label, "word": w - int(first[d]), "containment": 1.0})
             at, number = lookup.find(hashes)
-            lines = np.union1d(bounds, np.flatnonzero(data == 10))
-            line_words = np.append(np.searchsorted(starts, lines), len(starts))
-            blocks = set()
-            for w in at[rare[number]].tolist():
-                line = int(np.searchsorted(line_words, w, "right")) - 1
-                begin, end = int(line_words[line]), int(line_words[line + 1])
-                k = (w - begin) // step
-                blocks.update((begin + i * step, min(end, begin + (i + 2) * step)) for i in (k - 1, k) if i >= 0)
-            for begin, end in sorted(blocks):
-                a, b = np.searchsorted(at, [begin, end])
+            numbers, begins = number.tolist(), set()
+            for i in np.flatnonzero(rare[number]).tolist():
+                w = int(at[i])
+                d = doc_of(w)
+                a, b = np.searchsorted(at, [max(int(first[d]), w - size + 1), min(int(first[d + 1]), w + size)])
+                if any(matches(sorted(set(numbers[a:b])))):
+                    begins.update(range(a, i + 1))
+            for i in sorted(begins):
+                begin = int(at[i])
                 d = doc_of(begin)
-                for label, share in matches(sorted(set(number[a:b].tolist()))):
-                    held[d].append({"label": label, "word": begin - int(first[d]), "containment": share})
+                b = np.searchsorted(at, min(int(first[d + 1]), begin + size))
+                for label, share in matches(sorted(set(numbers[i:b]))):
+                    block = {"label": label, "word": begin - int(first[d]), "containment": share}
+                    last = next((k for k in reversed(range(len(held[d]))) if held[d][k]["label"] == label), None)
+                    if last is None or held[d][last]["word"] + size <= block["word"]:
+                        held[d].append(block)
+                    elif held[d][last]["containment"] <= share:
+                        held[d][last] = block
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(np.diff(first)), pa.array(named, _FOUND), pa.array(held, _FOUND)],
                 ["doc_id", "n_words", "phrases", "blocks"])

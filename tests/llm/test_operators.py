@@ -82,6 +82,17 @@ def test_license_phrases_and_notices(table):
     assert not got[13].phrases and not got[13].blocks
 
 
+def test_wrapped_license_notices_are_found(table):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are\n# met:")
+    halves = mit.split("\n")
+    texts = [mit, prose(30, 70) + "\n" + bsd + "\n" + prose(31, 70), mit + "\n" + prose(32, 90) + "\n" + bsd, *halves]
+    got = {r.doc_id: [(b.label, b.word, b.containment) for b in r.blocks] for r in licenses.license_matches(table(texts)).collect()}
+    assert got == {0: [("mit", 0, 1.0)], 1: [("bsd", 70, 1.0)], 2: [("mit", 0, 1.0), ("bsd", 114, 1.0)], 3: [], 4: []}
+
+
 def test_piece_likelihood_sums_all_segmentations():
     pieces = [b" ", b"a", b"b", b" a", b"ab", b" ab", b"ba"]
     model = language.PieceModel(pieces, {"x": {i: i + 1 for i in range(7)}, "y": {0: 5, 1: 9}})
