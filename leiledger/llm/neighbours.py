@@ -5,7 +5,9 @@ and cuts every projection into slots of equal width; the slots name the bucket.
 Near vectors mostly share a bucket or fall just across a slot's border, so a query
 also visits the buckets around its own, likeliest first: crossing a near border
 costs little, and sets of crossings are tried in the order of their expected cost.
-Every vector found in any table is ranked by its exact distance.
+Every vector found in any table is ranked by its exact distance.  A query for which
+the tables hold too few vectors, as one far from all others, is compared with every
+vector instead, so each query gets as many neighbours as there are.
 
 The slot width follows the distances in a bounded sample; all vectors are indexed.
 Buckets are dealt to groups by hash, and groups that hold too many entries are
@@ -31,6 +33,8 @@ PROBES = 90
 SLOT = 0.7
 SAMPLE_ROWS = 500
 GROUP_ENTRIES = 16384
+#: Queries that are compared with a block of all vectors at a time.
+BLOCK_QUERIES = 1024
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -78,15 +82,19 @@ class SlotHashes:
         factors = rng.integers(-2**63, 2**63 - 1, (self.tables, self.directions), dtype=np.int64) | 1
         return np.floor(place), place - np.floor(place), factors
 
+    def _names(self, length: int) -> np.ndarray:
+        """A random number for every table, so that no code of one length or table means another's bucket."""
+        return np.random.default_rng((length, 1)).integers(-2**63, 2**63 - 1, self.tables)
+
     def buckets(self, x: np.ndarray) -> np.ndarray:
         """One code per vector and table."""
         slots, _, factors = self._slots(x)
-        return (slots.astype(np.int64) * factors).sum(axis=2) + np.arange(self.tables) + x.shape[1]
+        return (slots.astype(np.int64) * factors).sum(axis=2) + self._names(x.shape[1])
 
     def probes(self, x: np.ndarray) -> np.ndarray:
         """The codes that each vector's search visits, own buckets first."""
         slots, inside, factors = self._slots(x)
-        own = (slots.astype(np.int64) * factors).sum(axis=2) + np.arange(self.tables) + x.shape[1]
+        own = (slots.astype(np.int64) * factors).sum(axis=2) + self._names(x.shape[1])
         order = np.argsort(np.concatenate([inside, 1 - inside], axis=2), axis=2)
         steps = np.take_along_axis(np.broadcast_to(np.concatenate([-factors, factors], axis=1), order.shape), order, 2)
         around = [own + steps[:, :, list(borders)].sum(axis=2) for borders in self.borders]
@@ -111,13 +119,52 @@ def _by_length(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, n
                 yield part.iloc[at:at + 1024], np.stack(part["vector"].iloc[at:at + 1024])
 
 
+def _closest(query: int, vector: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> pd.DataFrame:
+    apart = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
+    best = np.lexsort((ids, apart))[:count]
+    return pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": apart[best]})
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+            .withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score"))
+
+
+def nearest_of_all(rows: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """What :func:`nearest` gives, by comparing each query with every row of its length, block by block."""
+    blocks = max(1, -(-rows.count() // GROUP_ENTRIES))
+    shares = max(1, -(-queries.count() // BLOCK_QUERIES))
+    dealt = lambda column, parts: F.pmod(F.xxhash64(column, "vector"), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    keys = [F.size("vector").alias("length"), "block", "share"]
+    table = rows.withColumn("block", dealt("vec_id", blocks)).withColumn("share", every(shares))
+    asked = (queries.withColumnRenamed("vec_id", "query_id").withColumn("share", dealt("query_id", shares))
+             .withColumn("block", every(blocks)))
+
+    def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if len(found) and len(asked):
+            ids, vectors = found["vec_id"].to_numpy(), np.stack(found["vector"])
+            for query, vector in zip(asked["query_id"], asked["vector"]):
+                other = ids != query
+                out.append(_closest(query, vector, ids[other], vectors[other], count))
+        return pd.concat(out[1:] or out)
+
+    return _best(table.select(*keys, "vec_id", "vector").groupBy("length", "block", "share")
+                 .cogroup(asked.select(*keys, "query_id", "vector").groupBy("length", "block", "share"))
+                 .applyInPandas(search, "query_id long, vec_id long, score double"), count)
+
+
 def nearest(rows: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
-    """(query_id, rank, vec_id, score): the nearest other rows found for each query, by Euclidean distance.
+    """(query_id, rank, vec_id, score): ``count`` near other rows for each query, or all if there are fewer.
 
-    Both tables have vec_id and vector, as :func:`usable` gives them.
+    They are ranked by Euclidean distance.  Both tables have vec_id and vector, as :func:`usable` gives them.
     """
     hashes = SlotHashes(slot_width(rows))
-    groups = max(1, -(-rows.count() * hashes.tables // GROUP_ENTRIES))
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    total = lengths.agg(F.sum("rows")).first()[0] or 0
+    groups = max(1, -(-total * hashes.tables // GROUP_ENTRIES))
 
     def entries(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, x in _by_length(frames):
@@ -154,17 +201,21 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
             at = at[np.unique(ids[at], return_index=True)[1]]
             at = at[ids[at] != query]
             if len(at):
-                apart = np.sqrt(((vectors[at, :len(vector)] - vector) ** 2).sum(axis=1))
-                best = np.lexsort((ids[at], apart))[:count]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": apart[best]}))
+                out.append(_closest(query, vector, ids[at], vectors[at, :len(vector)], count))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     found = (table.select("group", "part", "vec_id", "vector", "code").groupBy("group", "part")
              .cogroup(asked.select("group", "part", "query_id", "vector", "codes").groupBy("group", "part"))
              .applyInPandas(search, "query_id long, vec_id long, score double"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-            .withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score"))
+    found = _best(found, count).checkpoint()
+    # A query may count itself among the rows of its length; then all of those few rows are looked at once more.
+    short = (queries.withColumn("length", F.size("vector")).join(lengths, "length")
+             .join(found.groupBy(F.col("query_id").alias("vec_id")).agg(F.count(F.lit(1)).alias("found")), "vec_id", "left")
+             .where(F.coalesce("found", F.lit(0)) < F.least(F.lit(count), "rows")).select("vec_id", "vector").checkpoint())
+    if short.isEmpty():
+        return found
+    return (found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+            .unionByName(nearest_of_all(rows, short, count)))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

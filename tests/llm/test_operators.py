@@ -149,6 +149,21 @@ def test_neighbours_are_exactly_ranked_and_bad_vectors_left_out(spark):
     assert found >= 36
 
 
+def test_far_queries_and_small_tables_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 8))
+    x[:3] *= 1000
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(500 + i, v.tolist()) for i, v in enumerate(rng.normal(size=(6, 5)))]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = neighbours.nearest(table, table.where("vec_id < 3 or vec_id >= 500")).collect()
+    for q in range(3):
+        apart = np.linalg.norm(x - x[q], axis=1)
+        mine = sorted((r.rank, r.vec_id) for r in got if r.query_id == q)
+        assert mine == list(enumerate([i for i in np.argsort(apart) if i != q][:10], 1))
+    for q in range(500, 506):
+        assert {r.vec_id for r in got if r.query_id == q} == set(range(500, 506)) - {q}
+
+
 def test_tokens_of_sections_add_up(table):
     encoding, _ = token_counts.load_encoding(__import__("os").environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
     texts = ODD + ["a\n\n\n\nb c\n", "ünïcödé\nline"]
