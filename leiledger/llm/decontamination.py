@@ -56,7 +56,10 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """(item_id, words, seed, item_word): every seed of every benchmark item, with the item's word hashes."""
+    """(item, item_id, words, seed, item_word): every seed of every benchmark item, with the item's word hashes.
+
+    ``item`` tells items apart by ID and text, as IDs can be null or repeated.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_pieces(batches, limit=1 << 16):
             hashes, first = _word_hashes(data, bounds)
@@ -65,10 +68,14 @@ def item_seeds(items: DataFrame) -> DataFrame:
             row = np.searchsorted(first, at, "right") - 1
             words = _lists(hashes.view(np.int64), first)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(row)), words.take(pa.array(row)), pa.array(seeds.view(np.int64)),
-                 pa.array(at - first[row])], ["item_id", "words", "seed", "item_word"])
-    return items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "item_id long, words array<long>, seed long, item_word long")
+                [rows.column(0).take(pa.array(row)), rows.column(1).take(pa.array(row)), words.take(pa.array(row)),
+                 pa.array(seeds.view(np.int64)), pa.array(at - first[row])],
+                ["item", "item_id", "words", "seed", "item_word"])
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    # The ID's text keeps a null ID apart from every number.
+    key = F.xxhash64(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").alias("item")
+    return items.select(key, "item_id", "text").mapInArrow(
+        run, "item long, item_id long, words array<long>, seed long, item_word long")
 
 
 def candidate_regions(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -132,9 +139,9 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     regions = (candidate_regions(docs, hash_bitmap(seeds, "seed"))
                .withColumn("region", F.monotonically_increasing_id()).checkpoint())
     hits = regions.select("region", F.inline("hits"))
-    aligned = (hits.join(seeds.select("seed", "item_id", "item_word"), "seed")
-               .select("region", "item_id", (F.col("word") - F.col("item_word")).alias("shift")).distinct())
-    texts = seeds.groupBy("item_id").agg(F.first("words").alias("item_words"))
+    aligned = (hits.join(seeds.select("seed", "item", "item_word"), "seed")
+               .select("region", "item", (F.col("word") - F.col("item_word")).alias("shift")).distinct())
+    texts = seeds.groupBy("item").agg(F.first("item_id").alias("item_id"), F.first("words").alias("item_words"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +154,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([doc, item, *made], ["doc_id", "item_id", "first_word", "n_words",
                                                                   "n_same"]).filter(keep)
 
-    return (aligned.join(regions.drop("hits"), "region").join(texts, "item_id")
+    return (aligned.join(regions.drop("hits"), "region").join(texts, "item")
             .select("doc_id", "item_id", "shift", "start", "words", "item_words")
             .mapInArrow(run, "doc_id long, item_id long, first_word long, n_words long, n_same long").distinct())
 

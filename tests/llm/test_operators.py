@@ -70,6 +70,14 @@ def test_leaks_survive_replaced_words_and_clean_text_stays(table, spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.n_same) for r in got} == {(10, 1, 120, 40), (11, 1, 120, 38)}
 
 
+def test_items_with_null_or_repeated_ids_are_found(table, spark):
+    items = [(None, prose(40, 30)), (None, prose(41, 30)), (1, prose(42, 30)), (1, prose(43, 30))]
+    docs = table([prose(50 + i) + " " + text for i, (_, text) in enumerate(items)])
+    got = decontamination.contaminated_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_same) for r in got} == {
+        (i, item_id, 120, 30) for i, (item_id, _) in enumerate(items)}
+
+
 def test_license_phrases_and_notices(table):
     notice = "This work is licensed under the GNU Lesser Public License, version 3."
     texts = ODD + ["Released under the MIT License.\nmit\nlicense", "Licensed under CC BY-NC 4.0.", notice, "the license of the city"]
