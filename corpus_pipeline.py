@@ -2,7 +2,8 @@
 
 Every stage takes the documents that the one before it kept and writes its own:
 
-1. language: documents whose language cannot be told are dropped;
+1. language: documents whose language cannot be told are dropped; if no document
+   names its language, only those without a letter are;
 2. near duplicates: one document of each group of near copies stays;
 3. repeats: long strings that occur more than once are cut out of the texts, and
    documents of which nothing remains are dropped;
@@ -30,8 +31,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the model can tell."""
+    """Documents whose language the model can tell, or all that hold a letter if there is nothing to learn from."""
     model = language.learn(docs.where(F.col("lang").isNotNull()))
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model, tuple(docs.columns))
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 

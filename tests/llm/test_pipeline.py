@@ -31,3 +31,8 @@ def test_empty_table_passes_all_stages(spark, table, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path))
     assert docs.count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark, table, tmp_path):
+    docs = table([prose(1), "żółw", "文", "123 456", "", None])
+    assert {r.text for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {prose(1), "żółw", "文"}
