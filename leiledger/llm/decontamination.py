@@ -7,8 +7,10 @@ over each other: a document is contaminated where at least a given share of a ru
 of words agrees.  Runs are ``MIN_WORDS`` long, or the whole item if that is shorter.
 
 A bitmap of fixed size drops most document seeds before the join; it only ever
-drops seeds that no item has.  Null and empty texts have no seeds; items shorter
-than the longest mask are looked for by the shorter ones only.
+drops seeds that no item has.  Short items have masks of their own, which documents
+are only searched with if there are such items.  Whichever words were replaced, a run
+that agrees well enough shares a seed.  The shortest items that are looked for have
+four words, and those only as exact copies: shorter phrases stand in clean texts too.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 from .bitmap import hash_bitmap, may_hold
 from .textbytes import ALNUM, LOWER, mixed, running_hash, span_hashes, text_pieces, word_spans
 
-#: Words that a seed reads (1) and ignores (0).
-MASKS = ("1111011", "11101100101", "1101001110011")
 MIN_WORDS = 20
+#: Words that a seed reads (1) and ignores (0), with the length of the longest items that it is for (None: all).
+MASKS = {"1111011": None, "11101100101": None, "1101001110011": None, "110101010011": None, "1111100011": None,
+         "11010001011": 19, "101001111": 19, "110111": 14, "11100011": 14, "11111": 14,
+         "1111": 7, "11101": 7, "11011": 7, "10111": 7}
 AGREEMENT = 0.8
 
 
@@ -56,38 +60,45 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """(item, item_id, words, seed, item_word): every seed of every benchmark item, with the item's word hashes.
+    """(item, item_id, words, mask, seed, item_word): every seed of every benchmark item, with the item's word hashes.
 
     ``item`` tells items apart by ID and text, as IDs can be null or repeated.
     """
+    longest = np.array([np.inf if most is None else most for most in MASKS.values()])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_pieces(batches, limit=1 << 16):
             hashes, first = _word_hashes(data, bounds)
             found = [_seeds(hashes, first, mask, k) for k, mask in enumerate(MASKS)]
             at, seeds = (np.concatenate(x) for x in zip(*found))
+            mask = np.repeat(np.arange(len(MASKS)), [len(x) for x, _ in found])
             row = np.searchsorted(first, at, "right") - 1
+            meant = np.diff(first)[row] <= longest[mask]
+            at, seeds, mask, row = at[meant], seeds[meant], mask[meant], row[meant]
             words = _lists(hashes.view(np.int64), first)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0).take(pa.array(row)), rows.column(1).take(pa.array(row)), words.take(pa.array(row)),
-                 pa.array(seeds.view(np.int64)), pa.array(at - first[row])],
-                ["item", "item_id", "words", "seed", "item_word"])
+                 pa.array(mask), pa.array(seeds.view(np.int64)), pa.array(at - first[row])],
+                ["item", "item_id", "words", "mask", "seed", "item_word"])
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     # The ID's text keeps a null ID apart from every number.
     key = F.xxhash64(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").alias("item")
     return items.select(key, "item_id", "text").mapInArrow(
-        run, "item long, item_id long, words array<long>, seed long, item_word long")
+        run, "item long, item_id long, words array<long>, mask long, seed long, item_word long")
 
 
-def candidate_regions(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """(doc_id, start, words, hits): parts of documents around seeds that an item may have."""
+def candidate_regions(docs: DataFrame, bitmap: np.ndarray, masks: set[int]) -> DataFrame:
+    """(doc_id, start, words, hits): parts of documents around seeds, by the ``masks`` given, that an item may have."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
         for rows, data, bounds in text_pieces(batches):
             hashes, first = _word_hashes(data, bounds)
-            ats, seeds = [], []
+            ats, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for k, mask in enumerate(MASKS):
+                if k not in masks:
+                    continue
                 at, seed = _seeds(hashes, first, mask, k)
                 hit = may_hold(bitmap, seed)
                 ats.append(at[hit])
@@ -136,7 +147,8 @@ def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
 def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, n_same): passages that documents share with benchmark items."""
     seeds = item_seeds(items).checkpoint()
-    regions = (candidate_regions(docs, hash_bitmap(seeds, "seed"))
+    masks = {r["mask"] for r in seeds.select("mask").distinct().collect()}
+    regions = (candidate_regions(docs, hash_bitmap(seeds, "seed"), masks)
                .withColumn("region", F.monotonically_increasing_id()).checkpoint())
     hits = regions.select("region", F.inline("hits"))
     aligned = (hits.join(seeds.select("seed", "item", "item_word"), "seed")

@@ -70,6 +70,29 @@ def test_leaks_survive_replaced_words_and_clean_text_stays(table, spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.n_same) for r in got} == {(10, 1, 120, 40), (11, 1, 120, 38)}
 
 
+def test_every_allowed_replacement_leaves_a_seed():
+    for size in range(4, decontamination.MIN_WORDS + 1):
+        reads = [sum(1 << at + i for i, c in enumerate(mask) if c == "1")
+                 for mask, most in decontamination.MASKS.items() if most is None or size <= most
+                 for at in range(size - len(mask) + 1)]
+        changed = size - int(np.ceil(decontamination.AGREEMENT * size))
+        for spots in itertools.combinations(range(size), changed):
+            assert any(not r & sum(1 << i for i in spots) for r in reads), (size, spots)
+
+
+def test_short_items_are_found(table, spark):
+    items = [(n, prose(60 + n, n)) for n in (4, 5, 6, 8, 10, 15)]
+    texts = []
+    for n, text in items:
+        words = text.split()
+        for i in range(n // 5):
+            words[(i + 1) * n // (n // 5 + 1)] = "changed"
+        texts.append(prose(80 + n) + " " + " ".join(words) + " " + prose(100 + n))
+    got = decontamination.contaminated_passages(table(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_same) for r in got} == {
+        (i, n, 120, n - n // 5) for i, (n, _) in enumerate(items)}
+
+
 def test_items_with_null_or_repeated_ids_are_found(table, spark):
     items = [(None, prose(40, 30)), (None, prose(41, 30)), (1, prose(42, 30)), (1, prose(43, 30))]
     docs = table([prose(50 + i) + " " + text for i, (_, text) in enumerate(items)])
