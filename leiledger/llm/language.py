@@ -5,7 +5,8 @@ The likelihood of a word is the sum over every way to cut it into pieces, taken
 by the forward algorithm; a text's is the product over its words.  The likeliest
 language wins, and its score is its posterior probability.
 
-Piece probabilities come from a bounded sample of labelled texts.  Texts that are
+Piece probabilities come from a bounded sample of labelled texts, which takes rare
+languages whole.  Texts that are
 null or hold no letter are undetermined (``und``), as is everything when no
 labelled text exists.
 """
@@ -22,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .labelled import hash_share, held_out
+from .labelled import class_shares, held_out, in_class_share
 from .textbytes import SOLID, running_hash, span_hashes, text_pieces, word_spans
 
 #: Labelled documents that the piece probabilities are learned from, about.
@@ -212,7 +213,8 @@ def learn(labelled: DataFrame, vocabulary: str | None = None, most: int = SAMPLE
     with open(vocabulary or vocabulary_path(), "rb") as file:
         proto = file.read()
     pieces = vocabulary_pieces(sentencepiece.SentencePieceProcessor(model_proto=proto))
-    return PieceModel(pieces, piece_counts(labelled.where(hash_share(labelled, most)), proto))
+    sample = labelled.where(in_class_share("lang", class_shares(labelled, "lang", most)))
+    return PieceModel(pieces, piece_counts(sample, proto))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Toxic documents: a misspelling-tolerant lexicon search with context scores.
 
 The lexicon is learned from labelled documents: word beginnings that stand almost
-only in toxic ones.  Its trie is intersected with Levenshtein automata, giving one
+only in toxic ones.  Where toxic and clean documents are sampled at different rates,
+their counts are weighted accordingly.  Its trie is intersected with Levenshtein automata, giving one
 transition table that reads a word letter by letter and finds a term at the word's
 start, or the whole word within one edit of a longer term.  A match counts for as
 much as such matches told toxic from clean documents in the sample.  The words
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .labelled import held_out, labelled_sample
+from .labelled import class_sample, held_out
 from .textbytes import ALNUM, LOWER, mixed, running_hash, span_hashes, text_pieces, word_spans
 
 #: Labelled documents that the lexicon is learned from, about.
@@ -68,8 +69,12 @@ def distinct_texts(sample: DataFrame) -> DataFrame:
             .dropDuplicates(["sign", "label"]).drop("sign"))
 
 
-def learn_terms(texts: DataFrame) -> list[str]:
-    """Word beginnings that stand in several toxic documents and hardly in others."""
+def learn_terms(texts: DataFrame, weights: dict[int, float]) -> list[str]:
+    """Word beginnings that stand in several toxic documents and hardly in others.
+
+    ``weights`` says how many documents one with each label stands for.
+    """
+    toxic, clean = (F.col(name) * weights.get(label, 1.0) for name, label in (("toxic", 1), ("clean", 0)))
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
         for batch in batches:
@@ -85,7 +90,7 @@ def learn_terms(texts: DataFrame) -> list[str]:
                      pa.array([0 if label else seen[s] for s in part], pa.int64())], ["stem", "toxic", "clean"])
     stats = (texts.mapInArrow(run, "stem string, toxic long, clean long")
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= MIN_DOCS) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("clean")))))
+             .where((F.col("toxic") >= MIN_DOCS) & (toxic >= MIN_SHARE * (toxic + clean))))
     return shortest_stems({r["stem"]: r["toxic"] for r in stats.collect()})
 
 
@@ -220,13 +225,16 @@ def find_terms(docs: DataFrame, automaton: TermAutomaton) -> DataFrame:
         run, "doc_id long, label int, matches array<struct<word: long, hit: int, context: double>>")
 
 
-def hit_evidence(sample: DataFrame, automaton: TermAutomaton) -> tuple[list[float], float]:
+def hit_evidence(sample: DataFrame, automaton: TermAutomaton, weights: dict[int, float]) -> tuple[list[float], float]:
     """Log-odds of toxicity for every hit, and the rate of toxic documents without one."""
     found = find_terms(sample, automaton)
     hits = F.when(F.size("matches") > 0, F.array_distinct("matches.hit")).otherwise(F.array(F.lit(-1)))
     rows = found.select("label", F.explode(hits).alias("hit")).groupBy("hit").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).collect()
-    seen = {r["hit"]: (r["toxic"], r["n"]) for r in rows}
+    seen = {}
+    for r in rows:
+        toxic, clean = r["toxic"] * weights.get(1, 1.0), (r["n"] - r["toxic"]) * weights.get(0, 1.0)
+        seen[r["hit"]] = toxic, toxic + clean
     share = [(toxic + 2 * (0.7 if hit % 2 else 0.9)) / (n + 2)
              for hit in range(2 * len(automaton.terms)) for toxic, n in [seen.get(hit, (0, 0))]]
     toxic, n = seen.get(-1, (0, 0))
@@ -247,8 +255,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     test = held_out(F.col("doc_id"), 5, 0)
-    sample = labelled_sample(docs, labels.where(~test), "toxic", SAMPLE_DOCS).checkpoint()
-    automaton = TermAutomaton(learn_terms(distinct_texts(sample)))
-    scored = score_toxicity(docs, automaton, *hit_evidence(sample, automaton))
+    sample, weights = class_sample(docs, labels.where(~test), "toxic", SAMPLE_DOCS)
+    sample = sample.checkpoint()
+    automaton = TermAutomaton(learn_terms(distinct_texts(sample), weights))
+    scored = score_toxicity(docs, automaton, *hit_evidence(sample, automaton, weights))
     return scored.select("doc_id", test.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from leiledger.llm import (decontamination, language, licenses, mixing, neighbours, quality, repeats, simhash,
+from leiledger.llm import (decontamination, labelled, language, licenses, mixing, neighbours, quality, repeats, simhash,
                            token_counts, toxicity)
 from .conftest import prose
 
@@ -144,6 +144,16 @@ def test_languages_are_told_apart_and_blanks_are_undetermined(table):
     assert {r.lang_pred for r in language.identify(docs, language.learn(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_small_sample(table):
+    rare = [prose(i, 200).replace("a", "ø").replace("n", "zh") for i in (22, 23)]
+    docs = table([prose(i, 20) for i in range(400)] + rare, langs=["x"] * 400 + ["y"] * 2)
+    model = language.learn(docs, most=40)
+    assert model.langs == ["x", "y"]
+    assert {r.doc_id for r in language.identify(docs, model).where("lang_pred = 'y'").collect()} == {400, 401}
+    shares = labelled.class_shares(docs, "lang", 40)
+    assert shares["y"] == 1 and abs(shares["x"] - 38 / 400) < 1e-9
+
+
 def test_mix_meets_targets_with_whole_documents(table):
     texts = [prose(i, 20 + i % 7) for i in range(600)] + [None, ""]
     sources = ["big"] * 500 + ["mid"] * 60 + [None] * 40 + ["big", "empty"]
@@ -251,6 +261,19 @@ def test_terms_are_found_at_word_starts_and_within_one_edit():
     assert dict(zip(found.tolist(), hits.tolist())) == want
 
 
+def test_terms_of_rare_toxic_documents_are_learned(table):
+    # Made-up sentences with an invented insult.
+    docs = table([prose(i, 20) for i in range(1000)] + [prose(i, 20) + " you grobul" for i in range(1000, 1012)])
+    labels = docs.select("doc_id", (F.col("doc_id") >= 1000).cast("int").alias("toxic"))
+    sample, weights = labelled.class_sample(docs, labels, "toxic", 100)
+    assert sample.where("label = 1").count() == 12 and sample.count() < 200
+    assert weights[1] == 1 and abs(weights[0] - 1000 / 88) < 1e-9
+    terms = toxicity.learn_terms(toxicity.distinct_texts(sample), weights)
+    assert terms == ["grobul"]
+    evidence, rest = toxicity.hit_evidence(sample, toxicity.TermAutomaton(terms), weights)
+    assert evidence[0] > 2 and rest < 0.001
+
+
 def test_quoted_terms_score_below_abuse(table):
     # Made-up sentences with an invented insult.
     texts = ["you are a grobul and a grobul", 'he said "grobul" again', "nothing here", None, "you grobal"]
