@@ -6,6 +6,11 @@ instead of silently producing a shorter, wrong key.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,18 +37,34 @@ def statement_id(seed, role: str | Column) -> Column:
     return F.when(text.isNotNull(), hyphenate_md5(F.md5(text)))
 
 
+def sid(seed: str, role: str) -> str:
+    """The ID that :func:`statement_id` gives, for plain text."""
+    h = hashlib.md5(f"{seed}-{role}".encode("utf-8")).hexdigest()
+    return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
+
+
 def repeated_void_id(base, times, role: str) -> Column:
     """Apply ``sid(., role)`` ``times`` times to ``base`` (the ID of a chain of voids).
 
-    A void's ID hashes the head it voids, which may itself be a void, so the
-    k-th consecutive void is sid applied k times to the last non-void head.
+    A void's ID hashes the head it voids, which may itself be a void.  A row goes on
+    from the one before it if both belong to one chain, so over rows in series order
+    n voids in a row take n hashes.
     """
-    n = _c(times)
-    steps = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    folded = F.aggregate(
-        steps, _c(base),
-        lambda acc, i: F.when(i <= n, statement_id(acc, role)).otherwise(acc))
-    return F.when(n <= 0, _c(base)).otherwise(folded)
+    def chain(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        start, done, head = None, 0, None
+        for bases, counts in batches:
+            found = bases.to_numpy(object, copy=True)
+            for i in np.flatnonzero(counts.to_numpy(float) > 0):
+                if found[i] is None:
+                    continue
+                if found[i] != start or counts.iat[i] < done:
+                    start, done, head = found[i], 0, found[i]
+                while done < counts.iat[i]:
+                    done, head = done + 1, sid(head, role)
+                found[i] = head
+            yield pd.Series(found, dtype=object)
+
+    return F.pandas_udf(chain, "string")(_c(base), _c(times))
 
 
 def reference_hash(ref) -> Column:

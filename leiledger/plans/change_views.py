@@ -3,17 +3,17 @@
 Each view takes the distinct valid versions at their first arrival over all
 landed files and looks at a series in arrival order: which versions replace a
 head, which retirements or deletions void it, and which exceptions change
-reason or reference.  Series windows are partitioned by the series key (an
-entity, a relationship triple or an exception slot), which holds only that
-thing's own versions, so no window partition grows with a hot parent.
+reason or reference.  A series (an entity, a relationship triple or an exception
+slot) may hold any share of the rows: long ones are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.functions import dates, ids
+from leiledger.operators.running import running
 from leiledger.plans.ingest import keyed_records, new_versions
 from leiledger.plans.sql_parts import ARRIVALS, FIRSTS, ORDER
 
@@ -57,14 +57,6 @@ def first_versions(spark: SparkSession, data_dir: str, feed: str, fields: list[s
     return new_versions(keyed, None)
 
 
-def _series_window(key: str) -> Window:
-    return Window.partitionBy(key).orderBy("arrival")
-
-
-def _preceding(key: str) -> Window:
-    return _series_window(key).rowsBetween(Window.unboundedPreceding, -1)
-
-
 BASE_SQL = f"WITH {ARRIVALS}, {FIRSTS.format(src='arrivals')}"
 
 
@@ -72,12 +64,10 @@ def entity_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity versions that replace an earlier version of the same LEI (arrival order decides)."""
     df = first_versions(spark, data_dir, "lei", LEI_FIELDS).select(
         "LEI", "arrival", "version_key", F.col("Registration.RegistrationStatus").alias("status"))
-    w = _series_window("LEI")
-    df = df.select("*", F.lag("version_key").over(w).alias("previous_key"),
-                   F.lag("status").over(w).alias("previous_status"),
-                   F.row_number().over(w).alias("n"))
+    df = running(df, "LEI", {"previous": F.struct("version_key", "status")})
     return df.where((F.col("n") > 1) & (F.col("status") != "RETIRED")).select(
-        "version_key", F.col("LEI").alias("lei"), "previous_key", "previous_status")
+        "version_key", F.col("LEI").alias("lei"), F.col("previous.value.version_key").alias("previous_key"),
+        F.col("previous.value.status").alias("previous_status"))
 
 
 ENTITY_REPLACE_SQL = f"""{BASE_SQL},
@@ -93,14 +83,11 @@ def entity_retire(spark: SparkSession, data_dir: str) -> DataFrame:
     df = first_versions(spark, data_dir, "lei", LEI_FIELDS).select(
         "LEI", "arrival", "version_key", F.col("Registration.RegistrationStatus").alias("status"),
         F.col("Registration.LastUpdateDate").alias("last_update"))
-    w = _series_window("LEI")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     retired = F.col("status") == "RETIRED"
-    df = df.select("*", F.row_number().over(w).alias("n")) \
-        .withColumn("last_live", F.max(F.when(~retired, F.col("n"))).over(upto))
+    df = running(df, "LEI", {"live": F.when(~retired, F.lit(True))})
     return df.where(retired & (F.col("n") > 1)).select(
         "version_key", F.col("LEI").alias("lei"), dates.first10("last_update").alias("void_date"),
-        (F.col("n") - F.coalesce(F.col("last_live"), F.lit(0))).cast("int").alias("consecutive"))
+        (F.col("n") - F.coalesce("live.n", F.lit(0))).cast("int").alias("consecutive"))
 
 
 ENTITY_RETIRE_SQL = f"""{BASE_SQL},
@@ -121,9 +108,8 @@ def _relationship_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         ids.relationship_series_key().alias("series_key"),
         F.col("Registration.RegistrationStatus").alias("status"),
         F.col("Registration.LastUpdateDate").alias("last_update"))
-    w = _series_window("series_key")
-    return df.select("*", F.lag("version_key").over(w).alias("previous_key"),
-                     F.row_number().over(w).alias("n"))
+    return running(df, "series_key", {"previous": F.col("version_key")}) \
+        .withColumn("previous_key", F.col("previous.value"))
 
 
 _RR_STEPS_SQL = f"""{BASE_SQL},
@@ -177,10 +163,8 @@ def _exception_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ExceptionCategory").alias("category"), F.col("ExceptionReason").alias("reason"),
         F.col("ExceptionReference").alias("reference"),
         ids.exception_slot().alias("slot_key"), ids.exception_party_series().alias("series_key"))
-    w = _series_window("slot_key")
-    return df.select("*", F.lag("reason").over(w).alias("old_reason"),
-                     F.lag("reference").over(w).alias("old_reference"),
-                     F.row_number().over(w).alias("n"))
+    return running(df, "slot_key", {"old": F.struct("reason", "reference")}) \
+        .withColumn("old_reason", F.col("old.value.reason")).withColumn("old_reference", F.col("old.value.reference"))
 
 
 _REPEX_STEPS_SQL = f"""{BASE_SQL},
@@ -225,9 +209,8 @@ def exception_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exception deletions whose (LEI, category, reason) had an earlier live record."""
     df = first_versions(spark, data_dir, "repex", REPEX_FIELDS).select(
         "arrival", "version_key", "deleted_at", ids.exception_party_series().alias("series_key"))
-    earlier_live = F.count(F.when(F.col("deleted_at").isNull(), 1)).over(_preceding("series_key"))
-    return df.withColumn("earlier_live", earlier_live) \
-        .where(F.col("deleted_at").isNotNull() & (F.col("earlier_live") > 0)) \
+    return running(df, "series_key", {"live": F.when(F.col("deleted_at").isNull(), F.lit(True))}) \
+        .where(F.col("deleted_at").isNotNull() & F.col("live").isNotNull()) \
         .select("version_key", "series_key", dates.first10("deleted_at").alias("void_date"))
 
 
@@ -245,18 +228,14 @@ FROM s WHERE deleted_at IS NOT NULL AND earlier_live > 0
 def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity versions arriving after a version of the same LEI with a later timestamp.
 
-    ``newest_key`` is the earlier arrival with the latest instant (ties: the
-    earliest arrival), which is the last strict new maximum before the row.
+    ``newest_key`` is the earlier arrival with the latest instant (ties: the earliest arrival).
     """
     df = first_versions(spark, data_dir, "lei", LEI_FIELDS).select(
         "LEI", "arrival", "version_key", dates.instant("Registration.LastUpdateDate").alias("ts"))
-    before = _preceding("LEI")
-    df = df.withColumn("prev_max", F.max("ts").over(before))
-    df = df.withColumn("is_high", F.col("ts").isNotNull()
-                       & (F.col("prev_max").isNull() | (F.col("ts") > F.col("prev_max"))))
-    df = df.withColumn("newest_key", F.last(F.when(F.col("is_high"), F.col("version_key")), True).over(before))
-    return df.where(F.col("ts") < F.col("prev_max")).select(
-        "version_key", F.col("LEI").alias("lei"), "newest_key")
+    age = F.when(F.col("ts").isNotNull(), F.struct((-F.unix_micros("ts")).alias("age"), "arrival", "version_key"))
+    df = running(df, "LEI", {}, least={"newest": age})
+    return df.where(-F.unix_micros("ts") > F.col("newest.age")).select(
+        "version_key", F.col("LEI").alias("lei"), F.col("newest.version_key").alias("newest_key"))
 
 
 def parent_child_counts(spark: SparkSession, data_dir: str) -> DataFrame:

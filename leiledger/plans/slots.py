@@ -15,13 +15,11 @@ plain DataFrame operations.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 
+from leiledger.functions.ids import sid
 from leiledger.schemas import OOC
 
 EVENT_ORDER = ["a_pub", "a_feed", "a_kind", "a_file", "a_pos"]
@@ -36,12 +34,6 @@ VOIDED = "voided"
 VOIDED_EDGE = "voided_" + OOC
 
 
-def sid(seed: str, role: str) -> str:
-    """MD5 of '{seed}-{role}' in 8-4-4-4-12 layout, as the Column form in functions.ids."""
-    h = hashlib.md5(f"{seed}-{role}".encode("utf-8")).hexdigest()
-    return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
-
-
 def empty_state() -> dict:
     return {"slot": None, "reasons": {}, "superseded": []}
 
@@ -144,15 +136,12 @@ def fold_rows(events: list[dict], run_date: str) -> list[dict]:
 
 
 def slot_folder(run_date: str, flush_rows: int = 8192):
-    """The ``mapInPandas`` function of one run, shipped to executors by value.
+    """The ``mapInPandas`` function of one run.
 
     Its input partitions are sorted by slot, so a slot's events are
     consecutive (possibly across Arrow batches); each slot is folded when the
-    next one starts.  Only one slot's events are held at a time.  The fold is
-    pickled together with this module's code, so executors need only pandas.
+    next one starts.  Only one slot's events are held at a time.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
     def fold(batches):
         current, group, out = None, [], []
         for batch in batches:

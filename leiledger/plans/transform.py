@@ -7,11 +7,11 @@ state that earlier committed runs left:
    deduplication key).
 2. Entities: per LEI in arrival order, a new version replaces the head, a
    RETIRED one voids it.  A void's ID hashes the head it voids, so the head
-   after each row is the last statement ID hashed once per void since
-   (``repeated_void_id``), which needs only running window aggregates.
+   before each row is the last statement ID hashed once per void since
+   (``repeated_void_id``); how many that are comes from a running count.
 3. Endpoints: each relationship and exception resolves its LEIs to the entity
-   head at its arrival (an as-of join written as an equi-join with the LEI's
-   heads of the run), else to the stored head, else to the ID of the bare LEI.
+   head at its arrival (an as-of join: the latest head before it in the LEI's
+   series), else to the stored head, else to the ID of the bare LEI.
 4. Relationships: per (start, end, type) series, the same replace/void chain.
 5. Exceptions: per (LEI, category) slot, the sequential slot timeline with the
    child's consolidation relationships (module ``slots``).
@@ -22,9 +22,8 @@ state that earlier committed runs left:
    ``{root}/runs`` last.  Readers take only recorded runs, so a run that
    failed before its record is invisible and a retry rewrites it whole.
 
-Window partitions are series (one entity, one relationship triple) and never
-a parent: edges of a large parent are resolved by a join that adaptive
-execution can split, not by a window over the parent.
+No series is bound to one task: long ones, also the lookups of a large parent,
+are cut into parts that pass one summary row on (``operators.running``).
 """
 
 from __future__ import annotations
@@ -32,13 +31,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.functions import bodies, ids, mapping
 from leiledger.functions.mapping import Publication
 from leiledger.operators.dedup import first_copies
 from leiledger.operators.dedup import with_keys
+from leiledger.operators.running import running
 from leiledger.operators.validate import with_rule
 from leiledger.plans.ingest import keyed_records
 from leiledger.plans.record_views import jurisdiction_name
@@ -50,6 +50,8 @@ from leiledger.sources.tables import publications, read_table
 
 HEAD_COLUMNS = ["kind", "series_key", "head_id", "base_id", "voids", "is_void", "subject_id",
                 "party_id", "party_tracked", "subject_lei", "parent_lei", "statement"]
+#: What a chain of versions adds to each of them.
+CHAINED = ["is_void", "head_before", "head_after", "base_id", "voids", "is_last"]
 LOG_COLUMNS = ["run_id", "phase", "arrival", "ordinal", "kind", "rule", "record_key", "series_key",
                "statement_id", "statement_type", "is_void", "replaces", "subject_id", "party_id",
                "party_tracked", "statement"]
@@ -217,22 +219,24 @@ def _chain(df: DataFrame, series: str, ends: Column, own_id: Column, role: str)
     a head before it; otherwise it is a statement with ID ``own_id``.
     ``p_head``, ``p_base`` and ``p_voids`` carry the stored head, the last
     non-void statement behind it and the number of voids since, or nulls.
-    A series is one window: the versions of one entity or one relationship.
+    Long series are spread over tasks (:func:`running`), so ``df`` should be narrow.
     """
-    w = Window.partitionBy(series).orderBy("arrival")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_idx", F.row_number().over(w))
-    df = df.withColumn("is_void", ends & ((F.col("_idx") > 1) | F.col("p_head").isNotNull()))
-    df = df.withColumn("_own", F.when(~F.col("is_void"), own_id))
-    df = df.withColumn("_last_live", F.max(F.when(~F.col("is_void"), F.col("_idx"))).over(upto))
-    df = df.withColumn("base_id", F.coalesce(F.last("_own", ignorenulls=True).over(upto), F.col("p_base")))
-    df = df.withColumn("voids", F.when(F.col("_last_live").isNull(),
-                                       F.coalesce(F.col("p_voids"), F.lit(0)) + F.col("_idx"))
-                       .otherwise(F.col("_idx") - F.col("_last_live")).cast("int"))
-    df = df.withColumn("head_after", ids.repeated_void_id("base_id", "voids", role))
-    df = df.withColumn("head_before", F.coalesce(F.lag("head_after").over(w), F.col("p_head")))
-    df = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(series)))
-    return df.withColumn("is_last", F.col("_idx") == F.col("_n")).drop("_idx", "_own", "_last_live", "_n")
+    rows = running(df.withColumn("_ends", ends).withColumn("_own", own_id), series,
+                   {"_live": F.when(~F.col("_ends"), F.col("_own"))}, F.col("_own"))
+    # Behind the head lies the last live version of the run, else the stored head, else the first
+    # version, which is a statement even if it ends the series.
+    behind, stored = F.col("_live"), F.col("p_head").isNotNull()
+    base = F.when(behind.isNotNull(), behind["value"]).when(stored, F.col("p_base")).when(F.col("n") > 1, F.col("opening"))
+    voids = F.when(behind.isNotNull(), F.col("n") - 1 - behind["n"]) \
+        .when(stored, F.col("p_voids") + F.col("n") - 1).otherwise(F.col("n") - 2)
+    rows = rows.withColumn("_base", base).withColumn("_voids", voids.cast("int")).sortWithinPartitions(series, "arrival")
+    rows = rows.withColumn("head_before", ids.repeated_void_id("_base", "_voids", role))
+    void = F.col("_ends") & F.col("head_before").isNotNull()
+    return rows.select(
+        *df.columns, void.alias("is_void"), "head_before",
+        F.when(void, ids.statement_id("head_before", role)).otherwise(F.col("_own")).alias("head_after"),
+        F.when(void, F.col("_base")).otherwise(F.col("_own")).alias("base_id"),
+        F.when(void, F.col("_voids") + 1).otherwise(0).alias("voids"), "is_last")
 
 
 def _with_prior(df: DataFrame, prior: DataFrame | None, on: str) -> DataFrame:
@@ -249,8 +253,11 @@ def _with_prior(df: DataFrame, prior: DataFrame | None, on: str) -> DataFrame:
 def version_entities(spark: SparkSession, data_dir: str, changes: DataFrame, state: RunState,
                      pub: Publication) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Entity statements and voids, the final head per LEI, and old→new head pairs."""
-    df = _with_prior(changes, _prior_heads(state, "lei"), "LEI")
-    df = state.keep(_entity_chain(df))
+    retired = F.col("Registration.RegistrationStatus") == F.lit("RETIRED")
+    steps = changes.select("dedup_key", "LEI", "arrival", "version_key", retired.alias("retired"))
+    steps = state.keep(_chain(_with_prior(steps, _prior_heads(state, "lei"), "LEI"), "LEI", F.col("retired"),
+                              ids.statement_id("version_key", "entityStatement"), "voided"))
+    df = changes.join(steps.select("dedup_key", *CHAINED), "dedup_key")
     juris = read_table(spark, data_dir, "jurisdictions")
     df = jurisdiction_name(df.withColumn("legal_jurisdiction", F.col("Entity.LegalJurisdiction")), juris,
                           "legal_jurisdiction")
@@ -268,21 +275,16 @@ def version_entities(spark: SparkSession, data_dir: str, changes: DataFrame, sta
         F.lit(None).cast("string").alias("subject_id"), F.lit(None).cast("string").alias("party_id"),
         F.lit(None).cast("boolean").alias("party_tracked"),
         F.when(F.col("is_void"), void).otherwise(live).alias("statement"))
-    heads = df.where("is_last").select(
+    heads = steps.where("is_last").select(
         F.lit("lei").alias("kind"), F.col("LEI").alias("series_key"), F.col("head_after").alias("head_id"),
         "base_id", "voids", "is_void", *[F.lit(None).cast(t).alias(c) for c, t in (
             ("subject_id", "string"), ("party_id", "string"), ("party_tracked", "boolean"),
             ("subject_lei", "string"), ("parent_lei", "string"))],
         F.lit(None).cast(bodies.statement_schema()).alias("statement"))
-    events = df.select("LEI", "arrival", "head_before", "head_after")
+    events = steps.select("LEI", "arrival", "head_before", "head_after")
     return stmts, heads, events
 
 
-def _entity_chain(df: DataFrame) -> DataFrame:
-    retired = F.col("Registration.RegistrationStatus") == F.lit("RETIRED")
-    return _chain(df, "LEI", retired, ids.statement_id("version_key", "entityStatement"), "voided")
-
-
 def head_moves(entity_events: DataFrame) -> DataFrame:
     """Old entity head → final head of the run, for every head an LEI left during the run."""
     final = entity_events.groupBy("LEI").agg(F.max_by("head_after", "arrival").alias("new_id"))
@@ -296,15 +298,15 @@ def head_moves(entity_events: DataFrame) -> DataFrame:
 def resolve_endpoints(lookups: DataFrame, entity_events: DataFrame, state: RunState) -> DataFrame:
     """As-of join: ``lookup_id, lei, arrival`` → the entity head at that arrival.
 
-    An LEI's heads of the run are gathered into one array (an entity's own
-    versions), so each lookup stays one row through the joins, also for a parent
-    with many versions and many children.  An LEI unchanged in the run takes its
-    stored head; an unknown LEI the ID of the bare LEI.
+    Heads of the run and lookups form one series per LEI, in which each lookup
+    takes the latest head before it; a parent with very many children is spread
+    over tasks.  An LEI unchanged in the run takes its stored head; an unknown LEI
+    the ID of the bare LEI.
     """
-    heads = entity_events.groupBy(F.col("LEI").alias("lei")).agg(
-        F.collect_list(F.struct("arrival", "head_after")).alias("heads"))
-    before = F.array_max(F.filter("heads", lambda h: h["arrival"] < F.col("arrival")))
-    out = lookups.join(heads, "lei", "left").select("lookup_id", "lei", before["head_after"].alias("run_head"))
+    heads = entity_events.select(F.lit(None).cast("string").alias("lookup_id"), F.col("LEI").alias("lei"), "arrival", "head_after")
+    series = heads.unionByName(lookups, allowMissingColumns=True)
+    out = running(series, "lei", {"head": F.col("head_after")}).where(F.col("lookup_id").isNotNull()) \
+        .select("lookup_id", "lei", F.col("head")["value"].alias("run_head"))
     prior = _prior_heads(state, "lei")
     if prior is not None:
         out = out.join(prior.select(F.col("series_key").alias("lei"), "p_head"), "lei", "left")
@@ -326,10 +328,12 @@ def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunSta
         .where(F.col("dedup_key").startswith("s|")).withColumn("dedup_key", F.expr("substring(dedup_key, 3)"))
     party = resolved.select(F.col("lookup_id").alias("dedup_key"), F.col("resolved_id").alias("party_id")) \
         .where(F.col("dedup_key").startswith("p|")).withColumn("dedup_key", F.expr("substring(dedup_key, 3)"))
-    df = df.join(subj, "dedup_key", "left").join(party, "dedup_key", "left")
-    df = _with_prior(df, _prior_heads(state, "rr"), "series_key")
     ends = F.col("deleted_at").isNotNull() | (F.col("Registration.RegistrationStatus") == F.lit("RETIRED"))
-    df = state.keep(_chain(df, "series_key", ends, ids.statement_id("version_key", OOC), "voided_" + OOC))
+    steps = df.select("dedup_key", "series_key", "arrival", "version_key", ends.alias("ends"))
+    steps = _chain(_with_prior(steps, _prior_heads(state, "rr"), "series_key"), "series_key", F.col("ends"),
+                   ids.statement_id("version_key", OOC), "voided_" + OOC)
+    df = state.keep(df.join(steps.select("dedup_key", *CHAINED), "dedup_key")
+                    .join(subj, "dedup_key", "left").join(party, "dedup_key", "left"))
     tracked = F.col("Registration.RegistrationStatus") == F.lit("PUBLISHED")
     deleted = F.col("deleted_at").isNotNull()
     void_notes = [F.when(deleted, F.lit(mapping.DELETED_NOTE)).otherwise(F.lit(mapping.RETIRED_NOTE)),
