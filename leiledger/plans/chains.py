@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from leiledger.functions import ids
 from leiledger.operators.chain import explode_step, run_chain
-from leiledger.plans.statements import reason_family
-from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
+from leiledger.plans.statements import party_statement_type, reason_family
+from leiledger.schemas import EXCEPTION_CATEGORIES, OOC
 from leiledger.sources.tables import read_table
 
 
@@ -26,9 +26,9 @@ def exception_outputs():
     family = reason_family()
     known = F.col("ExceptionCategory").isin(*EXCEPTION_CATEGORIES) & family.isNotNull()
     key = ids.exception_version_key()
-    party = F.struct(F.lit(0).alias("ordinal"), ids.statement_id(key, "entityStatement").alias("statement_id"),
-                     F.when(family.isin(*PERSON_FAMILIES), F.lit("personStatement"))
-                     .otherwise(F.lit("entityStatement")).alias("statement_type"))
+    kind = party_statement_type(family)
+    party = F.struct(F.lit(0).alias("ordinal"), ids.statement_id(key, kind).alias("statement_id"),
+                     kind.alias("statement_type"))
     edge = F.struct(F.lit(1).alias("ordinal"), ids.statement_id(key, OOC).alias("statement_id"),
                     F.lit(OOC).alias("statement_type"))
     return F.when(known & key.isNotNull(), F.array(party, edge)).otherwise(F.array().cast(

@@ -11,40 +11,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.functions.mapping import Publication
 from leiledger.plans import transform as tr
 from leiledger.session import new_output_dir
 from leiledger.sinks.json_lines import write_json_lines
+from leiledger.sources import coverage
 from leiledger.sources.tables import publications, read_table
 
-PERIODS = {"LastDay": "INTERVAL 1 DAY", "LastWeek": "INTERVAL 7 DAYS", "LastMonth": "INTERVAL 1 MONTH"}
-
 
 def uncovered_times(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """(feed, published_at): 8-hourly times since each feed's last load that no file covers.
 
-    An IntraDay file covers its own time; a daily, weekly or monthly one also the
-    day, week or month before it.  ``files`` is the catalogue, ``loaded`` has the
-    ``file_path`` of each file already read.
+    ``files`` is the catalogue, ``loaded`` has the ``file_path`` of each file already read.
     """
     newest = files.groupBy("feed").agg(F.max("published_at").alias("newest"))
     since = files.join(loaded, "file_path", "left_semi").groupBy("feed").agg(F.max("published_at").alias("since"))
-    first = F.col("since") + F.expr("INTERVAL 8 HOURS")
-    times = since.join(newest, "feed").where(first <= F.col("newest")).select(
-        "feed", F.explode(F.sequence(first, "newest", F.expr("INTERVAL 8 HOURS"))).alias("published_at"),
-        F.lit(None).cast("string").alias("file_kind"))
-    later = Window.partitionBy("feed").orderBy("published_at").rangeBetween(
-        Window.currentRow, Window.unboundedFollowing)
-    following = lambda kind: F.min(F.when(F.col("file_kind") == kind, F.col("published_at"))).over(later)
-    covered = following("IntraDay") == F.col("published_at")
-    covered = F.coalesce(covered, F.lit(False))
-    for kind, period in PERIODS.items():
-        covered |= F.coalesce(following(kind) < F.col("published_at") + F.expr(period), F.lit(False))
-    marked = times.unionByName(files.select("feed", "published_at", "file_kind")).withColumn("covered", covered)
-    return marked.where(F.col("file_kind").isNull() & ~F.col("covered")).select("feed", "published_at")
+    return coverage.uncovered(files, since.join(newest, "feed"))
 
 
 def refresh(spark: SparkSession, data_dir: str, ledger: tr.Ledger, run_id: int, loaded: DataFrame,

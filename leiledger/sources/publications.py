@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leiledger.operators.ordering import global_rank
 from leiledger.schemas import DELTA_OFFSET_DAYS
 from leiledger.session import new_output_dir
+from leiledger.sources import coverage
 from leiledger.sources.tables import RECORD_TABLES, publications, read_table
 
 
@@ -98,74 +99,45 @@ def last_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catchup_files(spark: SparkSession, data_dir: str, since: dt.datetime | None = None) -> DataFrame:
-    """The mix of deltas that covers the gap since the last load, oldest first.
+    """The fewest published files that cover the gap since the last load, per feed.
 
     The last load of a feed is the newest of its files in the load ledger
-    (else the end of the last finished ingest run, else ``since`` when given).
-    The gap up to the feed's latest IntraDay publication is cut into 8-hour
-    steps and covered walking back from the latest publication: under a month
-    by weekly (7 days), daily and IntraDay deltas; from a month on by as many
-    monthly (31 days) deltas as fit and IntraDay deltas for the rest, so the
-    whole gap is covered however long it is.  A
-    wanted publication absent from the catalogue appears with a null
-    ``file_id`` so that the caller can refuse to run on an incomplete set.
+    (else the end of the last finished ingest run), or ``since`` when given.
+    Every eighth hour from then up to the feed's newest publication must be covered
+    by a file that exists, however long the gap is (:mod:`leiledger.sources.coverage`).
+    A time that no file covers appears with a null ``file_id`` so that the caller
+    can refuse to run on an incomplete set.
     """
     files = publications(spark, data_dir)
-    latest = files.where(F.col("file_kind") == "IntraDay").groupBy("feed") \
-        .agg(F.max("published_at").alias("latest"))
+    gaps = files.groupBy("feed").agg(F.max("published_at").alias("newest"))
     if since is not None:
-        plan = latest.withColumn("since_s", F.lit(int(since.timestamp())).cast("long"))
+        gaps = gaps.withColumn("since", F.lit(as_instant(since)))
     else:
         runs = read_table(spark, data_dir, "stage_runs")
         last_run_s = runs.where((F.col("stage_name") == "ingest") & F.col("ended_at").isNotNull()) \
             .select(F.max(F.unix_seconds("ended_at"))).scalar()
-        plan = latest.join(last_loaded(spark, data_dir), "feed", "left") \
-            .withColumn("since_s", F.coalesce(F.col("since_s"), F.lit(last_run_s).cast("long")))
-    # A begun step counts: its publication came after the last load.
-    steps = F.ceil((F.unix_seconds("latest") - F.col("since_s")) / F.lit(8 * 3600)).cast("int")
-    plan = plan.select("feed", "latest", F.greatest(steps, F.lit(0)).alias("steps"))
-    plan = plan.select("*", (F.col("steps") / 93).cast("int").alias("months"))
-    plan = plan.withColumn("rest", F.col("steps") - F.col("months") * 93)
-    # Under a month: weekly, daily, then intraday deltas.  From a month on: monthly deltas, then the
-    # rest of the gap in intraday deltas.
-    short = F.col("months") == 0
-    plan = plan.withColumn("weeks", F.when(short, (F.col("rest") / 21).cast("int")).otherwise(F.lit(0))) \
-        .withColumn("rest", F.col("rest") - F.col("weeks") * 21)
-    plan = plan.withColumn("days", F.when(short, (F.col("rest") / 3).cast("int")).otherwise(F.lit(0))) \
-        .withColumn("hours8", F.col("rest") - F.col("days") * 3)
-
-    def block(kind: str, count: str, step_hours: int, before_hours):
-        idx = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.when(F.col(count) > 0, F.transform(idx, lambda i: F.struct(
-            F.lit(kind).alias("file_kind"),
-            (F.col("latest") - F.make_dt_interval(hours=(before_hours + i * step_hours).cast("int")))
-            .alias("published_at")))).otherwise(F.array())
-
-    months_h = F.col("months") * 744
-    weeks_h = months_h + F.col("weeks") * 168
-    days_h = weeks_h + F.col("days") * 24
-    wanted = plan.select("feed", F.explode(F.concat(
-        block("LastMonth", "months", 744, F.lit(0)),
-        block("LastWeek", "weeks", 168, months_h),
-        block("LastDay", "days", 24, weeks_h),
-        block("IntraDay", "hours8", 8, days_h))).alias("w"))
-    wanted = wanted.select("feed", "w.file_kind", "w.published_at")
-    return wanted.join(files.select("feed", "file_kind", "published_at", "file_id"),
-                       ["feed", "file_kind", "published_at"], "left")
+        gaps = gaps.join(last_loaded(spark, data_dir), "feed", "left") \
+            .withColumn("since", F.timestamp_seconds(F.coalesce(F.col("since_s"), F.lit(last_run_s).cast("long"))))
+    gaps = gaps.select("feed", "since", "newest")
+    chosen = coverage.closing_files(files, gaps).join(gaps, "feed").where("last_load = since") \
+        .select(F.explode("file_ids").alias("file_id"))
+    return files.join(chosen, "file_id").select("feed", "file_kind", "published_at", "file_id").unionByName(
+        coverage.uncovered(files, gaps).select("feed", F.lit("IntraDay").alias("file_kind"), "published_at",
+                                               F.lit(None).cast("long").alias("file_id")))
 
 
 def complete_catchup(wanted: DataFrame) -> DataFrame:
-    """``wanted`` itself if every publication is in the catalogue; it has a row per publication in the gap."""
+    """``wanted`` itself if the files cover the whole gap."""
     missing = wanted.where(F.col("file_id").isNull()).orderBy("feed", "published_at").collect()
     if missing:
-        raise LookupError("catch-up lacks " + ", ".join(f"{r.feed} {r.file_kind} {r.published_at}" for r in missing))
+        raise LookupError("no file covers " + ", ".join(f"{r.feed} {r.file_kind} {r.published_at}" for r in missing))
     return wanted
 
 
 def catchup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record rows of the catch-up deltas of all three feeds, with their file's kind and time.
 
-    Fails with the list of wanted publications that the catalogue lacks.
+    Fails with the list of publication times that no file covers.
     """
     chosen = complete_catchup(catchup_files(spark, data_dir))
     parts = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from leiledger.operators.chain import explode_step, run_chain
-from leiledger.plans import chains
+from leiledger.plans import chains, statements
 
 
 def test_chain_with_end_of_input_step(spark):
@@ -31,3 +31,10 @@ def test_exception_chain_emits_pairs_for_known_families(spark, sf_dir):
                                                         F.collect_set("ordinal").alias("ordinals"))
     assert per_record.where("n <> 2").count() == 0
     assert per_record.where("size(ordinals) <> 2").count() == 0
+
+
+def test_chain_ids_are_those_of_the_exception_statements(spark, sf_dir):
+    out = chains.processor_chain(spark, sf_dir).select("statement_id").distinct()
+    # The statements leave out records that fail validation.
+    made = statements.exception_statements(spark, sf_dir).select("statement_id").distinct()
+    assert made.count() > 0 and made.join(out, "statement_id", "left_anti").count() == 0

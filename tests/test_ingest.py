@@ -37,48 +37,6 @@ def test_replayed_feed_yields_nothing(spark, sf_dir):
         first.where(F.col("feed") == "lei").count()
 
 
-def test_catchup_deltas_tile_the_gap(spark, sf_dir):
-    import datetime as dt
-
-    from leiledger.sources import publications as pubs
-    spans = {"LastMonth": dt.timedelta(days=31), "LastWeek": dt.timedelta(days=7),
-             "LastDay": dt.timedelta(days=1), "IntraDay": dt.timedelta(hours=8)}
-    wanted = pubs.catchup_files(spark, sf_dir).collect()
-    assert wanted
-    for feed in {r.feed for r in wanted}:
-        rows = sorted((r for r in wanted if r.feed == feed), key=lambda r: r.published_at)
-        for before, after in zip(rows, rows[1:]):
-            assert after.published_at - spans[after.file_kind] == before.published_at
-
-
-@pytest.mark.parametrize("days,hours,want", [
-    (19, 0, {"LastWeek": 2, "LastDay": 5}),
-    (36, 0, {"LastMonth": 1, "IntraDay": 15}),
-    (2, 16, {"LastDay": 2, "IntraDay": 2}),
-])
-def test_catchup_mix(spark, sf_dir, days, hours, want):
-    import datetime as dt
-
-    from leiledger.sources import publications as pubs
-    latest = dt.datetime(2023, 12, 1, tzinfo=dt.timezone.utc)
-    since = latest - dt.timedelta(days=days, hours=hours)
-    rows = pubs.catchup_files(spark, sf_dir, since).where("feed = 'lei'").collect()
-    got = {}
-    for r in rows:
-        got[r.file_kind] = got.get(r.file_kind, 0) + 1
-    assert got == want
-
-
-def test_catchup_takes_the_publication_after_an_odd_load_time(spark, sf_dir):
-    import datetime as dt
-
-    from leiledger.sources import publications as pubs
-    since = dt.datetime(2023, 11, 30, 3, tzinfo=dt.timezone.utc)
-    rows = pubs.catchup_files(spark, sf_dir, since).where("feed = 'lei'").collect()
-    hours = sum({"LastDay": 24, "IntraDay": 8}[r.file_kind] for r in rows)
-    assert hours == 24  # the publications of 30 November 08:00 and 16:00, and of 1 December 00:00
-
-
 def test_catchup_names_missing_publications(spark, sf_dir):
     from leiledger.sources import publications as pubs
     wanted = pubs.catchup_files(spark, sf_dir)

@@ -15,8 +15,8 @@ def test_uncovered_times(spark):
     at = lambda hours: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)
     rows = [("lei", "full", "f0", 0), ("lei", "IntraDay", "f1", 8), ("lei", "LastDay", "f2", 40),
             ("lei", "IntraDay", "f3", 56), ("rr", "full", "r0", 0), ("rr", "IntraDay", "r1", 8)]
-    files = spark.createDataFrame([(a, b, c, at(h)) for a, b, c, h in rows],
-                                  "feed string, file_kind string, file_path string, published_at timestamp")
+    files = spark.createDataFrame([(i, a, b, len(b), c, at(h)) for i, (a, b, c, h) in enumerate(rows)],
+                                  "file_id long, feed string, file_kind string, kind_rank int, file_path string, published_at timestamp")
     loaded = spark.createDataFrame([("f0",), ("r0",), ("r1",)], "file_path string")
     # The daily file at 40 h covers 24, 32 and 40 h; nothing covers 16 and 48 h.
     got = refresh.uncovered_times(files, loaded).select(F.unix_seconds("published_at").alias("s"), "feed").collect()
