@@ -9,8 +9,9 @@ of words agrees.  Runs are ``MIN_WORDS`` long, or the whole item if that is shor
 A bitmap of fixed size drops most document seeds before the join; it only ever
 drops seeds that no item has.  Short items have masks of their own, which documents
 are only searched with if there are such items.  Whichever words were replaced, a run
-that agrees well enough shares a seed.  The shortest items that are looked for have
-four words, and those only as exact copies: shorter phrases stand in clean texts too.
+that agrees well enough shares a seed.  Items of fewer than ``least_words`` words are
+not looked for, as such phrases stand in clean texts too; those of up to four are only
+found as exact copies.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ MIN_WORDS = 20
 #: Words that a seed reads (1) and ignores (0), with the length of the longest items that it is for (None: all).
 MASKS = {"1111011": None, "11101100101": None, "1101001110011": None, "110101010011": None, "1111100011": None,
          "11010001011": 19, "101001111": 19, "110111": 14, "11100011": 14, "11111": 14,
-         "1111": 7, "11101": 7, "11011": 7, "10111": 7}
+         "1111": 7, "11101": 7, "11011": 7, "10111": 7, "111": 3, "11": 2, "1": 1}
 AGREEMENT = 0.8
+LEAST_WORDS = 4
 
 
 def _seeds(hashes: np.ndarray, first: np.ndarray, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +61,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
-def item_seeds(items: DataFrame) -> DataFrame:
+def item_seeds(items: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(item, item_id, words, mask, seed, item_word): every seed of every benchmark item, with the item's word hashes.
 
     ``item`` tells items apart by ID and text, as IDs can be null or repeated.
@@ -73,7 +75,8 @@ def item_seeds(items: DataFrame) -> DataFrame:
             at, seeds = (np.concatenate(x) for x in zip(*found))
             mask = np.repeat(np.arange(len(MASKS)), [len(x) for x, _ in found])
             row = np.searchsorted(first, at, "right") - 1
-            meant = np.diff(first)[row] <= longest[mask]
+            size = np.diff(first)[row]
+            meant = (size >= least_words) & (size <= longest[mask])
             at, seeds, mask, row = at[meant], seeds[meant], mask[meant], row[meant]
             words = _lists(hashes.view(np.int64), first)
             yield pa.RecordBatch.from_arrays(
@@ -144,9 +147,9 @@ def overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
     return low + int(good[0]), int(covered.sum()), int(np.diff(same)[covered].sum())
 
 
-def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+def contaminated_passages(docs: DataFrame, items: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, n_same): passages that documents share with benchmark items."""
-    seeds = item_seeds(items).checkpoint()
+    seeds = item_seeds(items, least_words).checkpoint()
     masks = {r["mask"] for r in seeds.select("mask").distinct().collect()}
     regions = (candidate_regions(docs, hash_bitmap(seeds, "seed"), masks)
                .withColumn("region", F.monotonically_increasing_id()).checkpoint())

@@ -22,6 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .labelled import class_shares, held_out, in_class_share
 from .textbytes import SOLID, running_hash, span_hashes, text_pieces, word_spans
@@ -193,9 +194,8 @@ def identify(docs: DataFrame, model: PieceModel, keep: tuple[str, ...] = ("doc_i
                 [*rows.columns[1:], pa.array(names[best], pa.string()), pa.array(score)],
                 [*keep, "lang_pred", "score"])
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(F.col("text").cast("string").alias("_text"), *keep).mapInArrow(
-        run, f"{fields}, lang_pred string, score double")
+    shape = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return docs.select(F.col("text").cast("string").alias("_text"), *keep).mapInArrow(run, shape)
 
 
 def _letters(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ bucket in which the budget runs out is refined, level by level.
 
 Null texts have size 0, null sources form one source of their own, and an empty
 table gives an empty result.  Identical rows share one hash, so they are taken
-or left together.
+or left together.  A source may hold any share of the rows: documents meet the few
+figures of their source without being shuffled, as long as those fit a broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 WEIGHTS = (3, 1, 2)
 BUDGET = 1.5
 MOST_COPIES = 2.0
+#: Up to so many sources, their figures (some 50 bytes each) are sent to every task.
+BROADCAST_SOURCES = 200_000
 HASH_BITS = 48
 LEVEL_BITS = 12
 
@@ -59,10 +62,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget:
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
+def _small(per_source: DataFrame, sources: int) -> DataFrame:
+    return F.broadcast(per_source) if sources <= BROADCAST_SOURCES else per_source
+
+
+def thresholds(sized: DataFrame, targets: DataFrame, sources: int) -> DataFrame:
     """Per source: full copies of every document and the hash below which one more is taken.
 
-    ``sized`` has source, size and place.  Each level sums the words of the
+    ``sized`` has source, size and place, and ``targets`` as many rows as ``sources``.  Each level sums the words of the
     buckets inside the last boundary bucket and moves the boundary on; the last
     one takes its bucket in if that comes nearer to the target.
     """
@@ -72,7 +79,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         (F.col("target") - F.floor(ratio) * F.col("source_size")).alias("missing"))
     for shift in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         inside = F.shiftright("place", shift + LEVEL_BITS) == F.shiftright("below", shift + LEVEL_BITS)
-        old = state.withColumnRenamed("source", "of")
+        old = _small(state.withColumnRenamed("source", "of"), sources)
         sums = (sized.join(old, F.col("source").eqNullSafe(F.col("of")) & inside & (F.col("missing") > 0))
                 .groupBy("source", F.shiftright("place", shift).alias("bucket"))
                 .agg(F.sum("size").alias("words"), F.first("missing").alias("missing")))
@@ -99,12 +106,13 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: fl
     narrow = sized.select("source", "size", "place").checkpoint()
     targets = source_targets(narrow.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, budget, most).checkpoint()
-    plan = (thresholds(narrow, targets).withColumnRenamed("source", "of")
+    sources = targets.count()
+    plan = (thresholds(narrow, targets, sources).withColumnRenamed("source", "of")
             .join(targets.withColumnRenamed("source", "_source"), F.col("of").eqNullSafe(F.col("_source"))))
     copies = (F.col("_copies") + (F.col("place") < F.col("_below")).cast("long"))
     plan = plan.select(F.col("of").alias("_of"), F.col("copies").alias("_copies"), F.col("below").alias("_below"),
                        "source_size", "target")
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_of")))
+    return (sized.join(_small(plan, sources), F.col("source").eqNullSafe(F.col("_of")))
             .withColumn("copies", copies).drop("_of", "_copies", "_below"))
 
 

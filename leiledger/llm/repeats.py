@@ -15,7 +15,8 @@ never sorted position by position:
    itself.
 
 Nulls read as empty texts; texts shorter than ``LENGTH`` keep every byte.  Equal
-rows are copies of each other like any two documents.
+rows are copies of each other like any two documents.  A text of any length is
+read whole by one task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from .bitmap import hash_bitmap, may_hold
 from .textbytes import mixed, running_hash, span_hashes, text_pieces
@@ -35,7 +37,8 @@ LENGTH = 200
 #: Short strings per string; a power of two.
 CHOICES = 128
 SHORT = LENGTH - CHOICES + 1
-_PLACE_BITS = 28
+#: Enough for the longest text that a column can hold.
+_PLACE_BITS = 31
 
 
 class Runs(NamedTuple):
@@ -165,8 +168,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[:-1], pa.array(removed, spans), pa.array(kept, pa.binary())], names)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(run, f"{fields}, removed array<struct<start: int, stop: int>>, kept binary")
+    removed = ArrayType(StructType().add("start", "integer").add("stop", "integer"))
+    return joined.mapInArrow(run, StructType(list(docs.schema)).add("removed", removed).add("kept", "binary"))
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

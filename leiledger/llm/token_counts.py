@@ -6,13 +6,15 @@ text; token spans are then joined to section spans.  A token that crosses a bord
 belongs to the section that holds most of its bytes, the earlier one of equals.
 
 Sections are lines, each with the line break that ends it.  Null and empty texts
-have no sections.
+have no sections.  Texts of any length are encoded whole.  Other columns of the
+documents play no part, whatever their names.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,15 +25,35 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the pattern's look-ahead would exhaust its stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+class Encoder:
+    """Encodes texts as the vocabulary's own encoder does, also those with very long white space."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        tokens, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The pattern makes one piece of white space up to its last character, which goes with what follows.
+            end = space.end() - (space.end() < len(text))
+            tokens += self._words.encode_ordinary(text[at:space.start()])
+            tokens += self._piece.encode_ordinary(text[space.start():end])
+            at = end
+        return tokens + self._words.encode_ordinary(text[at:])
+
+
+def load_encoding(path: str) -> tuple[Encoder, np.ndarray]:
     """The encoder of a rank file, and the bytes of each token."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return Encoder(ranks), sizes
 
 
 def tokens_by_section(ends: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

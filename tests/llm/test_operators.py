@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import re
 from collections import Counter
 
@@ -93,6 +94,14 @@ def test_short_items_are_found(table, spark):
         (i, n, 120, n - n // 5) for i, (n, _) in enumerate(items)}
 
 
+def test_shortest_items_are_looked_for_on_request(table, spark):
+    items = spark.createDataFrame([(n, " ".join(["zebra", "quagga", "okapi"][:n])) for n in (1, 2, 3)], "item_id long, text string")
+    docs = table([f"{prose(1, 30)} zebra quagga okapi {prose(2, 30)}", f"zebra {prose(3, 30)} quagga", prose(4)])
+    assert decontamination.contaminated_passages(docs, items).count() == 0
+    got = decontamination.contaminated_passages(docs, items, least_words=1).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(0, 1, 30), (0, 2, 30), (0, 3, 30), (1, 1, 0)}
+
+
 def test_items_with_null_or_repeated_ids_are_found(table, spark):
     items = [(None, prose(40, 30)), (None, prose(41, 30)), (1, prose(42, 30)), (1, prose(43, 30))]
     docs = table([prose(50 + i) + " " + text for i, (_, text) in enumerate(items)])
@@ -206,7 +215,7 @@ def test_far_queries_and_small_tables_get_all_their_neighbours(spark):
 
 
 def test_tokens_of_sections_add_up(table):
-    encoding, _ = token_counts.load_encoding(__import__("os").environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    encoding, _ = token_counts.load_encoding(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
     texts = ODD + ["a\n\n\n\nb c\n", "ünïcödé\nline"]
     got = token_counts.section_tokens(table(texts)).collect()
     for i, t in enumerate(texts):
@@ -215,6 +224,15 @@ def test_tokens_of_sections_add_up(table):
         assert sum(r.n_bytes for r in own) == len((t or "").encode())
 
 
+def test_very_long_white_space_gives_the_same_tokens(table):
+    encoder, _ = token_counts.load_encoding(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    for space in (" " * 20_000, "\n" * 20_000, " \n\t\u3000" * 5_000):
+        for text in (space, f"a{space}b", f"{space}\nb{space}", f"!{space} 7{space}\t"):
+            assert encoder.encode_ordinary(text) == encoder._words.encode_ordinary(text)
+    text = "a" + " " * 1_000_000 + "b\nc"
+    assert [(r.section, r.n_bytes) for r in token_counts.section_tokens(table([text])).collect()] == [(0, 1_000_003), (1, 1)]
+
+
 def test_crossing_token_goes_to_the_section_with_most_of_it():
     owned, crossing = token_counts.tokens_by_section(np.array([2, 6, 8, 12]), np.array([3, 10, 12]))
     assert owned.tolist() == [1, 3, 0] and crossing.tolist() == [0, 2, 0]

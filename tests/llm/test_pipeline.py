@@ -36,3 +36,19 @@ def test_empty_table_passes_all_stages(spark, table, tmp_path):
 def test_documents_without_any_language_label_stay(spark, table, tmp_path):
     docs = table([prose(1), "żółw", "文", "123 456", "", None])
     assert {r.text for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {prose(1), "żółw", "文"}
+
+
+def test_columns_of_any_name_pass_all_stages(spark, table, tmp_path):
+    passage = prose(901, 80)
+    texts = [*(prose(i, 100) for i in range(20)), prose(51) + " " + passage, prose(52) + " " + passage]
+    names = ["score", "lang_pred", "_text", "_key", "removed", "kept", "key", "size", "place", "copies", "target", "source_size",
+             "hits", "words", "_others", "a.b", "copy"]
+    docs = table(texts, langs=["x"] * len(texts)).drop("n_chars").selectExpr("*", *[f"concat('{n}', doc_id) AS `{n}`" for n in names])
+    spark.createDataFrame([(1, prose(900, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+        docs.write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    rows = docs.collect()
+    assert {r.doc_id for r in rows} <= set(range(len(texts))) and rows
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names[:-1]) and all(r.copy in (1, 2) for r in rows)
