@@ -50,10 +50,3 @@ def class_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> t
     return (docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id"),
             {value: max(shares.values()) / share for value, share in shares.items()})
 
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """(doc_id, text, label) of about ``most`` labelled documents; both tables are cut before they are joined."""
-    labels = labels.where(F.col(label).isNotNull())
-    keep = hash_share(labels, most)
-    return (docs.where(keep).select("doc_id", F.col("text").cast("string"))
-            .join(labels.where(keep).select("doc_id", F.col(label).cast("int").alias("label")), "doc_id"))

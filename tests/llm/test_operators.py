@@ -258,6 +258,31 @@ def test_attention_gradients_and_held_out_quality(table):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(table(ODD), model).collect())
 
 
+def _worded(spark, size, good):
+    """Documents of 40 words; good ones differ only in which words they prefer."""
+    word = "concat('w', pmod(xxhash64(id, k), 500), if({good} and pmod(xxhash64(k, id), 4) = 0, 'x', ''))"
+    return spark.range(size).selectExpr("id AS doc_id", f"cast({good} AS int) AS label",
+                                        f"array_join(transform(sequence(1, 40), k -> {word.format(good=good)}), ' ') AS text")
+
+
+def test_words_alone_tell_quality(spark):
+    docs = _worded(spark, 1200, "id % 2 = 0")
+    model = quality.learn(docs.where("doc_id < 800"))
+    got = quality.score_quality(docs.where("doc_id >= 800"), model).collect()
+    assert np.mean([(r.score > 0.5) == (r.doc_id % 2 == 0) for r in got]) > 0.95
+
+
+def test_few_good_documents_among_very_many_are_learned(spark):
+    """60 good documents among 200,000; half as many new ones must come out on top of 2,000 others."""
+    labels = spark.range(200_000).selectExpr("id AS doc_id", "cast(id % 3331 = 0 AS int) AS quality")
+    docs = _worded(spark, 260_000, "(id % 3331 = 0 or id >= 200000 and id % 2000 = 0)")
+    model = quality.learn(*labelled.class_sample(docs, labels, "quality", quality.SAMPLE_DOCS))
+    got = quality.score_quality(docs.where("doc_id >= 200000 and (doc_id % 3331 > 0) and doc_id % 25 = 0"), model).collect()
+    scores = sorted(got, key=lambda r: -r.score)
+    good = sum(r.doc_id % 2000 == 0 for r in got)
+    assert sum(r.doc_id % 2000 == 0 for r in scores[:good]) >= 0.9 * good
+
+
 def test_terms_are_found_at_word_starts_and_within_one_edit():
     terms = ["grobul", "zark"]
     automaton = toxicity.TermAutomaton(terms)
