@@ -6,9 +6,9 @@ by the forward algorithm; a text's is the product over its words.  The likeliest
 language wins, and its score is its posterior probability.
 
 Piece probabilities come from a bounded sample of labelled texts, which takes rare
-languages whole.  Texts that are
-null or hold no letter are undetermined (``und``), as is everything when no
-labelled text exists.
+languages whole.  Texts that are null or hold no letter are undetermined (``und``), as
+is everything when no labelled text exists.  Texts are read whole, also those without
+any white space, which are one word each.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SMOOTHING = 0.1
 UNDETERMINED = "und"
 REMEMBERED_WORDS = 1_000_000
 _RESCALE = 8
+#: Longer words are worked out one by one, in blocks of so many bytes.
+LONG_WORD = 256
+BLOCK_BYTES = 1 << 16
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -99,6 +102,13 @@ class PieceModel:
         one byte at a time, longest first, so that those still open lie in front.
         """
         lengths = np.diff(bounds)
+        if lengths.max(initial=0) > LONG_WORD:
+            long = lengths > LONG_WORD
+            out = np.empty((len(lengths), len(self.langs)))
+            out[long] = [self.long_word_likelihood(data[a:b]) for a, b in zip(bounds[:-1][long], bounds[1:][long])]
+            short = np.repeat(~long, lengths)
+            out[~long] = self.word_likelihoods(data[short], np.concatenate([[0], np.cumsum(lengths[~long])]))
+            return out
         order = np.argsort(-lengths, kind="stable")
         begin, lengths = bounds[:-1][order], lengths[order]
         sums = running_hash(data)
@@ -112,11 +122,7 @@ class PieceModel:
             here[:n] = 0.0
             for size in range(1, min(at, self.longest) + 1):
                 spots = begin[:n] + (at - size)
-                hashes = span_hashes(sums, spots, spots + size)
-                hit = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-                slot = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
-                same = self.hashes[slot] == hashes[hit]
-                hit, slot = hit[same], slot[same]
+                slot, hit = self._slots(span_hashes(sums, spots, spots + size))
                 here[hit] += ring[(at - size) % len(ring)][hit] * self.chance[slot]
             ended = int(np.searchsorted(-lengths, -at, "left"))
             done[ended:n] = np.log(np.maximum(here[ended:n], 1e-300)) + logs[ended:n]
@@ -129,6 +135,40 @@ class PieceModel:
         return out
 
 
+    def long_word_likelihood(self, data: np.ndarray) -> np.ndarray:
+        """The same for one word, whose pieces are looked up a block at a time before the pass over its bytes."""
+        ring = np.zeros((self.longest + 1, len(self.langs)))
+        ring[0] = 1.0
+        logs = np.zeros(len(self.langs))
+        for block in range(0, len(data), BLOCK_BYTES):
+            left = max(0, block - self.longest)
+            sums = running_hash(data[left:block + BLOCK_BYTES])
+            found = []
+            for size in range(1, min(len(sums) - 1, self.longest) + 1):
+                start = np.arange(max(0, block - left - size + 1), len(sums) - size)
+                slot, hit = self._slots(span_hashes(sums, start, start + size))
+                found.append(np.stack([start[hit] + (left + size), np.full(len(hit), size), slot]))
+            end, size, slot = np.concatenate(found, axis=1)
+            order = np.argsort(end, kind="stable")
+            chance, source = self.chance[slot[order]], (end - size)[order] % len(ring)
+            stop = min(len(data), block + BLOCK_BYTES)
+            cuts = np.searchsorted(end[order], np.arange(block + 1, stop + 2)).tolist()
+            for at, a, b in zip(range(block + 1, stop + 1), cuts, cuts[1:]):
+                here = ring[at % len(ring)] = (ring[source[a:b]] * chance[a:b]).sum(axis=0)
+                if at % _RESCALE == 0:
+                    scale = np.maximum(here, 1e-280)
+                    ring /= scale
+                    logs += np.log(scale)
+        return np.log(np.maximum(ring[len(data) % len(ring)], 1e-300)) + logs
+
+    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the vocabulary of those ``hashes`` that are pieces, and which ones those are."""
+        hit = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        slot = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
+        same = self.hashes[slot] == hashes[hit]
+        return slot[same], hit[same]
+
+
 class WordScores:
     """Word likelihoods of a task's texts; each different word is worked out once while it is remembered."""
 

@@ -145,6 +145,27 @@ def test_piece_likelihood_sums_all_segmentations():
     assert np.allclose(np.exp(got), [total(w) for w in words])
 
 
+def test_long_words_have_the_same_likelihood(monkeypatch):
+    rng = np.random.default_rng(2)
+    pieces = [b" ", b"a", b"b", b"c", b"ab", b" ab", b"bca", b"caab", b"abcabcab"]
+    model = language.PieceModel(pieces, {"x": dict(enumerate(range(1, 10))), "y": {0: 5, 4: 9, 7: 3}})
+    words = [b" " + bytes(rng.choice([97, 98, 99], n).tolist()) for n in (3, 700, 30, 64, 65, 900, 0, 4000)]
+    data, bounds = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+    monkeypatch.setattr(language, "LONG_WORD", 10_000)
+    want = model.word_likelihoods(data, bounds)
+    monkeypatch.setattr(language, "LONG_WORD", 60)
+    monkeypatch.setattr(language, "BLOCK_BYTES", 64)
+    assert np.allclose(model.word_likelihoods(data, bounds), want)
+
+
+def test_a_long_text_without_spaces_is_identified(table):
+    """300,000 bytes in one word."""
+    texts = [*[prose(i) for i in range(20)], *["грустно было видеть это поле " * 20] * 20]
+    model = language.learn(table(texts, langs=["x"] * 20 + ["ru"] * 20).where("lang IS NOT NULL"))
+    docs = table(["грустнобыловидетьэтополе" * 6_500, prose(3, 60_000).replace(" ", "")])
+    assert {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()} == {0: "ru", 1: "x"}
+
+
 def test_languages_are_told_apart_and_blanks_are_undetermined(table):
     other = prose(20, 2000).replace("a", "ø").replace("n", "zh")
     docs = table(ODD + ["12 34 !", other[:900], prose(21)], langs=["x"] * 11 + ["y", "x"])
