@@ -15,11 +15,6 @@ def _within(share: Column | float) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) < (F.lit(share) * (1 << 53)).cast("long")
 
 
-def hash_share(rows: DataFrame, most: int) -> Column:
-    """A filter on doc_id that keeps about ``most`` of ``rows``, or all if there are fewer."""
-    return _within(min(1.0, most / max(1, rows.count())))
-
-
 def class_shares(rows: DataFrame, label: str, most: int) -> dict:
     """The share of each label's rows that makes about ``most`` in all: rare labels whole, common ones equally many."""
     counts = sorted(((r["n"], r[label]) for r in rows.where(F.col(label).isNotNull()).groupBy(label)
