@@ -34,8 +34,8 @@ def page_records(body="body") -> Column:
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """One row per (request_url, page): the latest fetch, ties to the greater body text."""
-    last = F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "body"))
+    """One row per (request_url, page): the latest fetch, ties to the greater status, then the greater body text."""
+    last = F.max(F.struct("fetched_at", "http_status", "body"))
     return pages.groupBy("request_url", "page").agg(last.alias("f")) \
         .select("request_url", "page", "f.http_status", "f.body")
 
@@ -46,9 +46,16 @@ def read_requests(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(read, failed)``: ``read`` has ``request_url, page, records`` for
     every page before the stopping point of a request that did not fail;
     ``failed`` has ``request_url, page, http_status`` of the first failing page.
+    The parsed pages are written once below the shared folder, as finding each
+    request's end reads their page numbers several times and their records once.
     """
-    pages = latest_fetches(pages).withColumn("records", page_records())
-    pages = pages.withColumn("error", (F.col("http_status") != 200) | F.col("records").isNull())
+    spark = pages.sparkSession
+    parsed_dir = f"{new_output_dir(spark, 'parsed_pages')}/pages"
+    records = F.col("records")
+    latest_fetches(pages).select("request_url", "page", "http_status", page_records().alias("records")) \
+        .withColumn("error", F.coalesce(F.col("http_status") != 200, F.lit(True)) | records.isNull()) \
+        .withColumn("empty", ~F.col("error") & (F.size(records) == 0)).write.parquet(parsed_dir)
+    pages = spark.read.parquet(parsed_dir)
     present = pages.select("request_url", "page")
     # The first page number missing from a request: reading cannot go past it.
     successors = present.select("request_url", (F.col("page") + 1).alias("page"))
@@ -57,7 +64,7 @@ def read_requests(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("request_url").agg(F.min("page").alias("gap"))
     marks = pages.groupBy("request_url").agg(
         F.min(F.when(F.col("error"), F.col("page"))).alias("first_error"),
-        F.min(F.when(~F.col("error") & (F.size("records") == 0), F.col("page"))).alias("first_empty"))
+        F.min(F.when(F.col("empty"), F.col("page"))).alias("first_empty"))
     plan = marks.join(gaps, "request_url", "left").select(
         "request_url", "first_error",
         F.least(F.col("first_empty"), F.col("gap")).alias("stop"))

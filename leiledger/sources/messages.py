@@ -1,12 +1,10 @@
 """The mixed record stream: tell record kinds apart, decode payloads, check them against the shapes.
 
-Each message carries one JSON record of any kind.  Everything here is a Column
-expression evaluated inside the scan's stage (no Python, no shuffle beyond the
-one that drops redelivered copies by ``seq``).  The shape check walks the
-declared record shape: for every object level it compares the payload's keys
-with the declared field names, descending into each declared struct and into
-each element of a declared array of structs, so an undeclared key is found at
-any depth without a per-row interpreter.
+Each message carries one JSON record of any kind.  Kinds are told and records
+decoded by Column expressions inside the scan's stage.  The check against the
+declared record shapes looks at each different payload shape once: a feed has
+millions of messages but few shapes, so the shapes make a small table whose
+verdicts are joined back to the messages.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from leiledger.schemas import (ENTITY_DDL, EXCEPTION_DDL, MIXED_RECORD_DDL, RELA
 from leiledger.session import new_output_dir
 from leiledger.sources.tables import read_table
 
+# The key that tells a record's kind, in the order in which they are looked for.
+KIND_KEYS = {"Entity": "lei", "Relationship": "rr", "ExceptionCategory": "repex"}
 
 
 @cache
@@ -41,16 +41,25 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def json_value_kind(text: Column) -> Column:
-    """``OBJECT`` or ``ARRAY`` for a text that is one such JSON value, ``OTHER`` for anything else.
+def _listed(text: Column) -> Column:
+    """The text parsed as the only element of a list; null when that is no valid JSON.
 
-    The text is parsed as the only element of a list, so that what follows a
-    complete value makes it invalid or a second element.
+    In a list, anything that follows a complete value makes the text invalid
+    or a second element, which :func:`_alone` tells.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    shape = F.regexp_extract(F.schema_of_variant(parsed), "^ARRAY<(OBJECT|ARRAY)<", 1)
-    return F.when(alone & (shape != ""), shape).otherwise(F.lit("OTHER"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _alone(listed: Column) -> Column:
+    return F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
+def json_value_kind(text: Column) -> Column:
+    """``OBJECT`` or ``ARRAY`` for a text that is one such JSON value, ``OTHER`` for anything else."""
+    parsed = _listed(text)
+    first = F.regexp_extract(text, r"^[ \t\r\n]*([\[{])", 1)
+    return F.when(first.isin("{", "[") & parsed.isNotNull() & _alone(parsed),
+                  F.when(first == "{", "OBJECT").otherwise("ARRAY")).otherwise("OTHER")
 
 
 def is_json_object(payload="payload") -> Column:
@@ -58,73 +67,109 @@ def is_json_object(payload="payload") -> Column:
     return json_value_kind(_c(payload)) == "OBJECT"
 
 
-def _present(payload: Column, key: str) -> Column:
-    """The key exists with a non-null value (JSON null counts as absent)."""
-    return F.get_json_object(payload, f"$.{key}").isNotNull()
+def _holds(listed: Column, key: str) -> Column:
+    """The only element has the key with a non-null value (JSON null counts as absent)."""
+    value = F.try_variant_get(listed, f"$[0].{key}", "variant")
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _kind_of(listed: Column) -> Column:
+    """The record kind of the only element, by the first of the telling keys it holds."""
+    return F.coalesce(*[F.when(_holds(listed, key), kind) for key, kind in KIND_KEYS.items()])
 
 
 def record_kind(payload="payload") -> Column:
     """'lei' (has Entity), else 'rr' (has Relationship), else 'repex' (has ExceptionCategory), else null."""
     p = _c(payload)
-    return (F.when(~is_json_object(p), F.lit(None).cast("string"))
-            .when(_present(p, "Entity"), F.lit("lei"))
-            .when(_present(p, "Relationship"), F.lit("rr"))
-            .when(_present(p, "ExceptionCategory"), F.lit("repex")))
-
-
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds])
-
-
-def undeclared_keys(json_text: Column, shape: T.StructType) -> Column:
-    """True when the JSON object in ``json_text`` has a key, at any depth, outside ``shape``."""
-    names = [f.name for f in shape.fields]
-    conds = [F.exists(F.json_object_keys(json_text), lambda k: ~k.isin(*names))]
-    for field in shape.fields:
-        child = F.get_json_object(json_text, f"$.{field.name}")
-        dtype = field.dataType
-        if isinstance(dtype, T.StructType):
-            conds.append(undeclared_keys(child, dtype))
-        elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-            elements = F.from_json(child, "array<string>")
-            conds.append(F.exists(elements, _element_check(dtype.elementType)))
-        else:
-            # An object where a scalar or a scalar list is declared brings its own keys.
-            conds.append(F.size(F.json_object_keys(child)) > 0)
-    return _any(conds)
+    return F.when(is_json_object(p), _kind_of(_listed(p)))
+
+
+def has_undeclared_key(value, shape: T.DataType) -> bool:
+    """Whether a decoded JSON value has an object key, at any depth, outside the declared ``shape``."""
+    todo = [(value, shape)]
+    while todo:
+        value, shape = todo.pop()
+        if isinstance(value, list):
+            inner = shape.elementType if isinstance(shape, T.ArrayType) else shape
+            todo.extend((item, inner) for item in value)
+        elif isinstance(value, dict):
+            declared = {f.name: f.dataType for f in shape.fields} if isinstance(shape, T.StructType) else {}
+            if not declared.keys() >= value.keys():
+                return True
+            todo.extend((item, declared[key]) for key, item in value.items())
+    return False
+
+
+def _missing_required(parsed: Column, kind: Column) -> Column:
+    """True when a required field of the record's kind is absent, null or empty text."""
+    out = F.lit(False)
+    for feed, paths in REQUIRED_FIELDS.items():
+        values = [F.try_variant_get(parsed, f"$[0].{path}", "string") for path in paths]
+        out = F.when(kind == feed, reduce(lambda a, b: a | b, [F.coalesce(v, F.lit("")) == "" for v in values])) \
+            .otherwise(out)
+    return out
 
 
-def _element_check(shape: T.StructType):
-    return lambda element: undeclared_keys(element, shape)
+def message_facts(messages: DataFrame) -> DataFrame:
+    """What one parse of each message tells: ``seq, payload, is_object, kind, shape, incomplete``.
 
+    ``shape`` names the payload's nested keys and value types; messages with
+    the same shape have the same keys at the same places.  A list of mixed
+    values hides its keys from that name, so such a message has a shape of its
+    own.  ``incomplete`` tells that a required field is missing.
+    """
+    parsed = F.col("parsed")
+    shape = F.schema_of_variant(parsed)
+    facts = messages.select("seq", "payload", _listed(F.col("payload")).alias("parsed")) \
+        .select("seq", "payload", "parsed", shape.alias("shape"), _alone(parsed).alias("alone"))
+    is_object = F.coalesce(F.col("alone") & F.col("shape").startswith("ARRAY<OBJECT<"), F.lit(False))
+    kind = F.when(is_object, _kind_of(parsed))
+    facts = facts.select("seq", "payload", "parsed", "shape", is_object.alias("is_object"), kind.alias("kind"))
+    own = F.concat_ws(" ", F.lit("message"), F.col("seq"))
+    return facts.select("seq", "payload", "is_object", "kind",
+                        F.when(F.col("shape").contains("VARIANT"), own).otherwise(F.col("shape")).alias("shape"),
+                        _missing_required(parsed, F.col("kind")).alias("incomplete"))
+
+
+def judged_shapes(facts: DataFrame) -> DataFrame:
+    """Each different shape of the messages of a known kind, and whether it has an undeclared key.
+
+    One message stands for all of its shape, so the walk through the declared
+    record shape runs once per shape and not once per message.
+    """
+    def judge(batches):
+        import json
 
-def _missing(record: Column, path: str) -> Column:
-    value = reduce(lambda acc, part: acc.getField(part), path.split("."), record)
-    return value.isNull() | (value == F.lit(""))
+        import pandas as pd
+        for batch in batches:
+            bad = [has_undeclared_key(json.loads(text), declared[kind])
+                   for kind, text in zip(batch["kind"], batch["payload"])]
+            yield pd.DataFrame({"shape": batch["shape"], "undeclared": pd.Series(bad, dtype=bool)})
 
+    declared = kind_shapes()
+    known = facts.where(F.col("kind").isNotNull())
+    chosen = known.groupBy("shape").agg(F.min("seq").alias("chosen")).select("chosen")
+    samples = known.join(chosen, F.col("seq").eqNullSafe(F.col("chosen")), "left_semi")
+    return samples.select("kind", "shape", "payload").mapInPandas(judge, "shape string, undeclared boolean")
 
-def missing_required(record: Column, kind: Column) -> Column:
-    """True when a required field of the record's kind is absent, null or empty text."""
-    out = F.lit(False)
-    for feed, paths in REQUIRED_FIELDS.items():
-        miss = _any([_missing(record, p) for p in paths])
-        out = F.when(kind == feed, miss).otherwise(out)
-    return out
 
+def checked_messages(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Messages (one per ``seq``) with the first failing check as ``verdict``, or 'ok'.
 
-def verdict(payload="payload") -> Column:
-    """The first failing check of a message, or 'ok'."""
-    p = _c(payload)
-    kind = record_kind(p)
-    record = F.from_json(p, mixed_shape())
-    undeclared = F.lit(False)
-    for feed, shape in kind_shapes().items():
-        undeclared = F.when(kind == feed, undeclared_keys(p, shape)).otherwise(undeclared)
-    return (F.when(~is_json_object(p), F.lit("unparsable"))
-            .when(kind.isNull(), F.lit("unknown_kind"))
-            .when(undeclared, F.lit("undeclared_field"))
-            .when(missing_required(record, kind), F.lit("missing_required"))
-            .otherwise(F.lit("ok")))
+    What the parse tells and the judged shapes are written below ``root`` and
+    read again, so a message is parsed once, and Spark knows the size of the
+    shapes table when it decides whether to broadcast it.
+    """
+    message_facts(messages).write.parquet(f"{root}/facts")
+    facts = spark.read.parquet(f"{root}/facts")
+    judged_shapes(facts).write.parquet(f"{root}/shapes")
+    verdict = (F.when(~F.col("is_object"), "unparsable")
+               .when(F.col("kind").isNull(), "unknown_kind")
+               .when(F.col("undeclared"), "undeclared_field")
+               .when(F.col("incomplete"), "missing_required")
+               .otherwise("ok"))
+    return facts.join(spark.read.parquet(f"{root}/shapes"), "shape", "left") \
+        .select("seq", "payload", verdict.alias("verdict"))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -157,7 +202,7 @@ SELECT DISTINCT seq, {_KIND_SQL} AS kind FROM (SELECT seq, {_OBJ_SQL} FROM feed_
 def decode_records(messages: DataFrame) -> DataFrame:
     """Messages that are JSON objects, with ``kind`` and the record decoded to the mixed shape."""
     objs = messages.where(is_json_object())
-    return objs.select("*", record_kind().alias("kind"),
+    return objs.select("*", _kind_of(_listed(F.col("payload"))).alias("kind"),
                        F.from_json("payload", mixed_shape()).alias("record"))
 
 
@@ -197,9 +242,7 @@ FROM k
 def strict_schema_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per distinct message; every message that is not 'ok' goes to a quarantine table."""
     msgs = distinct_messages(read_table(spark, data_dir, "feed_messages"))
-    checked = msgs.select("seq", "payload", verdict().alias("verdict"))
     root = new_output_dir(spark, "strict_schema_filter")
-    checked.write.parquet(f"{root}/checked")
-    checked = spark.read.parquet(f"{root}/checked")
+    checked = checked_messages(spark, msgs, root)
     checked.where(F.col("verdict") != "ok").write.parquet(f"{root}/quarantine")
     return checked.select("seq", "verdict")

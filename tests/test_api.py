@@ -31,7 +31,7 @@ def expected(rows):
     latest = {}
     for r in rows:
         key = (r["request_url"], r["page"])
-        rank = (r["fetched_at"], r["body"])
+        rank = (r["fetched_at"], r["http_status"], r["body"])
         if key not in latest or rank > latest[key][0]:
             latest[key] = (rank, r)
     by_url = {}
@@ -89,6 +89,8 @@ def test_made_up_pages(spark):
         ("u3", 1, 200, t0, json.dumps({"data": rec(4)})), ("u3", 3, 200, t0, arr(5)),
         ("u4", 1, 200, t0, arr(6)), ("u4", 1, 200, t1, arr(7, 8)), ("u4", 2, 200, t0, "["),
         ("u5", 2, 200, t0, arr(9)),
+        # Fetched twice at the same time: the greater status counts, here an error with the smaller body text.
+        ("u6", 1, 200, t0, arr(10)), ("u6", 1, 500, t0, "A"), ("u6", 2, 200, t0, "[]"),
     ]
     df = spark.createDataFrame(rows, "request_url string, page long, http_status int, fetched_at timestamp, body string")
     got = _check(spark, df)

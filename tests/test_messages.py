@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leiledger.schemas import REQUIRED_FIELDS
+from leiledger.session import new_output_dir
 from leiledger.sources import messages as msg
 
 from .compare import assert_same_rows
@@ -38,14 +39,12 @@ def _kind(obj):
 
 
 def _extra(value, shape) -> bool:
-    if isinstance(shape, T.StructType):
-        if not isinstance(value, dict):
-            return False
-        fields = {f.name: f.dataType for f in shape.fields}
-        return any(k not in fields or _extra(v, fields[k]) for k, v in value.items())
-    if isinstance(shape, T.ArrayType):
-        return isinstance(value, list) and any(_extra(v, shape.elementType) for v in value)
-    return isinstance(value, dict) and len(value) > 0
+    if isinstance(value, list):
+        return any(_extra(v, shape.elementType if isinstance(shape, T.ArrayType) else shape) for v in value)
+    if not isinstance(value, dict):
+        return False
+    fields = {f.name: f.dataType for f in shape.fields} if isinstance(shape, T.StructType) else {}
+    return any(k not in fields or _extra(v, fields[k]) for k, v in value.items())
 
 
 def _missing(obj, path) -> bool:
@@ -86,6 +85,15 @@ ODD_PAYLOADS = [
     '"RelationshipPeriods":[{"StartDate":"s","Extra":1}]},'
     '"Registration":{"LastUpdateDate":"d","RegistrationStatus":"PUBLISHED","ValidationSources":"v"}}',
     '{"Entity":{"LegalName":{"name":"x"}},"LEI":"L"}',
+    '{"Entity":{"LegalName":[{"name":"x"}]},"LEI":"L"}',
+    # Lists of mixed values: their keys do not show in the shape's name, so each is judged on its own.
+    '{"Relationship":{"RelationshipPeriods":[{"StartDate":"s"},1]}}',
+    '{"Relationship":{"RelationshipPeriods":[{"Extra":"s"},1]}}',
+    '{"Relationship":{"RelationshipPeriods":[{"Extra":{"StartDate":1}},{"Extra":2}]}}',
+    '{"ExceptionCategory":"C","a key, with: <signs>`":1}',
+    '{"entity":{},"ExceptionCategory":"C"}',
+    '{"LEI":"X1","ExceptionCategory":"C"}, {"LEI":"X2"}',
+    "",
     '{"Entity":null,"ExceptionCategory":null}',
     '{"flush":true}',
     '[1,2]',
@@ -100,12 +108,26 @@ def test_verdicts_match_plain_checker(spark, sf_dir):
     extra = spark.createDataFrame([(-(i + 1), p) for i, p in enumerate(ODD_PAYLOADS)],
                                   "seq long, payload string")
     df = landed.unionByName(extra)
-    got = {r.seq: r.v for r in df.select("seq", msg.verdict().alias("v")).collect()}
+    root = new_output_dir(spark, "verdicts")
+    got = {r.seq: r.verdict for r in msg.checked_messages(spark, df, root).collect()}
     want = {r.seq: expected_verdict(r.payload) for r in df.collect()}
     assert got == want
     assert {"ok", "unparsable", "unknown_kind", "undeclared_field", "missing_required"} <= set(got.values())
 
 
+def test_each_shape_is_judged_once(spark, sf_dir):
+    facts = msg.message_facts(msg.distinct_messages(spark.read.parquet(f"{sf_dir}/feed_messages.parquet")))
+    shapes = msg.judged_shapes(facts)
+    assert shapes.count() == shapes.select("shape").distinct().count() < facts.count() / 10
+
+
+def test_a_message_without_seq_gets_a_verdict(spark):
+    payload = '{"ExceptionCategory":"C","Surprise":1}'
+    df = spark.createDataFrame([(None, payload)], "seq long, payload string")
+    assert [r.verdict for r in msg.checked_messages(spark, df, new_output_dir(spark, "verdicts")).collect()] \
+        == ["undeclared_field"]
+
+
 def test_strict_schema_filter_quarantines(spark, sf_dir):
     out = msg.strict_schema_filter(spark, sf_dir)
     counts = {r.verdict: r["count"] for r in out.groupBy("verdict").count().collect()}
