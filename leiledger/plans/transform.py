@@ -28,7 +28,7 @@ are cut into parts that pass one summary row on (``operators.running``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +45,7 @@ from leiledger.plans.record_views import jurisdiction_name
 from leiledger.plans.slots import EMISSION_SCHEMA, slot_folder
 from leiledger.plans.statements import party_statement_type, reason_family
 from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
-from leiledger.session import is_written
+from leiledger.session import is_written, written_once
 from leiledger.sources.tables import publications, read_table
 
 HEAD_COLUMNS = ["kind", "series_key", "head_id", "base_id", "voids", "is_void", "subject_id",
@@ -75,25 +75,35 @@ class Ledger:
 class RunState:
     """What committed runs before ``run_id`` left: statements, heads, slots and processed keys.
 
-    ``held`` collects the run's intermediate frames that several outputs read.
-    They are checkpointed to the shared folder (``spark.checkpoint.dir``):
-    computed once, kept when an executor is lost, and with their lineage cut,
-    so later steps plan against a short plan instead of the whole run.
+    ``heads`` and ``slots`` have one row per series and slot.  ``stored_heads``
+    and ``stored_slots`` are the rows behind them, one per run that changed
+    one: a run picks the few it touches from these before it aggregates them,
+    so that the rest of the state is neither shuffled nor copied.
     """
 
     statements: DataFrame | None = None
     heads: DataFrame | None = None
     slots: DataFrame | None = None
     records: DataFrame | None = None
-    held: list = field(default_factory=list)
+    stored_heads: DataFrame | None = None
+    stored_slots: DataFrame | None = None
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        df = df.checkpoint(eager=True)
-        self.held.append(df)
-        return df
 
-    def release(self) -> None:
-        self.held.clear()
+def keep(df: DataFrame) -> DataFrame:
+    """Rows of a run that several of its outputs read, written once below the shared folder."""
+    return written_once(df, "run_tables")
+
+
+def latest_heads(stored: DataFrame) -> DataFrame:
+    """The head that the last run left, per series."""
+    return stored.groupBy("kind", "series_key").agg(
+        F.max_by(F.struct(*[c for c in HEAD_COLUMNS if c not in ("kind", "series_key")]),
+                 "run_id").alias("h")).select("kind", "series_key", "h.*")
+
+
+def latest_slots(stored: DataFrame) -> DataFrame:
+    """The state that the last run left, per exception slot."""
+    return stored.groupBy("slot_key").agg(F.max_by("state", "run_id").alias("state"))
 
 
 def _committed(spark: SparkSession, ledger: Ledger, before: int) -> DataFrame | None:
@@ -140,14 +150,22 @@ def load_state(spark: SparkSession, ledger: Ledger, before: int) -> RunState:
             .withColumn("run_id", F.lit(snap)).unionByName(heads)
         slots = spark.read.parquet(f"{ledger.table('slots_snapshot')}/run_id={snap}") \
             .withColumn("run_id", F.lit(snap)).unionByName(slots)
-    heads = heads.groupBy("kind", "series_key").agg(
-        F.max_by(F.struct(*[c for c in HEAD_COLUMNS if c not in ("kind", "series_key")]),
-                 "run_id").alias("h")).select("kind", "series_key", "h.*")
-    slots = slots.groupBy("slot_key").agg(F.max_by("state", "run_id").alias("state"))
-    state = RunState(statements=part("statements"), records=part("records"))
-    # Several steps of a run read the current heads and slots; aggregate them once.
-    state.heads, state.slots = state.keep(heads), state.keep(slots)
-    return state
+    return RunState(part("statements"), latest_heads(heads), latest_slots(slots), part("records"), heads, slots)
+
+
+def touched_state(changes: dict[str, DataFrame], lookups: DataFrame, state: RunState) -> RunState:
+    """The state with only the heads and slots that the run's new versions build on or look up."""
+    if state.stored_heads is None:
+        return state
+    rr = changes["rr"]
+    series = lookups.select(F.lit("lei").alias("kind"), F.col("lei").alias("series_key")) \
+        .unionByName(changes["lei"].select(F.lit("lei").alias("kind"), F.col("LEI").alias("series_key"))) \
+        .unionByName(rr.select(F.lit("rr").alias("kind"), ids.relationship_series_key().alias("series_key")))
+    slots = changes["repex"].select(ids.exception_slot().alias("slot_key")) \
+        .unionByName(rr.select(_slot_of_relationship().alias("slot_key")))
+    heads = state.stored_heads.join(keep(series.distinct()), ["kind", "series_key"], "left_semi")
+    slots = state.stored_slots.join(keep(slots.distinct()), "slot_key", "left_semi")
+    return replace(state, heads=keep(latest_heads(heads)), slots=keep(latest_slots(slots)))
 
 
 def compact_state(spark: SparkSession, ledger: Ledger, run_id: int) -> None:
@@ -196,11 +214,13 @@ def run_changes(keyed: dict[str, DataFrame], state: RunState) -> dict[str, DataF
     for feed, df in keyed.items():
         valid = df.where(F.col("quarantine_rule").isNull() & F.col("dedup_key").isNotNull()) \
             .drop("quarantine_rule")
-        firsts = first_copies(valid, ["feed", "dedup_key"])
+        firsts = keep(first_copies(valid, ["feed", "dedup_key"]))
         if state.records is not None:
-            firsts = firsts.join(state.records.select("feed", "dedup_key"), ["feed", "dedup_key"],
-                                 "left_anti")
-        out[feed] = state.keep(firsts)
+            # The stored keys that the run meets again: few, while the stored keys are all of history.
+            key = ["feed", "dedup_key"]
+            seen = keep(state.records.select(*key).join(firsts.select(*key), key, "left_semi"))
+            firsts = firsts.join(seen, key, "left_anti")
+        out[feed] = firsts
     return out
 
 
@@ -255,8 +275,8 @@ def version_entities(spark: SparkSession, data_dir: str, changes: DataFrame, sta
     """Entity statements and voids, the final head per LEI, and old→new head pairs."""
     retired = F.col("Registration.RegistrationStatus") == F.lit("RETIRED")
     steps = changes.select("dedup_key", "LEI", "arrival", "version_key", retired.alias("retired"))
-    steps = state.keep(_chain(_with_prior(steps, _prior_heads(state, "lei"), "LEI"), "LEI", F.col("retired"),
-                              ids.statement_id("version_key", "entityStatement"), "voided"))
+    steps = keep(_chain(_with_prior(steps, _prior_heads(state, "lei"), "LEI"), "LEI", F.col("retired"),
+                        ids.statement_id("version_key", "entityStatement"), "voided"))
     df = changes.join(steps.select("dedup_key", *CHAINED), "dedup_key")
     juris = read_table(spark, data_dir, "jurisdictions")
     df = jurisdiction_name(df.withColumn("legal_jurisdiction", F.col("Entity.LegalJurisdiction")), juris,
@@ -332,8 +352,8 @@ def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunSta
     steps = df.select("dedup_key", "series_key", "arrival", "version_key", ends.alias("ends"))
     steps = _chain(_with_prior(steps, _prior_heads(state, "rr"), "series_key"), "series_key", F.col("ends"),
                    ids.statement_id("version_key", OOC), "voided_" + OOC)
-    df = state.keep(df.join(steps.select("dedup_key", *CHAINED), "dedup_key")
-                    .join(subj, "dedup_key", "left").join(party, "dedup_key", "left"))
+    df = keep(df.join(steps.select("dedup_key", *CHAINED), "dedup_key")
+              .join(subj, "dedup_key", "left").join(party, "dedup_key", "left"))
     tracked = F.col("Registration.RegistrationStatus") == F.lit("PUBLISHED")
     deleted = F.col("deleted_at").isNotNull()
     void_notes = [F.when(deleted, F.lit(mapping.DELETED_NOTE)).otherwise(F.lit(mapping.RETIRED_NOTE)),
@@ -382,8 +402,7 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
         F.col("dedup_key").alias("record_key"), "version_key", F.col("ExceptionReason").alias("reason"),
         F.col("ExceptionReference").alias("reference"), "deleted_at",
         party_statement_type(family).alias("party_statement_type"), F.lit(None).cast("string").alias("state"))
-    r = rr.select(F.concat(F.col("Relationship.StartNode.NodeID"), F.lit("_"),
-                           mapping.parent_category()).alias("slot_key"),
+    r = rr.select(_slot_of_relationship().alias("slot_key"),
                   F.lit("rr").alias("kind"), *_arrival_flat(), F.col("dedup_key").alias("record_key")) \
         .where(F.col("slot_key").isNotNull())
     touched = x.select("slot_key")
@@ -405,7 +424,7 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
                 ("reference", "string"), ("deleted_at", "string"), ("party_statement_type", "string"))],
             "state"))
     sorted_events = events.repartition("slot_key").sortWithinPartitions("slot_key")
-    emitted = state.keep(sorted_events.mapInPandas(slot_folder(pub.run_date), EMISSION_SCHEMA))
+    emitted = keep(sorted_events.mapInPandas(slot_folder(pub.run_date), EMISSION_SCHEMA))
     new_slots = emitted.where(F.col("action") == "state").select("slot_key", "state")
     em = emitted.where(F.col("action") != "state").withColumn(
         "arrival", F.struct(F.col("a_pub").alias("published_at"), F.col("a_feed").alias("feed_rank"),
@@ -449,6 +468,11 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
     return stmts, new_slots
 
 
+def _slot_of_relationship() -> Column:
+    """The exception slot that a consolidation relationship fills; null for other relationships."""
+    return F.concat(F.col("Relationship.StartNode.NodeID"), F.lit("_"), mapping.parent_category())
+
+
 def _party_of_edge() -> Column:
     """The placeholder party of an exception edge: the party statement of the same version."""
     return ids.statement_id(F.col("_version_key"), party_statement_type(F.col("family")))
@@ -536,20 +560,21 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     ``data_dir`` supplies the jurisdiction code list.
     """
     ch = run_changes(keyed, state)
+    lookups = _lookups(ch["rr"], ch["repex"])
+    stored, state = state.stored_heads, touched_state(ch, lookups, state)
     ent_stmts, ent_heads, ent_events = version_entities(spark, data_dir, ch["lei"], state, pub)
-    resolved = state.keep(resolve_endpoints(_lookups(ch["rr"], ch["repex"]), ent_events, state))
+    resolved = keep(resolve_endpoints(lookups, ent_events, state))
     rr_stmts, rr_heads = version_relationships(ch["rr"], resolved, state, pub)
     ex_stmts, new_slots = version_exceptions(spark, ch["repex"], ch["rr"], resolved, state, pub)
-    moves = head_moves(ent_events)
+    moves = keep(head_moves(ent_events))
     live = rr_heads
-    prior_rr = None if state.heads is None else state.heads.where(F.col("kind") == "rr")
-    if prior_rr is not None:
-        # Only stored edges with a tracked endpoint among the moved heads can be re-issued: find
-        # their series first (the moves are the small side), then drop series this run replaced.
-        prior_live = prior_rr.where(~F.col("is_void") & F.col("head_id").isNotNull())
-        hit = tracked_ends(prior_live).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id",
-                                            "left_semi").select("series_key").distinct()
-        candidates = prior_live.join(hit, "series_key", "left_semi") \
+    if stored is not None:
+        # Only stored edges that ever had an end among the moved heads can be re-issued.  Their series
+        # are found from the ends alone; only these series' heads are then read whole.
+        stored = stored.where(F.col("kind") == "rr")
+        hit = keep(tracked_ends(stored).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id",
+                                             "left_semi").select("series_key").distinct())
+        candidates = latest_heads(stored.join(hit, "series_key", "left_semi")) \
             .join(rr_heads.select("series_key"), "series_key", "left_anti")
         live = candidates.select(*HEAD_COLUMNS).unionByName(rr_heads.select(*HEAD_COLUMNS))
     live = live.where(~F.col("is_void") & F.col("head_id").isNotNull())
@@ -596,7 +621,6 @@ def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame],
         parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}")
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \
         .write.mode("append").parquet(ledger.runs)
-    state.release()
     if compact_every and run_id % compact_every == 0:
         compact_state(spark, ledger, run_id)
     return spark.read.parquet(ledger.table("statements")).where(F.col("run_id") == run_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,6 +63,18 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/leiledger/{job}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh table below the shared folder and read back.
+
+    For rows that several outputs read: they are computed once, survive the
+    loss of an executor, are read by the column, and have a size that Spark
+    knows when it decides whether to broadcast them.
+    """
+    path = f"{new_output_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to a table folder that matches ``path`` has ever finished; storage errors are raised."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leiledger.session import new_output_dir
+from leiledger.session import new_output_dir, written_once
 from leiledger.sources.messages import json_value_kind
 from leiledger.sources.tables import read_table
 
@@ -49,13 +49,10 @@ def read_requests(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     The parsed pages are written once below the shared folder, as finding each
     request's end reads their page numbers several times and their records once.
     """
-    spark = pages.sparkSession
-    parsed_dir = f"{new_output_dir(spark, 'parsed_pages')}/pages"
     records = F.col("records")
-    latest_fetches(pages).select("request_url", "page", "http_status", page_records().alias("records")) \
+    pages = written_once(latest_fetches(pages).select("request_url", "page", "http_status", page_records().alias("records")) \
         .withColumn("error", F.coalesce(F.col("http_status") != 200, F.lit(True)) | records.isNull()) \
-        .withColumn("empty", ~F.col("error") & (F.size(records) == 0)).write.parquet(parsed_dir)
-    pages = spark.read.parquet(parsed_dir)
+        .withColumn("empty", ~F.col("error") & (F.size(records) == 0)), "parsed_pages")
     present = pages.select("request_url", "page")
     # The first page number missing from a request: reading cannot go past it.
     successors = present.select("request_url", (F.col("page") + 1).alias("page"))

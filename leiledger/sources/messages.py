@@ -206,6 +206,12 @@ def decode_records(messages: DataFrame) -> DataFrame:
                        F.from_json("payload", mixed_shape()).alias("record"))
 
 
+def undecoded(messages: DataFrame) -> DataFrame:
+    """Messages that carry no record, with the reason: ``unparsable`` or ``unknown_kind``."""
+    reason = F.when(~is_json_object(), "unparsable").when(record_kind().isNull(), "unknown_kind")
+    return messages.select("seq", "payload", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def json_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records of the stream: kind, LEI (child LEI for relationships) and update date.
 

@@ -19,8 +19,8 @@ from leiledger.plans.ingest import keyed_records
 from leiledger.plans import transform as tr
 from leiledger.schemas import FEED_RANK, FILE_KIND_RANK, FEEDS
 from leiledger.sinks.outputs import fan_out
-from leiledger.session import is_written
-from leiledger.sources.messages import decode_records
+from leiledger.session import is_written, written_once
+from leiledger.sources.messages import decode_records, undecoded
 from leiledger.sources.tables import rank_of
 
 MESSAGE_SCHEMA = ("seq bigint, arrived_at timestamp, shard_id string, partition_key string, "
@@ -155,8 +155,9 @@ def transform_stream(spark: SparkSession, message_dir: str, data_dir: str, ledge
                      max_files_per_trigger: int | None = None, sinks_root: str | None = None) -> None:
     """The transform on the record stream: each micro-batch of messages is one run of the log.
 
-    Messages are decoded (those that are not JSON objects or of no record kind
-    carry nothing to transform) and ordered by their producer sequence.  The
+    Messages are decoded and ordered by their producer sequence.  Those that
+    are not JSON objects or of no record kind carry nothing to transform; they
+    are kept with the reason in the ledger's ``undecoded`` table.  The
     run ID is the batch ID plus one, so a replayed batch rewrites the same run
     and reads only runs committed before it.  With ``sinks_root``, each run's
     statements are also fanned out (stored copy, JSON lines, message rows)
@@ -168,13 +169,13 @@ def transform_stream(spark: SparkSession, message_dir: str, data_dir: str, ledge
     messages = reader.parquet(message_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch.dropDuplicates(["seq"])).where(F.col("kind").isNotNull()).persist()
-        try:
-            written = tr.commit_run(spark, data_dir, tr.message_changes(decoded), ledger, batch_id + 1, pub)
-            if sinks_root is not None:
-                fan_out(written, f"{sinks_root}/run_id={batch_id + 1}")
-        finally:
-            decoded.unpersist()
+        run_id = batch_id + 1
+        messages = written_once(batch.dropDuplicates(["seq"]).select("seq", "payload"), "stream_batches")
+        undecoded(messages).write.mode("overwrite").parquet(f"{ledger.table('undecoded')}/run_id={run_id}")
+        decoded = decode_records(messages).where(F.col("kind").isNotNull())
+        written = tr.commit_run(spark, data_dir, tr.message_changes(decoded), ledger, run_id, pub)
+        if sinks_root is not None:
+            fan_out(written, f"{sinks_root}/run_id={run_id}")
 
     query = (messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
