@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from leiledger.functions.mapping import Publication
+from leiledger.plans import transform as tr
 from leiledger.streaming import jobs
 
 
@@ -33,3 +35,19 @@ def test_delivery_resumes_and_drops_redeliveries(spark):
     got = sorted((r.seq, r.payload) for r in spark.read.parquet(out).collect())
     assert got == [(1, '{"a":1}'), (2, '{"a":2}'), (3, '{"a":3}'), (4, "not json"), (5, "{}"), (6, '{"a":6}')]
     assert os.path.isdir(f"{ckpt}/offsets")
+
+
+def test_messages_without_a_record_are_kept_with_the_reason(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="stream-")
+    t = dt.datetime(2023, 9, 1)
+    # Made-up messages for the test: one exception, one cut off, one of no record kind.
+    record = ('{"LEI":"L7","ExceptionCategory":"DIRECT_ACCOUNTING_CONSOLIDATION_PARENT",'
+              '"ExceptionReason":"NATURAL_PERSONS","ContentDate":"2023-09-01T00:00:00Z"}')
+    _land(spark, [(1, t, "s", "k", record), (2, t, "s", "k", record[:40]), (3, t, "s", "k", '{"flush":true}')],
+          f"{root}/landing/b0")
+    ledger = tr.Ledger(f"{root}/ledger")
+    jobs.transform_stream(spark, f"{root}/landing/*", sf_dir, ledger, f"{root}/ckpt", Publication())
+    kept = spark.read.parquet(ledger.table("undecoded"))
+    assert sorted((r.seq, r.reason, r.run_id) for r in kept.collect()) == [(2, "unparsable", 1), (3, "unknown_kind", 1)]
+    assert sorted(r.statement_type for r in tr.recorded(spark, ledger).collect()) \
+        == ["ownershipOrControlStatement", "personStatement"]

@@ -19,6 +19,7 @@ from leiledger.operators.validate import quarantine_rule
 from leiledger.plans import transform as tr
 from leiledger.plans.slots import sid
 from leiledger.schemas import OOC
+from leiledger.sources.messages import decode_records
 
 A, P, Q, C = "AAAAAAAAAAAAAAAAAA01", "PPPPPPPPPPPPPPPPPP01", "QQQQQQQQQQQQQQQQQQ01", "CCCCCCCCCCCCCCCCCC01"
 DIRECT = "DIRECT_ACCOUNTING_CONSOLIDATION_PARENT"
@@ -230,3 +231,21 @@ def test_log_does_not_depend_on_partition_count(spark, scenario):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     want = scenario["log"].drop("statement")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_run_takes_only_the_state_it_touches(spark):
+    # Made-up heads and slots for the test: two runs left a head for each of 50 companies.
+    null = "CAST(NULL AS string)"
+    heads = spark.range(100).selectExpr(
+        "'lei' kind", "concat('L', id % 50) series_key", "concat('head', id) head_id", "concat('head', id) base_id",
+        "0 voids", "false is_void", f"{null} subject_id", f"{null} party_id", "false party_tracked",
+        f"{null} subject_lei", f"{null} parent_lei", f"{null} statement", "CAST(id DIV 50 AS int) + 1 run_id")
+    slots = spark.range(50).selectExpr(f"concat('L', id, '_{DIRECT}') slot_key", "'{}' state", "1 run_id")
+    state = tr.RunState(heads=tr.latest_heads(heads), slots=tr.latest_slots(slots), stored_heads=heads,
+                        stored_slots=slots)
+    payload = f'{{"LEI":"L7","ExceptionCategory":"{DIRECT}","ExceptionReason":"NO_LEI","ContentDate":"2023-09-01T00:00:00Z"}}'
+    decoded = decode_records(spark.createDataFrame([(1, payload)], "seq long, payload string"))
+    changes = tr.run_changes(tr.message_changes(decoded), state)
+    touched = tr.touched_state(changes, tr._lookups(changes["rr"], changes["repex"]), state)
+    assert [(r.series_key, r.head_id) for r in touched.heads.collect()] == [("L7", "head57")]
+    assert [r.slot_key for r in touched.slots.collect()] == [f"L7_{DIRECT}"]
