@@ -146,11 +146,16 @@ def previous_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supersede_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each target is superseded: voids and replacements per target, at most one."""
-    log = log_of(spark, data_dir).where(F.col("replaces").isNotNull())
-    return log.groupBy(F.col("replaces").alias("target_id")).agg(
-        F.count(F.lit(1)).alias("times"), F.count_if("is_void").alias("voids"),
-        F.min("statement_id").alias("statement_id"))
+    """Every attempt to void or replace a statement, and what became of it.
+
+    The first attempt on a target is ``voided`` or ``replaced``.  Later ones leave the
+    target alone: a void is dropped (``dropped_void``, no statement), and a replacement
+    is written without the link (``unlinked_replacement``).
+    """
+    took = log_of(spark, data_dir).where(F.col("replaces").isNotNull()).select(
+        F.col("replaces").alias("target_id"), F.when(F.col("is_void"), "voided").otherwise("replaced").alias("decision"),
+        "statement_id", "rule", "record_key", "run_id")
+    return took.unionByName(tr.recorded(spark, ledger_for(spark, data_dir), "withheld"))
 
 
 def void_parties(spark: SparkSession, data_dir: str) -> DataFrame:

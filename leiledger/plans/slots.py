@@ -24,12 +24,16 @@ from leiledger.schemas import OOC
 
 EVENT_ORDER = ["a_pub", "a_feed", "a_kind", "a_file", "a_pos"]
 
-# One emitted statement (or the slot's final state when ``action`` is 'state').
+# One emitted statement, the slot's final state (``action`` 'state') or, by an action of
+# ``WITHHELD``, what the once-only rule kept out of the log.
 EMISSION_SCHEMA = (
     "slot_key string, a_pub timestamp, a_feed int, a_kind int, a_file long, a_pos long, "
     "ordinal int, action string, statement_id string, target_id string, record_key string, "
     "reason string, rule int, void_date string, statement_type string, state string")
 
+#: A void whose target something had superseded before, and an edge that lost its link for that reason.
+WITHHELD = ("dropped_void", "unlinked_replacement")
+
 VOIDED = "voided"
 VOIDED_EDGE = "voided_" + OOC
 
@@ -70,36 +74,34 @@ def fold_rows(events: list[dict], run_date: str) -> list[dict]:
                     "record_key": ev["record_key"], "reason": reason, "rule": rule,
                     "void_date": void_date, "statement_type": stype, "state": None})
 
-    def usable(target):
-        return target is not None and target not in superseded
+    def void(ev, ordinal, action, role, target, reason, rule, void_date, stype):
+        """Void ``target`` unless it was superseded before; returns the void's ID or None."""
+        if target is None:
+            return None
+        if target in superseded:
+            emit(ev, ordinal, "dropped_void", None, target, reason, rule, void_date, stype)
+            return None
+        superseded.add(target)
+        emit(ev, ordinal, action, sid(target, role), target, reason, rule, void_date, stype)
+        return sid(target, role)
 
     run = sorted((e for e in events if e["kind"] != "state"), key=_sort_key)
     for ev in run:
         if ev["kind"] == "rr":
             if slot is not None and slot["ooc_id"] is not None:
-                if usable(slot["other_id"]):
-                    emit(ev, 0, "void_party_replaced", sid(slot["other_id"], VOIDED), slot["other_id"],
-                         slot["reason"], 8, run_date, slot["entity_type"])
-                    superseded.add(slot["other_id"])
+                void(ev, 0, "void_party_replaced", VOIDED, slot["other_id"], slot["reason"], 8, run_date,
+                     slot["entity_type"])
                 reasons.setdefault(slot["reason"], {})["party"] = None
                 slot = None
             continue
         reason = ev["reason"]
         heads = reasons.setdefault(reason, {"party": None, "edge": None})
         if ev["deleted_at"] is not None:
-            party_void = edge_void = None
             date = ev["deleted_at"][:10]
-            if usable(heads.get("party")):
-                party_void = sid(heads["party"], VOIDED)
-                emit(ev, 0, "void_party_deleted", party_void, heads["party"], reason, 9, date,
-                     "entityStatement")
-                superseded.add(heads["party"])
-                heads["party"] = party_void
-            if usable(heads.get("edge")):
-                edge_void = sid(heads["edge"], VOIDED_EDGE)
-                emit(ev, 1, "void_edge_deleted", edge_void, heads["edge"], reason, 9, date, OOC)
-                superseded.add(heads["edge"])
-                heads["edge"] = edge_void
+            party_void = void(ev, 0, "void_party_deleted", VOIDED, heads.get("party"), reason, 9, date, "entityStatement")
+            edge_void = void(ev, 1, "void_edge_deleted", VOIDED_EDGE, heads.get("edge"), reason, 9, date, OOC)
+            heads["party"] = party_void or heads.get("party")
+            heads["edge"] = edge_void or heads.get("edge")
             if party_void is not None or edge_void is not None:
                 slot = {"ooc_id": edge_void, "other_id": party_void, "reason": reason,
                         "reference": ev["reference"], "entity_type": ev["party_statement_type"]}
@@ -109,14 +111,13 @@ def fold_rows(events: list[dict], run_date: str) -> list[dict]:
         rule, link = 12, None
         if slot is not None and slot["reason"] is not None and slot["reason"] != reason:
             rule, link = 10, slot["ooc_id"]
-            if usable(slot["other_id"]):
-                emit(ev, 0, "void_party_changed", sid(slot["other_id"], VOIDED), slot["other_id"],
-                     slot["reason"], 10, run_date, slot["entity_type"])
-                superseded.add(slot["other_id"])
+            void(ev, 0, "void_party_changed", VOIDED, slot["other_id"], slot["reason"], 10, run_date,
+                 slot["entity_type"])
         elif slot is not None and slot["reference"] and ev["reference"] != slot["reference"]:
             rule, link = 11, slot["ooc_id"]
         emit(ev, 1, "party", party, None, reason, rule, None, ev["party_statement_type"])
         if link is not None and link in superseded:
+            emit(ev, 2, "unlinked_replacement", edge, link, reason, rule, None, OOC)
             link = None
         if link is not None:
             superseded.add(link)

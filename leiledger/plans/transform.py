@@ -18,8 +18,8 @@ state that earlier committed runs left:
 6. Re-issue: live edges whose tracked endpoint was an entity head replaced or
    voided in this run get new endpoints, a new ID and a link to the old edge.
 7. Commit: statements, changed heads, changed slots, processed record keys,
-   resolved endpoints and rejected records are written below ``{root}/<table>/run_id=N`` and the run is recorded in
-   ``{root}/runs`` last.  Readers take only recorded runs, so a run that
+   resolved endpoints, rejected records and withheld voids and links are written below
+   ``{root}/<table>/run_id=N`` and the run is recorded in ``{root}/runs`` last.  Readers take only recorded runs, so a run that
    failed before its record is invisible and a retry rewrites it whole.
 
 No series is bound to one task: long ones, also the lookups of a large parent,
@@ -42,7 +42,7 @@ from leiledger.operators.running import running
 from leiledger.operators.validate import with_rule
 from leiledger.plans.ingest import keyed_records
 from leiledger.plans.record_views import jurisdiction_name
-from leiledger.plans.slots import EMISSION_SCHEMA, slot_folder
+from leiledger.plans.slots import EMISSION_SCHEMA, WITHHELD, slot_folder
 from leiledger.plans.statements import party_statement_type, reason_family
 from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
 from leiledger.session import is_written, written_once
@@ -393,8 +393,8 @@ def _arrival_flat(col: str = "arrival") -> list[Column]:
 
 
 def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, resolved: DataFrame,
-                       state: RunState, pub: Publication) -> tuple[DataFrame, DataFrame]:
-    """Exception parties, edges and voids from each slot's timeline; final slot states."""
+                       state: RunState, pub: Publication) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Exception parties, edges and voids from each slot's timeline; final slot states; what was withheld."""
     family = reason_family()
     known = repex.where(F.col("ExceptionCategory").isin(*EXCEPTION_CATEGORIES) & family.isNotNull())
     x = known.select(
@@ -426,7 +426,9 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
     sorted_events = events.repartition("slot_key").sortWithinPartitions("slot_key")
     emitted = keep(sorted_events.mapInPandas(slot_folder(pub.run_date), EMISSION_SCHEMA))
     new_slots = emitted.where(F.col("action") == "state").select("slot_key", "state")
-    em = emitted.where(F.col("action") != "state").withColumn(
+    withheld = emitted.where(F.col("action").isin(*WITHHELD)).select(
+        "target_id", F.col("action").alias("decision"), "statement_id", "rule", "record_key")
+    em = emitted.where(~F.col("action").isin("state", *WITHHELD)).withColumn(
         "arrival", F.struct(F.col("a_pub").alias("published_at"), F.col("a_feed").alias("feed_rank"),
                             F.col("a_kind").alias("kind_rank"), F.col("a_file").alias("file_id"),
                             F.col("a_pos").alias("position")))
@@ -465,7 +467,7 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
         F.when(action == "edge", F.col("subject_id")).alias("subject_id"),
         F.when(action == "edge", _party_of_edge()).alias("party_id"),
         F.lit(False).alias("party_tracked"), body.alias("statement"))
-    return stmts, new_slots
+    return stmts, new_slots, withheld
 
 
 def _slot_of_relationship() -> Column:
@@ -565,7 +567,7 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     ent_stmts, ent_heads, ent_events = version_entities(spark, data_dir, ch["lei"], state, pub)
     resolved = keep(resolve_endpoints(lookups, ent_events, state))
     rr_stmts, rr_heads = version_relationships(ch["rr"], resolved, state, pub)
-    ex_stmts, new_slots = version_exceptions(spark, ch["repex"], ch["rr"], resolved, state, pub)
+    ex_stmts, new_slots, withheld = version_exceptions(spark, ch["repex"], ch["rr"], resolved, state, pub)
     moves = keep(head_moves(ent_events))
     live = rr_heads
     if stored is not None:
@@ -588,7 +590,8 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
                   .unionByName(ex_stmts.select(*stmt_cols)).unionByName(re_stmts.select(*stmt_cols)))
     records = reduce(DataFrame.unionByName, [df.select("feed", "dedup_key", "version_key") for df in ch.values()])
     return {"statements": statements, "heads": heads, "slots": new_slots, "records": records,
-            "resolved": resolved, "moves": moves, "live_edges": live, "quarantine": rejected(keyed)}
+            "resolved": resolved, "moves": moves, "live_edges": live, "quarantine": rejected(keyed),
+            "withheld": withheld}
 
 
 def rejected(keyed: dict[str, DataFrame]) -> DataFrame:
@@ -617,7 +620,7 @@ def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame],
     """
     state = load_state(spark, ledger, run_id)
     parts = plan_run(spark, data_dir, keyed, state, pub)
-    for name in ("quarantine", "resolved", "records", "slots", "heads", "statements"):
+    for name in ("quarantine", "withheld", "resolved", "records", "slots", "heads", "statements"):
         parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}")
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \
         .write.mode("append").parquet(ledger.runs)

@@ -10,7 +10,9 @@ replayed after a failure rewrites exactly what it wrote before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leiledger.functions.mapping import Publication
@@ -23,6 +25,9 @@ from leiledger.session import is_written, written_once
 from leiledger.sources.messages import decode_records, undecoded
 from leiledger.sources.tables import rank_of
 
+#: Parts by which the snapshot of stored keys is split; a batch reads those that its keys fall into.
+KEY_BUCKETS = 256
+
 MESSAGE_SCHEMA = ("seq bigint, arrived_at timestamp, shard_id string, partition_key string, "
                   "payload string")
 CATALOGUE_SCHEMA = ("file_id bigint, feed string, file_kind string, published_at timestamp, "
@@ -61,22 +66,42 @@ def _latest_marker(spark: SparkSession, path: str, before: int) -> int | None:
     return marks.where(F.col("batch_id") < before).select(F.max("batch_id")).first()[0]
 
 
-def stored_keys(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """Earliest stored arrival per (feed, key) over the batches before ``before``.
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("dedup_key"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+
 
-    Read from the newest snapshot of the keys plus the batches stored after
-    it, so a batch reads a compacted table and a short tail, not every batch.
+def stored_keys(spark: SparkSession, root: str, feed: str, before: int, met: DataFrame | None = None) -> DataFrame | None:
+    """Earliest stored arrival per key of ``feed`` over the batches before ``before``.
+
+    Read from the newest snapshot of the keys plus the batches stored after it.  With
+    ``met`` (``dedup_key``), only these keys: the snapshot is split by a hash of the key,
+    so the buckets that hold none of them are not read, and what is left is cut down to
+    them before anything is aggregated or copied.
     """
     snap = _latest_marker(spark, f"{root}/stored_snapshots", before)
     if not is_written(spark, f"{root}/stored/batch_id=*/feed=*"):
         return None
-    tail = spark.read.parquet(f"{root}/stored").where(F.col("batch_id") < before)
+    tail = spark.read.parquet(f"{root}/stored").where((F.col("batch_id") < before) & (F.col("feed") == feed))
     if snap is not None:
         tail = tail.where(F.col("batch_id") > snap)
-    keys = tail.select("feed", "dedup_key", F.col("arrival").alias("stored_arrival"))
+    keys = tail.select("dedup_key", F.col("arrival").alias("stored_arrival"))
     if snap is not None:
-        keys = spark.read.parquet(f"{root}/stored_snapshot/batch_id={snap}").unionByName(keys)
-    return keys.groupBy("feed", "dedup_key").agg(F.min("stored_arrival").alias("stored_arrival"))
+        old = spark.read.parquet(f"{root}/stored_snapshot/batch_id={snap}").where(F.col("feed") == feed)
+        if met is not None:
+            old = old.where(F.col("bucket").isin([r.bucket for r in met.select(_bucket()).distinct().collect()]))
+        keys = old.select("dedup_key", "stored_arrival").unionByName(keys)
+    if met is not None:
+        keys = keys.join(met.select("dedup_key"), "dedup_key", "left_semi")
+    return keys.groupBy("dedup_key").agg(F.min("stored_arrival").alias("stored_arrival"))
+
+
+def snapshot_keys(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Write the keys stored up to ``batch_id``, split by feed and bucket; later batches start from them."""
+    keys = reduce(DataFrame.unionByName, [
+        stored_keys(spark, root, feed, batch_id + 1).withColumn("feed", F.lit(feed)) for feed in FEEDS])
+    keys.select("*", _bucket()).repartition("feed", "bucket").write.mode("overwrite").partitionBy("feed", "bucket") \
+        .parquet(f"{root}/stored_snapshot/batch_id={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/stored_snapshots")
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int,
@@ -91,38 +116,31 @@ def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame
     ``compact_every`` batches the stored keys are snapshotted.
     """
     files = _catalogue_ranks(files)
-    stored_path = f"{root}/stored"
-    stored = stored_keys(spark, root, batch_id)
-    if stored is not None:
-        stored = stored.checkpoint(eager=True)
     for feed in FEEDS:
         keyed = keyed_records(spark, data_dir, feed, files.where(F.col("feed") == feed))
         keyed.where(F.col("quarantine_rule").isNotNull()) \
             .select("feed", "file_id", "position", F.col("quarantine_rule").alias("rule")) \
             .write.mode("overwrite").parquet(f"{root}/quarantine/feed={feed}/batch_id={batch_id}")
         valid = keyed.where(F.col("quarantine_rule").isNull() & F.col("dedup_key").isNotNull())
-        firsts = first_copies(valid.drop("quarantine_rule"), ["feed", "dedup_key"])
-        if stored is not None:
-            firsts = firsts.join(stored, ["feed", "dedup_key"], "left") \
-                .where(F.col("stored_arrival").isNull() | (F.col("arrival") < F.col("stored_arrival")))
+        firsts = written_once(first_copies(valid.drop("quarantine_rule"), ["feed", "dedup_key"]), "stream_batches")
+        stored = stored_keys(spark, root, feed, batch_id, firsts)
+        if stored is None:
+            seen = firsts.withColumn("stored_arrival", F.lit(None).cast(firsts.schema["arrival"].dataType))
         else:
-            firsts = firsts.withColumn("stored_arrival", F.lit(None).cast(firsts.schema["arrival"].dataType))
-        firsts = firsts.withColumn("is_new", F.col("stored_arrival").isNull())
-        firsts.select("dedup_key", "version_key", "arrival", "file_id", "position", "is_new") \
-            .write.mode("overwrite").parquet(f"{stored_path}/batch_id={batch_id}/feed={feed}")
-        written = spark.read.parquet(f"{stored_path}/batch_id={batch_id}/feed={feed}")
-        published = valid.join(written.where("is_new").select("dedup_key", "file_id", "position"),
-                               ["dedup_key", "file_id", "position"], "left_semi")
+            seen = firsts.join(stored, "dedup_key", "left")
+        seen.where(F.col("stored_arrival").isNull() | (F.col("arrival") < F.col("stored_arrival"))) \
+            .select("dedup_key", "version_key", "arrival", "file_id", "position",
+                    F.col("stored_arrival").isNull().alias("is_new")) \
+            .write.mode("overwrite").parquet(f"{root}/stored/batch_id={batch_id}/feed={feed}")
+        written = spark.read.parquet(f"{root}/stored/batch_id={batch_id}/feed={feed}")
+        published = firsts.join(written.where("is_new").select("dedup_key"), "dedup_key", "left_semi")
         record_cols = [c for c in published.columns if c not in (
             "feed", "arrival", "version_key", "deleted_at", "dedup_key", "file_kind", "published_at",
-            "feed_rank", "kind_rank", "quarantine_rule")]
+            "feed_rank", "kind_rank")]
         published.select(*record_cols).write.mode("overwrite") \
             .json(f"{root}/published/feed={feed}/batch_id={batch_id}")
     if compact_every and (batch_id + 1) % compact_every == 0:
-        stored_keys(spark, root, batch_id + 1).write.mode("overwrite") \
-            .parquet(f"{root}/stored_snapshot/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append") \
-            .parquet(f"{root}/stored_snapshots")
+        snapshot_keys(spark, root, batch_id)
 
 
 def ingest_stream(spark: SparkSession, catalogue_dir: str, data_dir: str, root: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from leiledger.plans import log_views as lv
 
 
@@ -38,8 +40,9 @@ def test_reference_index_lists_tracked_ends_of_live_edges(spark, sf_dir):
 
 
 def test_each_target_superseded_once_and_filters(spark, sf_dir):
-    once = lv.supersede_once(spark, sf_dir)
-    assert once.where("times <> 1").count() == 0
+    tries = lv.supersede_once(spark, sf_dir).groupBy("target_id").agg(
+        F.count_if(F.col("decision").isin("voided", "replaced")).alias("took"))
+    assert tries.count() > 0 and tries.where("took <> 1").count() == 0
     assert lv.all_statements(spark, sf_dir).where("is_void OR phase <> 0").count() == 0
     assert lv.void_parties(spark, sf_dir).where("statement_type = 'ownershipOrControlStatement'").count() == 0
     assert lv.void_edges(spark, sf_dir).where("statement_type <> 'ownershipOrControlStatement'").count() == 0

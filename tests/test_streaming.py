@@ -51,3 +51,22 @@ def test_messages_without_a_record_are_kept_with_the_reason(spark, sf_dir):
     assert sorted((r.seq, r.reason, r.run_id) for r in kept.collect()) == [(2, "unparsable", 1), (3, "unknown_kind", 1)]
     assert sorted(r.statement_type for r in tr.recorded(spark, ledger).collect()) \
         == ["ownershipOrControlStatement", "personStatement"]
+
+
+def test_stored_keys_are_read_by_bucket_and_cut_to_the_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # Made-up keys for the test: three batches; the second one finds some keys in an earlier file.
+    schema = "dedup_key string, arrival struct<published_at:timestamp,position:int>"
+    for batch, keys in enumerate([range(2, 1000), range(500, 510), range(1000, 1003)]):
+        rows = [(f"k{i}", (dt.datetime(2023, 9, 2 if batch != 1 else 1), i)) for i in keys]
+        for feed in jobs.FEEDS:
+            spark.createDataFrame(rows, schema).write.parquet(f"{root}/stored/batch_id={batch}/feed={feed}")
+        if batch == 1:
+            jobs.snapshot_keys(spark, root, batch)
+    met = spark.createDataFrame([("k505",), ("k7",), ("k1001",), ("new",)], "dedup_key string")
+    found = jobs.stored_keys(spark, root, "rr", 3, met)
+    assert {r.dedup_key: r.stored_arrival.published_at.day for r in found.collect()} == {"k505": 1, "k7": 2, "k1001": 2}
+    read = [f for f in found.inputFiles() if "stored_snapshot" in f]
+    scanned = found._jdf.queryExecution().executedPlan().toString()
+    assert len(read) > 0 and "PartitionFilters" in scanned and "bucket" in scanned.split("PartitionFilters", 1)[1]
+    assert jobs.stored_keys(spark, root, "rr", 3).count() == 1001
