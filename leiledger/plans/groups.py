@@ -1,6 +1,6 @@
-"""Corporate groups over time: who reported which parent when, and where the chain of parents ends.
+"""Corporate groups: who reported which parent when, where the chain of parents ends, and who controls whom.
 
-Both jobs read the distinct valid consolidation relationships in arrival order.  A
+All jobs read the distinct valid consolidation relationships in arrival order.  A
 relationship is reported until a version of it is deleted or RETIRED.
 """
 
@@ -73,9 +73,14 @@ FROM r LEFT JOIN c e ON e.n = r.next_end
 """
 
 
+def live_relationships(versions: DataFrame) -> DataFrame:
+    """The company, level and parent of each relationship whose last version still reports it."""
+    return versions.groupBy(*SERIES).agg(F.max(F.struct("arrival", "reports")).alias("last")).where("last.reports")
+
+
 def current_parents(versions: DataFrame) -> DataFrame:
     """(lei, direct_lei, reported_lei): the parent of each level whose live relationship arrived last."""
-    heads = versions.groupBy(*SERIES).agg(F.max(F.struct("arrival", "reports")).alias("last")).where("last.reports")
+    heads = live_relationships(versions)
     latest = lambda level: F.max(F.when(F.col("level") == level, F.struct("last.arrival", "parent_lei")))["parent_lei"]
     return heads.groupBy("lei").agg(latest("direct").alias("direct_lei"), latest("ultimate").alias("reported_lei"))
 
@@ -143,3 +148,47 @@ SELECT p.lei, CASE WHEN NOT circle THEN at_lei END AS top_lei,
             ELSE 'differs' END AS verdict
 FROM p LEFT JOIN ends USING (lei)
 """
+
+
+def controlled(links: DataFrame) -> DataFrame:
+    """(parent_lei, lei, levels) for every company below every parent in ``links`` (parent_lei, lei).
+
+    ``levels`` counts the steps of the shortest path.  After a pass, all pairs up to n steps
+    apart are known.  A pair of n+1 to 2n steps is one of exactly n steps and a known one
+    after it, so each pass doubles the reach, extends only the longest pairs, and the passes
+    grow with the logarithm of the deepest group.  In a circle no company is its own subsidiary.
+    """
+    pairs = links.where(F.col("parent_lei") != F.col("lei")).distinct().withColumn("levels", F.lit(1)).checkpoint()
+    reach = 1
+    while not (far := pairs.where(F.col("levels") == reach)).isEmpty():
+        onward = pairs.select(F.col("parent_lei").alias("middle"), F.col("lei").alias("below"), F.col("levels").alias("more"))
+        longer = far.withColumnRenamed("lei", "middle").join(onward, "middle").where(F.col("parent_lei") != F.col("below"))
+        longer = longer.select("parent_lei", F.col("below").alias("lei"), (F.col("levels") + F.col("more")).alias("levels"))
+        pairs = pairs.unionByName(longer).groupBy("parent_lei", "lei").agg(F.min("levels").alias("levels")).checkpoint()
+        reach *= 2
+    return pairs
+
+
+def subsidiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company that each parent controls, directly or through others, with its name and jurisdiction."""
+    direct = live_relationships(consolidations(spark, data_dir)).where(F.col("level") == "direct")
+    latest = first_versions(spark, data_dir, "lei", ["LEI", "Entity.LegalName", "Entity.LegalJurisdiction"]) \
+        .groupBy(F.col("LEI").alias("lei")).agg(F.max_by("Entity", "arrival").alias("e"))
+    return controlled(direct.select("parent_lei", "lei")).join(latest, "lei", "left").select(
+        "parent_lei", "lei", "levels", F.col("e.LegalName").alias("name"), F.col("e.LegalJurisdiction").alias("jurisdiction"))
+
+
+SUBSIDIARIES_SQL = f"""{_CONSOLIDATIONS_SQL.replace("WITH", "WITH RECURSIVE", 1)},
+links AS (SELECT parent_lei, lei FROM c WHERE level = 'direct' GROUP BY ALL HAVING arg_max(reports, n)),
+walk AS (
+  SELECT parent_lei, lei, 1 AS levels, [parent_lei, lei] AS seen FROM links WHERE parent_lei <> lei
+  UNION ALL
+  SELECT w.parent_lei, l.lei, w.levels + 1, list_append(w.seen, l.lei)
+  FROM walk w JOIN links l ON l.parent_lei = w.lei WHERE NOT list_contains(w.seen, l.lei)),
+names AS (SELECT f.lei, arg_max({{'e': r.Entity}}, ({ORDER.replace("file_id", "f.file_id").replace("position", "f.position")})) AS x
+          FROM firsts f JOIN lei_records r ON r.file_id = f.file_id AND r.position = f.position
+          WHERE f.feed = 'lei' GROUP BY f.lei)
+SELECT parent_lei, lei, min(levels)::INTEGER AS levels, any_value(x.e.LegalName) AS name,
+       any_value(x.e.LegalJurisdiction) AS jurisdiction
+FROM walk LEFT JOIN names USING (lei) GROUP BY parent_lei, lei
+"""

@@ -13,8 +13,9 @@ from .conftest import duck
 
 
 @pytest.mark.parametrize("query,sql", [(groups.parent_history, groups.PARENT_HISTORY_SQL),
-                                       (groups.ultimate_parent_check, groups.ULTIMATE_PARENT_CHECK_SQL)],
-                         ids=["parent_history", "ultimate_parent_check"])
+                                       (groups.ultimate_parent_check, groups.ULTIMATE_PARENT_CHECK_SQL),
+                                       (groups.subsidiaries, groups.SUBSIDIARIES_SQL)],
+                         ids=["parent_history", "ultimate_parent_check", "subsidiaries"])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_sql(spark, sf_dir, odd_dir, query, sql, which):
     folder = sf_dir if which == "sf" else odd_dir
@@ -38,3 +39,20 @@ def test_tops_of_long_chains_and_circles(spark):
     got = {r.lei: (r.top_lei, r.levels) for r in groups.tops(
         spark.createDataFrame(chain + circle, "lei string, parent_lei string")).collect()}
     assert got == {f"c{i}": ("c37", 37 - i) for i in range(37)} | {a: (None, None) for a, _ in circle}
+
+
+def test_companies_below_a_parent_by_the_shortest_path(spark):
+    # Made-up groups for the test: a chain with a short cut, and a circle with a way in.
+    links = [(f"c{i}", f"c{i + 1}") for i in range(11)] + [("c0", "c7"), ("x", "y"), ("y", "z"), ("z", "x"), ("in", "x"),
+                                                           ("self", "self")]
+    below = {}
+    for parent, lei in links:
+        below.setdefault(parent, set()).add(lei)
+    want = {}
+    for top in below:
+        level, at = 0, {top}
+        while at:
+            level, at = level + 1, {b for a in at for b in below.get(a, ())} - {top} - {b for t, b in want if t == top}
+            want.update({(top, b): level for b in at})
+    got = groups.controlled(spark.createDataFrame(links, "parent_lei string, lei string")).collect()
+    assert len(got) == len(want) and {(r.parent_lei, r.lei): r.levels for r in got} == want
