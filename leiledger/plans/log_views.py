@@ -19,6 +19,9 @@ from leiledger.plans import transform as tr
 from leiledger.schemas import OOC
 from leiledger.session import new_output_dir
 
+#: The runs that make up the log of a folder of landed files; a repair comes after them.
+LANDED_RUNS = 2
+
 _LEDGERS: dict[tuple[str, str], tr.Ledger] = {}
 
 LOG_ORDER = ["run_id", "phase", "arrival", "ordinal", "series_key", "statement_id"]
@@ -36,11 +39,11 @@ def ledger_for(spark: SparkSession, data_dir: str, pub: Publication = Publicatio
 
 
 def log_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statements of recorded runs; a run that did not finish is not part of the log."""
-    return tr.recorded(spark, ledger_for(spark, data_dir))
+    """The statements of the recorded runs over landed files; a run that did not finish is not part of the log."""
+    return tr.recorded(spark, ledger_for(spark, data_dir)).where(F.col("run_id") <= LANDED_RUNS)
 
 
-def state_of(spark: SparkSession, data_dir: str, before: int = 1 << 30) -> tr.RunState:
+def state_of(spark: SparkSession, data_dir: str, before: int = LANDED_RUNS + 1) -> tr.RunState:
     return tr.load_state(spark, ledger_for(spark, data_dir), before)
 
 
