@@ -5,6 +5,9 @@ A step is a function from a DataFrame to a DataFrame, applied with
 an array of output rows followed by ``explode`` (an empty array drops the
 record).  The optional end-of-input step sees everything the chain produced
 and may add rows, as the transform's end-of-run re-issue does.
+
+User code that no Column expression can state is a class (:func:`python_step`) with its
+own end-of-input method.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import udtf
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,3 +36,16 @@ def explode_step(outputs: Callable[[], Column], keep: Sequence[str]) -> Step:
     def step(df: DataFrame) -> DataFrame:
         return df.select(*keep, F.explode(outputs()).alias("_out")).select(*keep, "_out.*")
     return step
+
+
+def python_step(processor: type, schema: str, by: Sequence[str], order: Sequence[str]) -> Step:
+    """A step of plain Python code that sees the records of one key in order.
+
+    ``processor`` is a table function's class: each key gets a new instance, ``eval(record)``
+    yields zero or more rows of ``schema``, and ``terminate()``, if there is one, yields more
+    when the key's records have ended.  Records stream through it, so memory holds what the
+    instance keeps; one key is the work of one task.
+    """
+    def step(df: DataFrame) -> DataFrame:
+        return udtf(processor, returnType=schema)(df.asTable().partitionBy(*by).orderBy(*order))
+    return step

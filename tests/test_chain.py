@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from leiledger.operators.chain import explode_step, run_chain
+from leiledger.functions.ids import sid
+from leiledger.operators.chain import explode_step, python_step, run_chain
 from leiledger.plans import chains, statements
 
 
@@ -27,12 +28,26 @@ def test_chain_with_end_of_input_step(spark):
 
 def test_exception_chain_emits_pairs_for_known_families(spark, sf_dir):
     out = chains.processor_chain(spark, sf_dir)
-    per_record = out.groupBy("file_id", "position").agg(F.count(F.lit(1)).alias("n"),
+    assert out.where("ordinal = 2").count() > 0
+    per_record = out.where("ordinal < 2").groupBy("file_id", "position").agg(F.count(F.lit(1)).alias("n"),
                                                         F.collect_set("ordinal").alias("ordinals"))
     assert per_record.where("n <> 2").count() == 0
     assert per_record.where("size(ordinals) <> 2").count() == 0
 
 
+def test_parties_of_another_reason_are_voided_when_the_input_ends(spark):
+    # Made-up statements for the test: the first party comes twice, then a party of another reason.
+    rows = [("a", "R1", 1, 0, "p1"), ("a", "R1", 1, 1, "e1"), ("a", "R2", 2, 0, "p2"), ("a", "R1", 3, 0, "p1"),
+            ("b", "R1", 1, 0, "p3"), ("b", "R1", 2, 0, "p4")]
+    records = spark.createDataFrame(rows, "slot string, ExceptionReason string, position long, ordinal int, statement_id string") \
+        .selectExpr("*", "1L file_id", "'entityStatement' statement_type")
+    step = python_step(chains.ReplacedParties, "file_id long, position long, ordinal int, statement_id string, "
+                                               "statement_type string", ["slot"], ["position", "ordinal"])
+    got = run_chain(records, [step]).collect()
+    assert [(r.position, r.statement_id) for r in got if r.ordinal == 2] == [(1, sid("p1", "voided"))]
+    assert sorted(r.statement_id for r in got if r.ordinal < 2) == sorted(r[4] for r in rows)
+
+
 def test_chain_ids_are_those_of_the_exception_statements(spark, sf_dir):
     out = chains.processor_chain(spark, sf_dir).select("statement_id").distinct()
     # The statements leave out records that fail validation.
