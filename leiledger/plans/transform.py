@@ -45,7 +45,7 @@ from leiledger.plans.record_views import jurisdiction_name
 from leiledger.plans.slots import EMISSION_SCHEMA, WITHHELD, slot_folder
 from leiledger.plans.statements import party_statement_type, reason_family
 from leiledger.schemas import EXCEPTION_CATEGORIES, OOC, PERSON_FAMILIES
-from leiledger.session import is_written, written_once
+from leiledger.session import TABLE_CODEC, is_written, written_once
 from leiledger.sources.tables import publications, read_table
 
 HEAD_COLUMNS = ["kind", "series_key", "head_id", "base_id", "voids", "is_void", "subject_id",
@@ -171,8 +171,8 @@ def touched_state(changes: dict[str, DataFrame], lookups: DataFrame, state: RunS
 def compact_state(spark: SparkSession, ledger: Ledger, run_id: int) -> None:
     """Write the state after ``run_id`` as a snapshot; later runs read it instead of older changes."""
     state = load_state(spark, ledger, run_id + 1)
-    state.heads.write.mode("overwrite").parquet(f"{ledger.table('heads_snapshot')}/run_id={run_id}")
-    state.slots.write.mode("overwrite").parquet(f"{ledger.table('slots_snapshot')}/run_id={run_id}")
+    state.heads.write.mode("overwrite").parquet(f"{ledger.table('heads_snapshot')}/run_id={run_id}", compression=TABLE_CODEC)
+    state.slots.write.mode("overwrite").parquet(f"{ledger.table('slots_snapshot')}/run_id={run_id}", compression=TABLE_CODEC)
     spark.createDataFrame([(run_id,)], "run_id int").write.mode("append").parquet(ledger.table("snapshots"))
 
 
@@ -509,10 +509,12 @@ def reissue_edges(moves: DataFrame, live_heads: DataFrame) -> tuple[DataFrame, D
     """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves.
 
     The re-issued edge copies the head edge's statement, which the heads
-    table keeps, so the log itself is never scanned for it.
+    table keeps, so the log itself is never scanned for it.  The rewrites are
+    written first: their size tells whether the live edges, with their
+    statements, have to be shuffled to meet them.
     """
-    rewrites = pending_rewrites(affected_edges(moves, live_heads))
-    edges = rewrites.join(live_heads, ["series_key", "head_id"])
+    rewrites = keep(pending_rewrites(affected_edges(moves, live_heads)))
+    edges = keep(rewrites.join(live_heads, ["series_key", "head_id"]))
     edges = edges.withColumn("new_subject", F.coalesce(F.try_element_at("rewrites", F.col("subject_id")),
                                                        F.col("subject_id")))
     edges = edges.withColumn("new_party", F.when(F.col("party_tracked"), F.coalesce(
@@ -576,8 +578,8 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
         stored = stored.where(F.col("kind") == "rr")
         hit = keep(tracked_ends(stored).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id",
                                              "left_semi").select("series_key").distinct())
-        candidates = latest_heads(stored.join(hit, "series_key", "left_semi")) \
-            .join(rr_heads.select("series_key"), "series_key", "left_anti")
+        candidates = keep(latest_heads(stored.join(hit, "series_key", "left_semi"))
+                          .join(rr_heads.select("series_key"), "series_key", "left_anti"))
         live = candidates.select(*HEAD_COLUMNS).unionByName(rr_heads.select(*HEAD_COLUMNS))
     live = live.where(~F.col("is_void") & F.col("head_id").isNotNull())
     re_stmts, re_heads = reissue_edges(moves, live)
@@ -621,7 +623,7 @@ def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame],
     state = load_state(spark, ledger, run_id)
     parts = plan_run(spark, data_dir, keyed, state, pub)
     for name in ("quarantine", "withheld", "resolved", "records", "slots", "heads", "statements"):
-        parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}")
+        parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}", compression=TABLE_CODEC)
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \
         .write.mode("append").parquet(ledger.runs)
     if compact_every and run_id % compact_every == 0:
