@@ -19,6 +19,7 @@ def test_json_lines_omit_absent_fields(spark):
         pub, F.lit("void-id"), F.lit("target-id"), F.lit("2023-09-01"), [F.lit("note")]).alias("statement"))
     path = os.path.join(tempfile.mkdtemp(prefix="jsonl-"), "out")
     outputs.write_json_lines(df, path)
+    assert all(name.endswith(".gz") for name in os.listdir(path) if name.startswith("part-"))
     line = json.loads(spark.read.text(path).first().value)
     assert line["subject"] == {"describedByEntityStatement": ""}
     assert line["replacesStatements"] == ["target-id"] and line["isComponent"] is False
