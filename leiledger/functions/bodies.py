@@ -80,7 +80,7 @@ def _interest(level: Column, start_date: Column | None, details: Column) -> Colu
 
 
 def edge_body(pub: Publication, statement_id: Column, subject_id: Column, party_id: Column,
-              replaces: Column) -> Column:
+              replaces: Column, interest_start: Column) -> Column:
     """Ownership-or-control edge of a relationship record (columns Relationship, Registration)."""
     return statement(
         statementID=statement_id, statementType=F.lit(OOC),
@@ -89,7 +89,7 @@ def edge_body(pub: Publication, statement_id: Column, subject_id: Column, party_
         interestedParty=F.struct(party_id.alias("describedByEntityStatement"),
                                  F.lit(None).cast("string").alias("describedByPersonStatement"),
                                  F.lit(None).cast("struct<reason:string>").alias("unspecified")),
-        interests=_interest(mapping.relationship_interest_level(), mapping.interest_start_date(),
+        interests=_interest(mapping.relationship_interest_level(), interest_start,
                             F.concat(F.lit("LEI RelationshipType: "), F.col("Relationship.RelationshipType"))),
         annotations=_annotations(pub, mapping.relationship_note()),
         publicationDetails=mapping.publication_details(pub),

@@ -6,6 +6,9 @@ arrivals, in arrival order.  Parts are looked at alone, and each passes one
 summary row on; a window over these few summaries tells every part what the
 earlier ones left.  All of it is one plan of windows, aggregates and an equi-join
 whose partitions are parts.
+
+Most series are short, and cutting these costs more than it saves.  A caller that can
+count its rows cheaply names the long ones (``long_series``); only they are cut then.
 """
 
 from __future__ import annotations
@@ -24,17 +27,48 @@ def _part(arrival: str, part_rows: int) -> Column:
                     F.expr(f"{arrival}.position div {part_rows}").alias("stretch"))
 
 
+def long_series(rows: DataFrame, series: str, part_rows: int = PART_ROWS) -> DataFrame:
+    """The series with more than ``part_rows`` rows: at most one for every so many rows of the table."""
+    return rows.groupBy(series).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > part_rows).select(series)
+
+
+def _whole(rows: DataFrame, series: str, latest: dict[str, Column], opening: Column | None,
+           least: dict[str, Column], arrival: str) -> DataFrame:
+    """What :func:`running` adds, for series short enough to be looked at whole."""
+    within = Window.partitionBy(series).orderBy(arrival)
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("n", F.row_number().over(within).cast("long"))
+
+    def marked(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct("n", value.alias("value")))
+
+    return placed.select(
+        *rows.columns, "n", F.lead(F.lit(1)).over(within).isNull().alias("is_last"),
+        *([F.first(opening).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("opening")]
+          if opening is not None else []),
+        *[F.last(marked(value), ignorenulls=True).over(before).alias(name) for name, value in latest.items()],
+        *[F.min(value).over(before).alias(name) for name, value in least.items()])
+
+
 def running(rows: DataFrame, series: str, latest: dict[str, Column], opening: Column | None = None,
-            least: dict[str, Column] | None = None, arrival: str = "arrival", part_rows: int = PART_ROWS) -> DataFrame:
+            least: dict[str, Column] | None = None, arrival: str = "arrival", part_rows: int = PART_ROWS,
+            long: DataFrame | None = None) -> DataFrame:
     """Add each row's place in its series and the latest earlier value of some columns.
 
     Rows are ordered by ``arrival`` within ``series`` (not null).  Adds ``n`` (from 1),
     ``is_last`` and, for each entry of ``latest``, a struct of that name with ``value``, the
     last non-null value in the rows before, and ``n``, its place; null if there is none.
     ``opening`` adds ``opening``, its value in the first row of the series, and ``least`` the
-    smallest value of each of its entries in the rows before.
+    smallest value of each of its entries in the rows before.  With ``long`` (see
+    :func:`long_series`), all other series are looked at whole.
     """
     least = least or {}
+    if long is not None:
+        long = F.broadcast(long)
+        short = rows.where(F.col(series).isNotNull()).join(long, series, "left_anti").select(*rows.columns)
+        cut = rows.join(long, series, "left_semi").select(*rows.columns)
+        return _whole(short, series, latest, opening, least, arrival).unionByName(
+            running(cut, series, latest, opening, least, arrival, part_rows))
     within = Window.partitionBy(series, "_part").orderBy(arrival)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_part", _part(arrival, part_rows)).withColumn("_i", F.row_number().over(within).cast("long"))

@@ -29,7 +29,11 @@ EVENT_ORDER = ["a_pub", "a_feed", "a_kind", "a_file", "a_pos"]
 EMISSION_SCHEMA = (
     "slot_key string, a_pub timestamp, a_feed int, a_kind int, a_file long, a_pos long, "
     "ordinal int, action string, statement_id string, target_id string, record_key string, "
-    "reason string, rule int, void_date string, statement_type string, state string")
+    "reason string, rule int, void_date string, statement_type string, reference string, content_date string, "
+    "subject_id string, state string")
+
+#: What the statements of an exception take from its record besides keys and reason.
+OF_RECORD = ["reference", "content_date", "subject_id"]
 
 #: A void whose target something had superseded before, and an edge that lost its link for that reason.
 WITHHELD = ("dropped_void", "unlinked_replacement")
@@ -72,7 +76,8 @@ def fold_rows(events: list[dict], run_date: str) -> list[dict]:
         out.append({"slot_key": slot_key, **{c: ev[c] for c in EVENT_ORDER}, "ordinal": ordinal,
                     "action": action, "statement_id": statement_id, "target_id": target,
                     "record_key": ev["record_key"], "reason": reason, "rule": rule,
-                    "void_date": void_date, "statement_type": stype, "state": None})
+                    "void_date": void_date, "statement_type": stype, "state": None,
+                    **{c: ev.get(c) if action in ("party", "edge") else None for c in OF_RECORD}})
 
     def void(ev, ordinal, action, role, target, reason, rule, void_date, stype):
         """Void ``target`` unless it was superseded before; returns the void's ID or None."""
@@ -132,6 +137,7 @@ def fold_rows(events: list[dict], run_date: str) -> list[dict]:
     out.append({"slot_key": slot_key, **{c: None for c in EVENT_ORDER}, "ordinal": None,
                 "action": "state", "statement_id": None, "target_id": None, "record_key": None,
                 "reason": None, "rule": None, "void_date": None, "statement_type": None,
+                **{c: None for c in OF_RECORD},
                 "state": json.dumps(final, sort_keys=True)})
     return out
 

@@ -38,7 +38,7 @@ from leiledger.functions import bodies, ids, mapping
 from leiledger.functions.mapping import Publication
 from leiledger.operators.dedup import first_copies
 from leiledger.operators.dedup import with_keys
-from leiledger.operators.running import running
+from leiledger.operators.running import long_series, running
 from leiledger.operators.validate import with_rule
 from leiledger.plans.ingest import keyed_records
 from leiledger.plans.record_views import jurisdiction_name
@@ -50,8 +50,8 @@ from leiledger.sources.tables import publications, read_table
 
 HEAD_COLUMNS = ["kind", "series_key", "head_id", "base_id", "voids", "is_void", "subject_id",
                 "party_id", "party_tracked", "subject_lei", "parent_lei", "statement"]
-#: What a chain of versions adds to each of them.
-CHAINED = ["is_void", "head_before", "head_after", "base_id", "voids", "is_last"]
+#: Columns of a chain of versions that are not stored with it: keys made of other columns, and the stored heads behind it.
+REBUILT = ["feed", "version_key", "dedup_key", "series_key", "p_head", "p_base", "p_voids"]
 LOG_COLUMNS = ["run_id", "phase", "arrival", "ordinal", "kind", "rule", "record_key", "series_key",
                "statement_id", "statement_type", "is_void", "replaces", "subject_id", "party_id",
                "party_tracked", "statement"]
@@ -95,10 +95,10 @@ def keep(df: DataFrame) -> DataFrame:
 
 
 def latest_heads(stored: DataFrame) -> DataFrame:
-    """The head that the last run left, per series."""
+    """The head that the last run left, per series, with those of its columns that ``stored`` has."""
+    carried = [c for c in HEAD_COLUMNS if c in stored.columns and c not in ("kind", "series_key")]
     return stored.groupBy("kind", "series_key").agg(
-        F.max_by(F.struct(*[c for c in HEAD_COLUMNS if c not in ("kind", "series_key")]),
-                 "run_id").alias("h")).select("kind", "series_key", "h.*")
+        F.max_by(F.struct(*carried), "run_id").alias("h")).select("kind", "series_key", "h.*")
 
 
 def latest_slots(stored: DataFrame) -> DataFrame:
@@ -163,7 +163,9 @@ def touched_state(changes: dict[str, DataFrame], lookups: DataFrame, state: RunS
         .unionByName(rr.select(F.lit("rr").alias("kind"), ids.relationship_series_key().alias("series_key")))
     slots = changes["repex"].select(ids.exception_slot().alias("slot_key")) \
         .unionByName(rr.select(_slot_of_relationship().alias("slot_key")))
-    heads = state.stored_heads.join(keep(series.distinct()), ["kind", "series_key"], "left_semi")
+    # New versions build on the IDs of a head, never on its statement.
+    heads = state.stored_heads.select("kind", "series_key", "head_id", "base_id", "voids", "run_id") \
+        .join(keep(series.distinct()), ["kind", "series_key"], "left_semi")
     slots = state.stored_slots.join(keep(slots.distinct()), "slot_key", "left_semi")
     return replace(state, heads=keep(latest_heads(heads)), slots=keep(latest_slots(slots)))
 
@@ -208,18 +210,54 @@ def message_changes(decoded: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def _address(name: str) -> Column:
+    a = F.col(f"Entity.{name}")
+    return F.when(a.isNotNull(), F.struct(*[a[c].alias(c) for c in ("FirstAddressLine", "City", "Country", "PostalCode")])) \
+        .alias(name)
+
+
+def _carried(feed: str) -> list[Column]:
+    """The parts of a record that its statements are made of; the rest of it is not moved."""
+    registration = F.struct(*[F.col(f"Registration.{c}").alias(c) for c in (
+        "LastUpdateDate", "RegistrationStatus", "ValidationSources")]).alias("Registration")
+    if feed == "lei":
+        entity = F.struct("Entity.LegalName", "Entity.EntityCreationDate", "Entity.LegalJurisdiction",
+                          "Entity.RegistrationAuthority", _address("LegalAddress"), _address("HeadquartersAddress"))
+        return [F.col("LEI"), entity.alias("Entity"), registration]
+    if feed == "rr":
+        ends = [F.struct(F.col(f"Relationship.{c}.NodeID").alias("NodeID")).alias(c) for c in ("StartNode", "EndNode")]
+        return [F.struct(*ends, "Relationship.RelationshipType").alias("Relationship"), registration,
+                mapping.interest_start_date().alias("interest_start")]
+    return [F.col(c) for c in ("LEI", "ExceptionCategory", "ExceptionReason", "ExceptionReference", "ContentDate")]
+
+
+def _with_versions(df: DataFrame, feed: str) -> DataFrame:
+    """The keys of kept versions, put together again from their parts: stored, they would take as much room as the rest."""
+    return df.withColumn("feed", F.lit(feed)).withColumn("version_key", ids.version_key_for(feed)) \
+        .withColumn("dedup_key", ids.dedup_key("version_key", "deleted_at"))
+
+
 def run_changes(keyed: dict[str, DataFrame], state: RunState) -> dict[str, DataFrame]:
-    """New valid versions per feed: first copy per key, not processed by an earlier run."""
+    """New valid versions per feed: first copy per key, not processed by an earlier run.
+
+    ``row_id`` numbers the rows of a feed, so that what is found out about a version
+    meets it again by a number instead of its long key.
+    """
     out = {}
     for feed, df in keyed.items():
         valid = df.where(F.col("quarantine_rule").isNull() & F.col("dedup_key").isNotNull()) \
-            .drop("quarantine_rule")
-        firsts = keep(first_copies(valid, ["feed", "dedup_key"]))
+            .select("dedup_key", "deleted_at", "arrival", *_carried(feed))
+        # Dealt out by key before they are compared: sorting the records of a whole input file at once would
+        # spill them, and a version has at most as many copies as there are files.
+        firsts = first_copies(valid.repartition("dedup_key"), ["dedup_key"]).drop("dedup_key")
+        firsts = keep(firsts.withColumn("row_id", F.monotonically_increasing_id()))
         if state.records is not None:
             # The stored keys that the run meets again: few, while the stored keys are all of history.
-            key = ["feed", "dedup_key"]
-            seen = keep(state.records.select(*key).join(firsts.select(*key), key, "left_semi"))
-            firsts = firsts.join(seen, key, "left_anti")
+            met = _with_versions(firsts, feed).select("dedup_key", "row_id")
+            seen = keep(met.join(state.records.where(F.col("feed") == feed).select("dedup_key"), "dedup_key", "left_semi")
+                        .select("row_id"))
+            firsts = keep(firsts.join(seen, "row_id", "left_anti"))
+        firsts = _with_versions(firsts, feed)
         out[feed] = firsts
     return out
 
@@ -239,10 +277,10 @@ def _chain(df: DataFrame, series: str, ends: Column, own_id: Column, role: str)
     a head before it; otherwise it is a statement with ID ``own_id``.
     ``p_head``, ``p_base`` and ``p_voids`` carry the stored head, the last
     non-void statement behind it and the number of voids since, or nulls.
-    Long series are spread over tasks (:func:`running`), so ``df`` should be narrow.
+    Long series are spread over tasks (:func:`running`).
     """
     rows = running(df.withColumn("_ends", ends).withColumn("_own", own_id), series,
-                   {"_live": F.when(~F.col("_ends"), F.col("_own"))}, F.col("_own"))
+                   {"_live": F.when(~F.col("_ends"), F.col("_own"))}, F.col("_own"), long=long_series(df, series))
     # Behind the head lies the last live version of the run, else the stored head, else the first
     # version, which is a statement even if it ends the series.
     behind, stored = F.col("_live"), F.col("p_head").isNotNull()
@@ -274,10 +312,9 @@ def version_entities(spark: SparkSession, data_dir: str, changes: DataFrame, sta
                      pub: Publication) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Entity statements and voids, the final head per LEI, and old→new head pairs."""
     retired = F.col("Registration.RegistrationStatus") == F.lit("RETIRED")
-    steps = changes.select("dedup_key", "LEI", "arrival", "version_key", retired.alias("retired"))
-    steps = keep(_chain(_with_prior(steps, _prior_heads(state, "lei"), "LEI"), "LEI", F.col("retired"),
-                        ids.statement_id("version_key", "entityStatement"), "voided"))
-    df = changes.join(steps.select("dedup_key", *CHAINED), "dedup_key")
+    steps = _chain(_with_prior(changes, _prior_heads(state, "lei"), "LEI"), "LEI", retired,
+                   ids.statement_id("version_key", "entityStatement"), "voided")
+    steps = df = _with_versions(keep(steps.drop(*REBUILT)), "lei")
     juris = read_table(spark, data_dir, "jurisdictions")
     df = jurisdiction_name(df.withColumn("legal_jurisdiction", F.col("Entity.LegalJurisdiction")), juris,
                           "legal_jurisdiction")
@@ -316,53 +353,64 @@ def head_moves(entity_events: DataFrame) -> DataFrame:
 
 
 def resolve_endpoints(lookups: DataFrame, entity_events: DataFrame, state: RunState) -> DataFrame:
-    """As-of join: ``lookup_id, lei, arrival`` → the entity head at that arrival.
+    """As-of join: ``end, row_id, lei, arrival`` → the entity head at that arrival.
 
     Heads of the run and lookups form one series per LEI, in which each lookup
     takes the latest head before it; a parent with very many children is spread
     over tasks.  An LEI unchanged in the run takes its stored head; an unknown LEI
     the ID of the bare LEI.
     """
-    heads = entity_events.select(F.lit(None).cast("string").alias("lookup_id"), F.col("LEI").alias("lei"), "arrival", "head_after")
+    heads = entity_events.select(F.lit(None).cast("string").alias("end"), F.col("LEI").alias("lei"), "arrival", "head_after")
     series = heads.unionByName(lookups, allowMissingColumns=True)
-    out = running(series, "lei", {"head": F.col("head_after")}).where(F.col("lookup_id").isNotNull()) \
-        .select("lookup_id", "lei", F.col("head")["value"].alias("run_head"))
+    out = running(series, "lei", {"head": F.col("head_after")}, long=long_series(series, "lei")) \
+        .where(F.col("end").isNotNull()).select("end", "row_id", "lei", F.col("head")["value"].alias("run_head"))
     prior = _prior_heads(state, "lei")
     if prior is not None:
         out = out.join(prior.select(F.col("series_key").alias("lei"), "p_head"), "lei", "left")
     else:
         out = out.withColumn("p_head", F.lit(None).cast("string"))
-    return out.select("lookup_id", "lei", F.coalesce("run_head", "p_head",
-                                                     ids.statement_id("lei", "entityStatement"))
+    return out.select("end", "row_id", F.coalesce("run_head", "p_head", ids.statement_id("lei", "entityStatement"))
                       .alias("resolved_id"))
 
 
+def resolved_ends(relationships: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``lookup_id, lei, resolved_id`` per end of a run's records: child (s|), parent (p|), exception entity (x|)."""
+    def end(mark: str, lei: str, found: str) -> Column:
+        return F.struct(F.concat(F.lit(mark), "dedup_key").alias("lookup_id"), F.col(lei).alias("lei"),
+                        F.col(found).alias("resolved_id"))
+
+    return relationships.select(F.inline(F.array(
+        end("s|", "Relationship.StartNode.NodeID", "subject_id"), end("p|", "Relationship.EndNode.NodeID", "party_id")))) \
+        .unionByName(exceptions.select(F.inline(F.array(end("x|", "LEI", "subject_id")))))
+
+
 # ---------------------------------------------------------------- relationships
 
 
-def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunState,
-                          pub: Publication) -> tuple[DataFrame, DataFrame]:
-    """Edges, their replacements and voids per (start, end, type) series; final head per series."""
+def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunState) -> DataFrame:
+    """Relationship versions with their place in the replace/void chain of their series and both ends resolved."""
     df = changes.withColumn("series_key", ids.relationship_series_key())
-    subj = resolved.select(F.col("lookup_id").alias("dedup_key"), F.col("resolved_id").alias("subject_id")) \
-        .where(F.col("dedup_key").startswith("s|")).withColumn("dedup_key", F.expr("substring(dedup_key, 3)"))
-    party = resolved.select(F.col("lookup_id").alias("dedup_key"), F.col("resolved_id").alias("party_id")) \
-        .where(F.col("dedup_key").startswith("p|")).withColumn("dedup_key", F.expr("substring(dedup_key, 3)"))
     ends = F.col("deleted_at").isNotNull() | (F.col("Registration.RegistrationStatus") == F.lit("RETIRED"))
-    steps = df.select("dedup_key", "series_key", "arrival", "version_key", ends.alias("ends"))
-    steps = _chain(_with_prior(steps, _prior_heads(state, "rr"), "series_key"), "series_key", F.col("ends"),
+    steps = _chain(_with_prior(df, _prior_heads(state, "rr"), "series_key"), "series_key", ends,
                    ids.statement_id("version_key", OOC), "voided_" + OOC)
-    df = keep(df.join(steps.select("dedup_key", *CHAINED), "dedup_key")
-              .join(subj, "dedup_key", "left").join(party, "dedup_key", "left"))
+    both = resolved.where(F.col("end") != "x").repartition("row_id").groupBy("row_id").agg(
+        F.max(F.when(F.col("end") == "s", F.col("resolved_id"))).alias("subject_id"),
+        F.max(F.when(F.col("end") == "p", F.col("resolved_id"))).alias("party_id"))
+    rows = keep(steps.drop(*REBUILT).join(both, "row_id", "left"))
+    return _with_versions(rows, "rr").withColumn("series_key", ids.relationship_series_key())
+
+
+def relationship_statements(df: DataFrame, pub: Publication) -> DataFrame:
+    """Edges, their replacements and voids."""
     tracked = F.col("Registration.RegistrationStatus") == F.lit("PUBLISHED")
     deleted = F.col("deleted_at").isNotNull()
     void_notes = [F.when(deleted, F.lit(mapping.DELETED_NOTE)).otherwise(F.lit(mapping.RETIRED_NOTE)),
                   mapping.relationship_note()]
     void_date = F.when(deleted, F.substring("deleted_at", 1, 10)) \
         .otherwise(F.substring("Registration.LastUpdateDate", 1, 10))
-    live = bodies.edge_body(pub, F.col("head_after"), F.col("subject_id"), F.col("party_id"), F.col("head_before"))
+    live = _edge(pub)
     void = bodies.edge_void_body(pub, F.col("head_after"), F.col("head_before"), void_date, void_notes)
-    stmts = df.select(
+    return df.select(
         F.lit(0).alias("phase"), "arrival", F.lit(2).alias("ordinal"), F.lit("rr").alias("kind"),
         F.when(F.col("is_void") & deleted, 5).when(F.col("is_void"), 6)
         .when(F.col("head_before").isNull(), 4).otherwise(7).alias("rule"),
@@ -372,15 +420,32 @@ def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunSta
         F.when(~F.col("is_void"), F.col("party_id")).otherwise(F.lit("")).alias("party_id"),
         (~F.col("is_void") & tracked).alias("party_tracked"),
         F.when(F.col("is_void"), void).otherwise(live).alias("statement"))
-    heads = df.where("is_last").select(
+
+
+def _edge(pub: Publication) -> Column:
+    return bodies.edge_body(pub, F.col("head_after"), F.col("subject_id"), F.col("party_id"), F.col("head_before"),
+                            F.col("interest_start"))
+
+
+def relationship_heads(df: DataFrame, pub: Publication, *more: str) -> DataFrame:
+    """The final head per series, with the statement of a live one and the columns ``more``."""
+    tracked = F.col("Registration.RegistrationStatus") == F.lit("PUBLISHED")
+    return df.where("is_last").select(
         F.lit("rr").alias("kind"), "series_key", F.col("head_after").alias("head_id"), "base_id", "voids",
         "is_void", F.when(~F.col("is_void"), F.col("subject_id")).alias("subject_id"),
         F.when(~F.col("is_void"), F.col("party_id")).alias("party_id"),
         (~F.col("is_void") & tracked).alias("party_tracked"),
         F.col("Relationship.StartNode.NodeID").alias("subject_lei"),
         F.col("Relationship.EndNode.NodeID").alias("parent_lei"),
-        F.when(~F.col("is_void"), live).alias("statement"))
-    return stmts, heads
+        F.when(~F.col("is_void"), _without_ids(_edge(pub))).alias("statement"), *more)
+
+
+def _without_ids(edge: Column) -> Column:
+    """A head's statement as the heads table keeps it: the IDs stand in columns beside it, and a re-issue sets them anew."""
+    null = F.lit(None).cast("string")
+    return edge.withField("statementID", null).withField("subject", F.struct(null.alias("describedByEntityStatement"))) \
+        .withField("interestedParty.describedByEntityStatement", null) \
+        .withField("replacesStatements", F.lit(None).cast("array<string>"))
 
 
 # ---------------------------------------------------------------- exceptions
@@ -392,8 +457,8 @@ def _arrival_flat(col: str = "arrival") -> list[Column]:
             a.file_id.alias("a_file"), a.position.alias("a_pos")]
 
 
-def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, resolved: DataFrame,
-                       state: RunState, pub: Publication) -> tuple[DataFrame, DataFrame, DataFrame]:
+def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, state: RunState,
+                       pub: Publication) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Exception parties, edges and voids from each slot's timeline; final slot states; what was withheld."""
     family = reason_family()
     known = repex.where(F.col("ExceptionCategory").isin(*EXCEPTION_CATEGORIES) & family.isNotNull())
@@ -401,7 +466,8 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
         ids.exception_slot().alias("slot_key"), F.lit("repex").alias("kind"), *_arrival_flat(),
         F.col("dedup_key").alias("record_key"), "version_key", F.col("ExceptionReason").alias("reason"),
         F.col("ExceptionReference").alias("reference"), "deleted_at",
-        party_statement_type(family).alias("party_statement_type"), F.lit(None).cast("string").alias("state"))
+        party_statement_type(family).alias("party_statement_type"), F.col("ContentDate").alias("content_date"), "subject_id",
+        F.lit(None).cast("string").alias("state"))
     r = rr.select(_slot_of_relationship().alias("slot_key"),
                   F.lit("rr").alias("kind"), *_arrival_flat(), F.col("dedup_key").alias("record_key")) \
         .where(F.col("slot_key").isNotNull())
@@ -414,14 +480,15 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
     r = r.join(touched.distinct(), "slot_key", "left_semi")
     null = F.lit(None).cast("string")
     events = x.unionByName(r.select("*", *[null.alias(c) for c in (
-        "version_key", "reason", "reference", "deleted_at", "party_statement_type", "state")]))
+        "version_key", "reason", "reference", "deleted_at", "party_statement_type", "content_date", "subject_id", "state")]))
     if prior is not None:
         p = prior.join(events.select("slot_key").distinct(), "slot_key", "left_semi")
         events = events.unionByName(p.select(
             "slot_key", F.lit("state").alias("kind"), *[F.lit(None).cast(t).alias(c) for c, t in (
                 ("a_pub", "timestamp"), ("a_feed", "int"), ("a_kind", "int"), ("a_file", "long"),
                 ("a_pos", "long"), ("record_key", "string"), ("version_key", "string"), ("reason", "string"),
-                ("reference", "string"), ("deleted_at", "string"), ("party_statement_type", "string"))],
+                ("reference", "string"), ("deleted_at", "string"), ("party_statement_type", "string"),
+                ("content_date", "string"), ("subject_id", "string"))],
             "state"))
     sorted_events = events.repartition("slot_key").sortWithinPartitions("slot_key")
     emitted = keep(sorted_events.mapInPandas(slot_folder(pub.run_date), EMISSION_SCHEMA))
@@ -432,14 +499,10 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
         "arrival", F.struct(F.col("a_pub").alias("published_at"), F.col("a_feed").alias("feed_rank"),
                             F.col("a_kind").alias("kind_rank"), F.col("a_file").alias("file_id"),
                             F.col("a_pos").alias("position")))
-    recs = known.select(
-        F.col("dedup_key").alias("record_key"), "LEI", "ExceptionCategory", "ExceptionReference",
-        F.col("version_key").alias("_version_key"),
-        "ContentDate", family.alias("family"))
-    subj = resolved.where(F.col("lookup_id").startswith("x|")).select(
-        F.expr("substring(lookup_id, 3)").alias("record_key"), F.col("resolved_id").alias("subject_id"))
-    em = em.join(recs, "record_key", "left").join(subj, "record_key", "left")
-    lei = F.coalesce(F.col("LEI"), F.substring_index("slot_key", "_", 1))
+    em = em.withColumn("family", reason_family("reason"))
+    slot = F.col("slot_key")
+    category = F.coalesce(*[F.when(slot.endswith(f"_{c}"), F.lit(c)) for c in EXCEPTION_CATEGORIES])
+    lei = F.substring(slot, F.lit(1), F.length(slot) - F.length(category) - 1)
     is_person = F.col("family").isin(*PERSON_FAMILIES)
     action = F.col("action")
     note = (F.when(action == "void_party_replaced", mapping.exception_replaced_note(F.col("reason"), lei))
@@ -447,10 +510,10 @@ def version_exceptions(spark: SparkSession, repex: DataFrame, rr: DataFrame, res
             .otherwise(mapping.exception_deleted_note(F.col("reason"), lei)))
     body = (F.when(action == "party", bodies.exception_party_body(
                 pub, F.col("statement_id"), F.col("family"), is_person, F.col("reason"),
-                F.col("ExceptionReference"), lei, F.col("ContentDate")))
+                F.col("reference"), lei, F.col("content_date")))
             .when(action == "edge", bodies.exception_edge_body(
                 pub, F.col("statement_id"), F.col("subject_id"), _party_of_edge(), is_person,
-                F.col("ExceptionCategory"), F.col("reason"), lei, F.col("ContentDate"), F.col("target_id")))
+                category, F.col("reason"), lei, F.col("content_date"), F.col("target_id")))
             .when(action == "void_edge_deleted", bodies.edge_void_body(
                 pub, F.col("statement_id"), F.col("target_id"), F.col("void_date"), [note]))
             .otherwise(bodies.party_void_body(
@@ -476,8 +539,11 @@ def _slot_of_relationship() -> Column:
 
 
 def _party_of_edge() -> Column:
-    """The placeholder party of an exception edge: the party statement of the same version."""
-    return ids.statement_id(F.col("_version_key"), party_statement_type(F.col("family")))
+    """The placeholder party of an exception edge: the party statement of the same version.
+
+    Only deletions have a record key that differs from their version key, and they make no edge.
+    """
+    return ids.statement_id("record_key", party_statement_type(F.col("family")))
 
 
 # ---------------------------------------------------------------- re-issue
@@ -505,16 +571,13 @@ def pending_rewrites(affected: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_set(F.struct("entity_id", "new_id"))).alias("rewrites"))
 
 
-def reissue_edges(moves: DataFrame, live_heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reissue_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves.
 
-    The re-issued edge copies the head edge's statement, which the heads
-    table keeps, so the log itself is never scanned for it.  The rewrites are
-    written first: their size tells whether the live edges, with their
-    statements, have to be shuffled to meet them.
+    ``edges`` are heads with their :func:`pending_rewrites`.  The re-issued edge copies the
+    head edge's statement, which the heads table keeps, so the log itself is never scanned for it.
     """
-    rewrites = keep(pending_rewrites(affected_edges(moves, live_heads)))
-    edges = keep(rewrites.join(live_heads, ["series_key", "head_id"]))
+    edges = keep(edges)
     edges = edges.withColumn("new_subject", F.coalesce(F.try_element_at("rewrites", F.col("subject_id")),
                                                        F.col("subject_id")))
     edges = edges.withColumn("new_party", F.when(F.col("party_tracked"), F.coalesce(
@@ -536,7 +599,7 @@ def reissue_edges(moves: DataFrame, live_heads: DataFrame) -> tuple[DataFrame, D
         F.lit("rr").alias("kind"), "series_key", F.col("new_id").alias("head_id"),
         F.col("new_id").alias("base_id"), F.lit(0).alias("voids"), F.lit(False).alias("is_void"),
         F.col("new_subject").alias("subject_id"), F.col("new_party").alias("party_id"),
-        F.lit(True).alias("party_tracked"), "subject_lei", "parent_lei", stmt.alias("statement"))
+        F.lit(True).alias("party_tracked"), "subject_lei", "parent_lei", "statement")
     return stmts, heads
 
 
@@ -547,13 +610,12 @@ _ARRIVAL = ("struct<published_at:timestamp,feed_rank:int,kind_rank:int,file_id:b
 
 
 def _lookups(rr: DataFrame, repex: DataFrame) -> DataFrame:
-    """Endpoint LEIs to resolve: relationship child (s|) and parent (p|), exception entity (x|)."""
-    return (rr.select(F.concat(F.lit("s|"), "dedup_key").alias("lookup_id"),
-                      F.col("Relationship.StartNode.NodeID").alias("lei"), "arrival")
-            .unionByName(rr.select(F.concat(F.lit("p|"), "dedup_key").alias("lookup_id"),
-                                   F.col("Relationship.EndNode.NodeID").alias("lei"), "arrival"))
-            .unionByName(repex.select(F.concat(F.lit("x|"), "dedup_key").alias("lookup_id"),
-                                      F.col("LEI").alias("lei"), "arrival")))
+    """Endpoint LEIs to resolve, by row: relationship child (s) and parent (p), exception entity (x)."""
+    def end(df: DataFrame, mark: str, lei: str) -> DataFrame:
+        return df.select(F.lit(mark).alias("end"), "row_id", F.col(lei).alias("lei"), "arrival")
+
+    return end(rr, "s", "Relationship.StartNode.NodeID").unionByName(end(rr, "p", "Relationship.EndNode.NodeID")) \
+        .unionByName(end(repex, "x", "LEI"))
 
 
 def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], state: RunState,
@@ -568,31 +630,42 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     stored, state = state.stored_heads, touched_state(ch, lookups, state)
     ent_stmts, ent_heads, ent_events = version_entities(spark, data_dir, ch["lei"], state, pub)
     resolved = keep(resolve_endpoints(lookups, ent_events, state))
-    rr_stmts, rr_heads = version_relationships(ch["rr"], resolved, state, pub)
-    ex_stmts, new_slots, withheld = version_exceptions(spark, ch["repex"], ch["rr"], resolved, state, pub)
+    rr = version_relationships(ch["rr"], resolved, state)
+    repex = keep(ch["repex"].join(resolved.where(F.col("end") == "x").select(
+        "row_id", F.col("resolved_id").alias("subject_id")), "row_id", "left"))
+    ex_stmts, new_slots, withheld = version_exceptions(spark, repex, ch["rr"], state, pub)
     moves = keep(head_moves(ent_events))
-    live = rr_heads
+    alive = ~F.col("is_void") & F.col("head_id").isNotNull()
+    live = relationship_heads(rr, pub).drop("statement")
     if stored is not None:
-        # Only stored edges that ever had an end among the moved heads can be re-issued.  Their series
-        # are found from the ends alone; only these series' heads are then read whole.
+        # Only stored edges that ever had an end among the moved heads can be re-issued.  Their series are found
+        # from the ends alone, and which of their heads is the latest without the statements.
         stored = stored.where(F.col("kind") == "rr")
-        hit = keep(tracked_ends(stored).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id",
-                                             "left_semi").select("series_key").distinct())
-        candidates = keep(latest_heads(stored.join(hit, "series_key", "left_semi"))
-                          .join(rr_heads.select("series_key"), "series_key", "left_anti"))
-        live = candidates.select(*HEAD_COLUMNS).unionByName(rr_heads.select(*HEAD_COLUMNS))
-    live = live.where(~F.col("is_void") & F.col("head_id").isNotNull())
-    re_stmts, re_heads = reissue_edges(moves, live)
+        hit = keep(tracked_ends(stored).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id", "left_semi")
+                   .select("series_key").distinct().join(rr.select("series_key"), "series_key", "left_anti"))
+        latest = stored.drop("statement").withColumn("run", F.col("run_id")).join(hit, "series_key", "left_semi")
+        candidates = keep(latest.groupBy("series_key").agg(F.max_by(F.struct(
+            *[c for c in latest.columns if c != "series_key"]), "run_id").alias("h")).select("series_key", "h.*"))
+        live = candidates.select(*live.columns).unionByName(live)
+    live = live.where(alive)
+    rewrites = keep(pending_rewrites(affected_edges(moves, live)))
+    # Versions meet the rewrites before their statements are built, which are much longer.
+    last = rr.where("is_last")
+    edges = relationship_heads(last.join(rewrites.drop("head_id"), "series_key"), pub, "rewrites")
+    if stored is not None:
+        old = candidates.join(rewrites, ["series_key", "head_id"]).select("series_key", "run", "rewrites")
+        edges = edges.unionByName(stored.join(old, "series_key").where(F.col("run_id") == F.col("run")).select(*edges.columns))
+    re_stmts, re_heads = reissue_edges(edges)
+    unmoved = last.join(rewrites.select("series_key"), "series_key", "left_anti")
     heads = (ent_heads.select(*HEAD_COLUMNS)
-             .unionByName(rr_heads.join(re_heads.select("series_key"), "series_key", "left_anti")
-                          .select(*HEAD_COLUMNS))
+             .unionByName(relationship_heads(unmoved, pub).select(*HEAD_COLUMNS))
              .unionByName(re_heads.select(*HEAD_COLUMNS)))
     stmt_cols = [c for c in LOG_COLUMNS if c != "run_id"]
-    statements = (ent_stmts.select(*stmt_cols).unionByName(rr_stmts.select(*stmt_cols))
+    statements = (ent_stmts.select(*stmt_cols).unionByName(relationship_statements(rr, pub).select(*stmt_cols))
                   .unionByName(ex_stmts.select(*stmt_cols)).unionByName(re_stmts.select(*stmt_cols)))
     records = reduce(DataFrame.unionByName, [df.select("feed", "dedup_key", "version_key") for df in ch.values()])
     return {"statements": statements, "heads": heads, "slots": new_slots, "records": records,
-            "resolved": resolved, "moves": moves, "live_edges": live, "quarantine": rejected(keyed),
+            "resolved": resolved_ends(rr, repex), "moves": moves, "live_edges": live, "quarantine": rejected(keyed),
             "withheld": withheld}
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leiledger.functions.ids import sid
-from leiledger.operators.running import running
+from leiledger.operators.running import long_series, running
 from leiledger.plans import transform as tr
 
 ARRIVAL = "named_struct('published_at', timestamp_seconds(floor(id / 150000)), 'feed_rank', 0, 'kind_rank', 0, " \
@@ -30,6 +30,16 @@ def test_latest_least_and_places(spark, part_rows):
                                    min((r[3] for r in series[:n]), default=None))
 
 
+def test_only_long_series_are_cut(spark):
+    df = spark.range(300).selectExpr("if(id < 250, 'long', concat('s', id % 9)) s", f"{ARRIVAL} arrival", "id",
+                                     "if(id % 3 = 0, id, null) mark", "id % 50 size")
+    long = long_series(df, "s", 20)
+    assert [r.s for r in long.collect()] == ["long"]
+    args = ("s", {"m": F.col("mark")}, F.col("id"), {"low": F.col("size")})
+    cut, whole = running(df, *args, part_rows=20), running(df, *args, part_rows=20, long=long)
+    assert whole.columns == cut.columns and sorted(whole.collect()) == sorted(cut.collect())
+
+
 def test_one_series_of_all_rows_is_spread_over_tasks(spark):
     """400,000 versions of one series, 8,000 of them voids in a row."""
     size = 400_000

@@ -249,3 +249,13 @@ def test_a_run_takes_only_the_state_it_touches(spark):
     touched = tr.touched_state(changes, tr._lookups(changes["rr"], changes["repex"]), state)
     assert [(r.series_key, r.head_id) for r in touched.heads.collect()] == [("L7", "head57")]
     assert [r.slot_key for r in touched.slots.collect()] == [f"L7_{DIRECT}"]
+
+
+def test_a_run_moves_only_what_statements_need(spark, sf_dir):
+    """Versions are dealt out before they are compared, and without the parts of a record that no statement shows."""
+    changes = tr.run_changes(tr.file_changes(spark, sf_dir, tr.run_files(spark, sf_dir)[0]), tr.RunState())
+    assert set(changes["lei"].schema["Entity"].dataType.names) == {
+        "LegalName", "EntityCreationDate", "LegalJurisdiction", "RegistrationAuthority", "LegalAddress", "HeadquartersAddress"}
+    assert changes["rr"].schema["Relationship"].dataType.names == ["StartNode", "EndNode", "RelationshipType"]
+    for df in changes.values():
+        assert df.count() == df.select("dedup_key").distinct().count() == df.select("row_id").distinct().count()
