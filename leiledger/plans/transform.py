@@ -358,19 +358,22 @@ def resolve_endpoints(lookups: DataFrame, entity_events: DataFrame, state: RunSt
     Heads of the run and lookups form one series per LEI, in which each lookup
     takes the latest head before it; a parent with very many children is spread
     over tasks.  An LEI unchanged in the run takes its stored head; an unknown LEI
-    the ID of the bare LEI.
+    the ID of the bare LEI.  ``moved_to`` is the head that the run leaves, if the
+    entity moved on from the one found.
     """
     heads = entity_events.select(F.lit(None).cast("string").alias("end"), F.col("LEI").alias("lei"), "arrival", "head_after")
     series = heads.unionByName(lookups, allowMissingColumns=True)
-    out = running(series, "lei", {"head": F.col("head_after")}, long=long_series(series, "lei")) \
-        .where(F.col("end").isNotNull()).select("end", "row_id", "lei", F.col("head")["value"].alias("run_head"))
+    out = running(series, "lei", {"head": F.col("head_after")}, long=long_series(series, "lei"),
+                  closing=F.col("head_after")) \
+        .where(F.col("end").isNotNull()).select("end", "row_id", "lei", F.col("head")["value"].alias("run_head"), "closing")
     prior = _prior_heads(state, "lei")
     if prior is not None:
         out = out.join(prior.select(F.col("series_key").alias("lei"), "p_head"), "lei", "left")
     else:
         out = out.withColumn("p_head", F.lit(None).cast("string"))
-    return out.select("end", "row_id", F.coalesce("run_head", "p_head", ids.statement_id("lei", "entityStatement"))
-                      .alias("resolved_id"))
+    found = F.coalesce("run_head", "p_head")
+    return out.select("end", "row_id", F.coalesce(found, ids.statement_id("lei", "entityStatement")).alias("resolved_id"),
+                      F.when(found != F.col("closing"), F.col("closing")).alias("moved_to"))
 
 
 def resolved_ends(relationships: DataFrame, exceptions: DataFrame) -> DataFrame:
@@ -394,8 +397,9 @@ def version_relationships(changes: DataFrame, resolved: DataFrame, state: RunSta
     steps = _chain(_with_prior(df, _prior_heads(state, "rr"), "series_key"), "series_key", ends,
                    ids.statement_id("version_key", OOC), "voided_" + OOC)
     both = resolved.where(F.col("end") != "x").repartition("row_id").groupBy("row_id").agg(
-        F.max(F.when(F.col("end") == "s", F.col("resolved_id"))).alias("subject_id"),
-        F.max(F.when(F.col("end") == "p", F.col("resolved_id"))).alias("party_id"))
+        *[F.max(F.when(F.col("end") == end, F.col(found))).alias(name) for end, found, name in (
+            ("s", "resolved_id", "subject_id"), ("p", "resolved_id", "party_id"),
+            ("s", "moved_to", "subject_moved_to"), ("p", "moved_to", "party_moved_to"))])
     rows = keep(steps.drop(*REBUILT).join(both, "row_id", "left"))
     return _with_versions(rows, "rr").withColumn("series_key", ids.relationship_series_key())
 
@@ -571,17 +575,28 @@ def pending_rewrites(affected: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_set(F.struct("entity_id", "new_id"))).alias("rewrites"))
 
 
+def moved_ends() -> Column:
+    """Whether the live edge of a series' last version has a tracked endpoint that moved later in the run."""
+    tracked = F.col("Registration.RegistrationStatus") == F.lit("PUBLISHED")
+    moved = F.col("subject_moved_to").isNotNull() | (tracked & F.col("party_moved_to").isNotNull())
+    return F.coalesce(~F.col("is_void") & F.col("head_after").isNotNull() & moved, F.lit(False))
+
+
+def rewritten_ends(edges: DataFrame) -> DataFrame:
+    """The new endpoints of stored edges, from their :func:`pending_rewrites`."""
+    def end(name: str) -> Column:
+        return F.coalesce(F.try_element_at("rewrites", F.col(name)), F.col(name))
+
+    return edges.withColumn("new_subject", end("subject_id")).withColumn(
+        "new_party", F.when(F.col("party_tracked"), end("party_id")).otherwise(F.col("party_id"))).drop("rewrites")
+
+
 def reissue_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Live edges whose tracked endpoint moved get new endpoints, a new ID and a link to themselves.
 
-    ``edges`` are heads with their :func:`pending_rewrites`.  The re-issued edge copies the
+    ``edges`` are heads with ``new_subject`` and ``new_party``.  The re-issued edge copies the
     head edge's statement, which the heads table keeps, so the log itself is never scanned for it.
     """
-    edges = keep(edges)
-    edges = edges.withColumn("new_subject", F.coalesce(F.try_element_at("rewrites", F.col("subject_id")),
-                                                       F.col("subject_id")))
-    edges = edges.withColumn("new_party", F.when(F.col("party_tracked"), F.coalesce(
-        F.try_element_at("rewrites", F.col("party_id")), F.col("party_id"))).otherwise(F.col("party_id")))
     edges = edges.withColumn("new_id", ids.reissued_edge_id("series_key", "new_subject", "new_party"))
     stmt = (F.col("statement")
             .withField("statementID", F.col("new_id"))
@@ -634,29 +649,30 @@ def plan_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], st
     repex = keep(ch["repex"].join(resolved.where(F.col("end") == "x").select(
         "row_id", F.col("resolved_id").alias("subject_id")), "row_id", "left"))
     ex_stmts, new_slots, withheld = version_exceptions(spark, repex, ch["rr"], state, pub)
-    moves = keep(head_moves(ent_events))
+    moves = head_moves(ent_events)
     alive = ~F.col("is_void") & F.col("head_id").isNotNull()
-    live = relationship_heads(rr, pub).drop("statement")
+    # Edges of the run know from their lookups whether an end moved on, so they meet no other table again.
+    last = rr.where("is_last")
+    live = relationship_heads(last, pub).drop("statement")
+    party = F.when(F.col("party_tracked"), F.coalesce("party_moved_to", "party_id")).otherwise(F.col("party_id"))
+    edges = relationship_heads(last.where(moved_ends()), pub, "subject_moved_to", "party_moved_to") \
+        .withColumn("new_subject", F.coalesce("subject_moved_to", "subject_id")).withColumn("new_party", party) \
+        .drop("subject_moved_to", "party_moved_to")
     if stored is not None:
         # Only stored edges that ever had an end among the moved heads can be re-issued.  Their series are found
-        # from the ends alone, and which of their heads is the latest without the statements.
-        stored = stored.where(F.col("kind") == "rr")
+        # from the ends alone; then they are dealt out once, with their statements, to pick the latest of each.
+        moves, stored = keep(moves), stored.where(F.col("kind") == "rr").drop("kind")
         hit = keep(tracked_ends(stored).join(moves.select(F.col("old_id").alias("entity_id")), "entity_id", "left_semi")
                    .select("series_key").distinct().join(rr.select("series_key"), "series_key", "left_anti"))
-        latest = stored.drop("statement").withColumn("run", F.col("run_id")).join(hit, "series_key", "left_semi")
-        candidates = keep(latest.groupBy("series_key").agg(F.max_by(F.struct(
-            *[c for c in latest.columns if c != "series_key"]), "run_id").alias("h")).select("series_key", "h.*"))
+        candidates = keep(stored.join(hit, "series_key", "left_semi").groupBy("series_key").agg(F.max_by(F.struct(
+            *[c for c in stored.columns if c != "series_key"]), "run_id").alias("h"))
+            .select(F.lit("rr").alias("kind"), "series_key", "h.*"))
+        old = pending_rewrites(affected_edges(moves, candidates.where(alive)))
+        edges = edges.unionByName(keep(rewritten_ends(candidates.join(old, ["series_key", "head_id"])).select(*edges.columns)))
         live = candidates.select(*live.columns).unionByName(live)
     live = live.where(alive)
-    rewrites = keep(pending_rewrites(affected_edges(moves, live)))
-    # Versions meet the rewrites before their statements are built, which are much longer.
-    last = rr.where("is_last")
-    edges = relationship_heads(last.join(rewrites.drop("head_id"), "series_key"), pub, "rewrites")
-    if stored is not None:
-        old = candidates.join(rewrites, ["series_key", "head_id"]).select("series_key", "run", "rewrites")
-        edges = edges.unionByName(stored.join(old, "series_key").where(F.col("run_id") == F.col("run")).select(*edges.columns))
     re_stmts, re_heads = reissue_edges(edges)
-    unmoved = last.join(rewrites.select("series_key"), "series_key", "left_anti")
+    unmoved = last.where(~moved_ends())
     heads = (ent_heads.select(*HEAD_COLUMNS)
              .unionByName(relationship_heads(unmoved, pub).select(*HEAD_COLUMNS))
              .unionByName(re_heads.select(*HEAD_COLUMNS)))
