@@ -23,6 +23,8 @@ from leiledger.session import new_output_dir
 LANDED_RUNS = 2
 
 _LEDGERS: dict[tuple[str, str], tr.Ledger] = {}
+#: Per log: the state that its last run over landed files found, and what that run made of it.
+_LAST_RUNS: dict[tuple[str, str], tuple[tr.RunState, dict[str, DataFrame]]] = {}
 
 LOG_ORDER = ["run_id", "phase", "arrival", "ordinal", "series_key", "statement_id"]
 
@@ -33,8 +35,10 @@ def ledger_for(spark: SparkSession, data_dir: str, pub: Publication = Publicatio
     if key not in _LEDGERS:
         ledger = tr.Ledger(new_output_dir(spark, "statement_log"))
         for run_id, files in enumerate(tr.run_files(spark, data_dir), start=1):
-            tr.run_transform(spark, data_dir, files, ledger, run_id, pub)
-        _LEDGERS[key] = ledger
+            state = tr.load_state(spark, ledger, run_id)
+            parts = tr.plan_run(spark, data_dir, tr.file_changes(spark, data_dir, files), state, pub)
+            tr.write_run(spark, parts, ledger, run_id, pub)
+        _LEDGERS[key], _LAST_RUNS[key] = ledger, (state, parts)
     return _LEDGERS[key]
 
 
@@ -79,18 +83,13 @@ def reference_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_key", "end")
 
 
-_PLANS: dict[tuple[str, str], tuple[tr.RunState, dict]] = {}
+def _second_run(spark: SparkSession, data_dir: str) -> tuple[tr.RunState, dict[str, DataFrame]]:
+    """The state before the second run, and the run's tables: those it wrote, its moved heads and live edges.
 
-
-def _second_run(spark: SparkSession, data_dir: str) -> tuple[tr.RunState, dict]:
-    """The second run planned again on the committed state of the first (not written), once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PLANS:
-        state = tr.load_state(spark, ledger_for(spark, data_dir), 2)
-        files = tr.run_files(spark, data_dir)[1]
-        parts = tr.plan_run(spark, data_dir, tr.file_changes(spark, data_dir, files), state, Publication())
-        _PLANS[key] = (state, parts)
-    return _PLANS[key]
+    They are read from what the run wrote while the log was built, so no record is looked at again.
+    """
+    ledger_for(spark, data_dir)
+    return _LAST_RUNS[spark.sparkContext.applicationId, data_dir]
 
 
 def _second_run_parts(spark: SparkSession, data_dir: str) -> dict:

@@ -702,15 +702,20 @@ def run_transform(spark: SparkSession, data_dir: str, files: DataFrame, ledger:
 
 def commit_run(spark: SparkSession, data_dir: str, keyed: dict[str, DataFrame], ledger: Ledger,
                run_id: int, pub: Publication, compact_every: int = 8) -> DataFrame:
-    """Plan, write and commit run ``run_id``; returns the run's statements as written.
+    """Plan, write and commit run ``run_id``; returns the run's statements as written."""
+    state = load_state(spark, ledger, run_id)
+    return write_run(spark, plan_run(spark, data_dir, keyed, state, pub), ledger, run_id, pub, compact_every)
+
+
+def write_run(spark: SparkSession, parts: dict[str, DataFrame], ledger: Ledger, run_id: int, pub: Publication,
+              compact_every: int = 8) -> DataFrame:
+    """Write and commit a planned run; returns its statements as written.
 
     Each table is written to its ``run_id=N`` partition with overwrite, and the
     run is recorded last, so a retry after a failure rewrites the same run and
     later runs never read a half-written one.  Every ``compact_every`` runs the
     state is snapshotted after the commit.
     """
-    state = load_state(spark, ledger, run_id)
-    parts = plan_run(spark, data_dir, keyed, state, pub)
     for name in ("quarantine", "withheld", "resolved", "records", "slots", "heads", "statements"):
         parts[name].write.mode("overwrite").parquet(f"{ledger.table(name)}/run_id={run_id}", compression=TABLE_CODEC)
     spark.createDataFrame([(run_id, pub.run_date)], "run_id int, run_date string") \

@@ -50,6 +50,20 @@ def test_each_target_superseded_once_and_filters(spark, sf_dir):
     assert reissued.count() > 0 and reissued.where("replaces IS NULL").count() == 0
 
 
+def test_views_of_the_second_run_read_what_it_left(spark, sf_dir, monkeypatch):
+    lv.ledger_for(spark, sf_dir)
+
+    def planned_again(*_):
+        raise AssertionError("the run was planned a second time")
+
+    monkeypatch.setattr(lv.tr, "plan_run", planned_again)
+    ends = {(r.edge_statement_id, r.old_entity_id, r.new_entity_id) for r in lv.affected_edges(spark, sf_dir).collect()}
+    rewrites = {(r.edge_statement_id, old, new) for r in lv.pending_rewrites(spark, sf_dir).collect()
+                for old, new in r.rewrites.items()}
+    assert ends and ends == rewrites
+    assert lv.cancel_rewrites(spark, sf_dir).count() > 0
+
+
 def test_current_exceptions_hold_live_or_voided_slots(spark, sf_dir):
     rows = lv.current_exceptions(spark, sf_dir).collect()
     assert rows
