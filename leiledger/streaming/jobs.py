@@ -21,7 +21,7 @@ from leiledger.plans.ingest import keyed_records
 from leiledger.plans import transform as tr
 from leiledger.schemas import FEED_RANK, FILE_KIND_RANK, FEEDS
 from leiledger.sinks.outputs import fan_out
-from leiledger.session import is_written, written_once
+from leiledger.session import is_written, one_row, written_once
 from leiledger.sources.messages import decode_records, undecoded
 from leiledger.sources.tables import rank_of
 
@@ -78,9 +78,9 @@ def stored_keys(spark: SparkSession, root: str, feed: str, before: int, met: Dat
     so the buckets that hold none of them are not read, and what is left is cut down to
     them before anything is aggregated or copied.
     """
-    snap = _latest_marker(spark, f"{root}/stored_snapshots", before)
-    if not is_written(spark, f"{root}/stored/batch_id=*/feed=*"):
+    if before == 0 or not is_written(spark, f"{root}/stored/batch_id=*/feed=*"):  # the first batch has ID 0
         return None
+    snap = _latest_marker(spark, f"{root}/stored_snapshots", before)
     tail = spark.read.parquet(f"{root}/stored").where((F.col("batch_id") < before) & (F.col("feed") == feed))
     if snap is not None:
         tail = tail.where(F.col("batch_id") > snap)
@@ -101,7 +101,7 @@ def snapshot_keys(spark: SparkSession, root: str, batch_id: int) -> None:
         stored_keys(spark, root, feed, batch_id + 1).withColumn("feed", F.lit(feed)) for feed in FEEDS])
     keys.select("*", _bucket()).repartition("feed", "bucket").write.mode("overwrite").partitionBy("feed", "bucket") \
         .parquet(f"{root}/stored_snapshot/batch_id={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/stored_snapshots")
+    one_row(spark, batch_id=F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/stored_snapshots")
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int,
@@ -122,23 +122,24 @@ def ingest_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame
             .select("feed", "file_id", "position", F.col("quarantine_rule").alias("rule")) \
             .write.mode("overwrite").parquet(f"{root}/quarantine/feed={feed}/batch_id={batch_id}")
         valid = keyed.where(F.col("quarantine_rule").isNull() & F.col("dedup_key").isNotNull())
-        firsts = written_once(first_copies(valid.drop("quarantine_rule"), ["feed", "dedup_key"]), "stream_batches")
+        # Dealt out by key before they are compared, so that whole records are sorted once and in small parts.
+        valid = valid.drop("quarantine_rule", "file_kind", "published_at", "feed_rank", "kind_rank").repartition("dedup_key")
+        firsts = written_once(first_copies(valid, ["feed", "dedup_key"]), "stream_batches")
         stored = stored_keys(spark, root, feed, batch_id, firsts)
+        keys = firsts.select("dedup_key", "version_key", "arrival", "file_id", "position")
         if stored is None:
-            seen = firsts.withColumn("stored_arrival", F.lit(None).cast(firsts.schema["arrival"].dataType))
+            seen = keys.withColumn("stored_arrival", F.lit(None).cast(firsts.schema["arrival"].dataType))
         else:
-            seen = firsts.join(stored, "dedup_key", "left")
+            seen = keys.join(stored, "dedup_key", "left")
         seen.where(F.col("stored_arrival").isNull() | (F.col("arrival") < F.col("stored_arrival"))) \
-            .select("dedup_key", "version_key", "arrival", "file_id", "position",
-                    F.col("stored_arrival").isNull().alias("is_new")) \
+            .select(*keys.columns, F.col("stored_arrival").isNull().alias("is_new")) \
             .write.mode("overwrite").parquet(f"{root}/stored/batch_id={batch_id}/feed={feed}")
-        written = spark.read.parquet(f"{root}/stored/batch_id={batch_id}/feed={feed}")
-        published = firsts.join(written.where("is_new").select("dedup_key"), "dedup_key", "left_semi")
-        record_cols = [c for c in published.columns if c not in (
-            "feed", "arrival", "version_key", "deleted_at", "dedup_key", "file_kind", "published_at",
-            "feed_rank", "kind_rank")]
-        published.select(*record_cols).write.mode("overwrite") \
-            .json(f"{root}/published/feed={feed}/batch_id={batch_id}")
+        published = firsts
+        if stored is not None:
+            written = spark.read.parquet(f"{root}/stored/batch_id={batch_id}/feed={feed}")
+            published = firsts.join(written.where("is_new").select("dedup_key"), "dedup_key", "left_semi")
+        published.drop("feed", "arrival", "version_key", "deleted_at", "dedup_key").write.mode("overwrite") \
+            .json(f"{root}/published/feed={feed}/batch_id={batch_id}", compression="gzip")
     if compact_every and (batch_id + 1) % compact_every == 0:
         snapshot_keys(spark, root, batch_id)
 

@@ -70,3 +70,26 @@ def test_stored_keys_are_read_by_bucket_and_cut_to_the_batch(spark):
     scanned = found._jdf.queryExecution().executedPlan().toString()
     assert len(read) > 0 and "PartitionFilters" in scanned and "bucket" in scanned.split("PartitionFilters", 1)[1]
     assert jobs.stored_keys(spark, root, "rr", 3).count() == 1001
+
+
+def test_ingest_batches_publish_new_versions_once(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # Made-up exceptions for the test: the second file repeats one of the first and one of its own.
+    files = [(i, "repex", "IntraDay", dt.datetime(2023, 9, i), dt.datetime(2023, 9, i), f"f{i}", f"2023-09-0{i}T00:00:00Z", "x", 2)
+             for i in (1, 2)]
+    leis = [(1, 0, "L1"), (1, 1, "L2"), (2, 0, "L3"), (2, 1, "L3")]
+    spark.createDataFrame(files, jobs.CATALOGUE_SCHEMA).write.parquet(f"{root}/in/register_files.parquet")
+    spark.createDataFrame([(f, p, lei, "DIRECT_ACCOUNTING_CONSOLIDATION_PARENT", "NATURAL_PERSONS", None, None) for f, p, lei in leis],
+                          "file_id long, position long, LEI string, ExceptionCategory string, ExceptionReason string, "
+                          "ExceptionReference string, Extension struct<Deletion:struct<DeletedAt:string>>") \
+        .write.parquet(f"{root}/in/repex_records.parquet")
+    for feed in ("lei", "rr"):
+        spark.read.parquet(f"{sf_dir}/{feed}_records.parquet").limit(0) \
+            .write.parquet(f"{root}/in/{feed}_records.parquet")
+    catalogue = spark.read.schema(jobs.CATALOGUE_SCHEMA).parquet(f"{root}/in/register_files.parquet")
+    for batch, wanted in enumerate(([1], [1, 2])):
+        jobs.ingest_batch(spark, f"{root}/in", f"{root}/out", catalogue.where(catalogue.file_id.isin(wanted)), batch)
+    published = spark.read.json(f"{root}/out/published/feed=repex")
+    assert sorted((r.batch_id, r.file_id, r.position, r.LEI) for r in published.collect()) \
+        == [(0, 1, 0, "L1"), (0, 1, 1, "L2"), (1, 2, 0, "L3")]
+    assert all(name.endswith(".json.gz") for name in published.inputFiles())
