@@ -12,27 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leiledger.session import written_once
+
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank in ascending ``order_cols`` order (ties broken arbitrarily).
 
-    The range-partitioned, locally numbered rows are checkpointed to the
-    shared folder before the partition counts are taken, so the counts and
-    the numbering read the very same partitions (a second evaluation could
-    place boundary rows differently) and an executor loss recomputes nothing.
+    The rows are shuffled once, by range, and sorted within their partitions.  They are written
+    to the shared folder with their place before the partitions are counted, so the counts and
+    the numbering read the very same partitions (a second evaluation could place boundary rows
+    differently) and an executor loss recomputes nothing.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
-                .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))).checkpoint(eager=True)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The ID holds the number of the partition above 33 bits with the place of the row in it.
+    placed = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols) \
+        .withColumn("_place", F.monotonically_increasing_id())
+    local = written_once(placed, "ranked_rows").withColumn("_pid", F.shiftright("_place", 33))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(
             Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     # One row per partition: bounded by the partition count, so it is broadcast.
     ranked = local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_pid", "_local", "_offset")
+    rank = F.col("_offset") + F.col("_place") - F.shiftleft("_pid", 33) + 1
+    return ranked.withColumn(name, rank.cast("long")).drop("_pid", "_place", "_offset")
