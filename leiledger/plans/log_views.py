@@ -64,8 +64,8 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest statement per series over the log; a void can be the head."""
     log = log_of(spark, data_dir)
-    last = F.max_by(F.struct("statement_id", "statement_type", "is_void", "run_id"),
-                    F.struct(*[F.col(c) for c in LOG_ORDER]))
+    # Within a series this is the order of the log; the rest of the row rides along.
+    last = F.max(F.struct(*[c for c in LOG_ORDER if c != "series_key"], "statement_type", "is_void"))
     return log.groupBy("series_key").agg(last.alias("h")).select(
         "series_key", F.col("h.statement_id").alias("head_id"), F.col("h.statement_type").alias("statement_type"),
         F.col("h.is_void").alias("is_void"), F.col("h.run_id").alias("run_id"))
