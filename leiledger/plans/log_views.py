@@ -17,7 +17,7 @@ from leiledger.functions.mapping import Publication
 from leiledger.operators.ordering import global_rank
 from leiledger.plans import transform as tr
 from leiledger.schemas import OOC
-from leiledger.session import new_output_dir
+from leiledger.session import TABLE_CODEC, new_output_dir
 
 #: The runs that make up the log of a folder of landed files; a repair comes after them.
 LANDED_RUNS = 2
@@ -230,7 +230,7 @@ def route_statements(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("statement_type"))
     routed = log.select("statement_id", "statement_type", table.alias("table"), "statement")
     out = f"{new_output_dir(spark, 'route_statements')}/statements"
-    routed.write.partitionBy("table").parquet(out)
+    routed.write.partitionBy("table").parquet(out, compression=TABLE_CODEC)
     return spark.read.parquet(out).select("statement_id", "statement_type", "table")
 
 

@@ -77,6 +77,7 @@ def test_routing_and_fan_out_keep_every_statement(spark, sf_dir):
     total = lv.log_of(spark, sf_dir).count()
     routed = lv.route_statements(spark, sf_dir)
     assert routed.count() == total
+    assert all(".zstd." in name for name in routed.inputFiles())
     assert {r.table for r in routed.select("table").distinct().collect()} == {"entity", "person", "ownership"}
     fanned = {r.output: (r.rows, r.statements) for r in outputs.fanout_sink(spark, sf_dir).collect()}
     assert fanned == {"stored": (total, total), "jsonl": (total, total), "messages": (total, total)}
